@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import made_up
 from wreckoner.session import open_session
 
 
@@ -12,6 +13,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-Xmn600m -XX:G1HeapRegionSize=16m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -31,6 +33,12 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """All tables, small and full of awkward rows."""
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

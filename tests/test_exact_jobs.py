@@ -2,9 +2,64 @@
 
 import pytest
 
+from tests import made_up
 from tests.comparing import EXACT_JOBS, assert_matches_sql
+from wreckoner.operators import codes, running
+from wreckoner.operators.trees import ranges, rendering, scoring
 
+each_job = pytest.mark.parametrize("name", EXACT_JOBS)
 
-@pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+
+def check(spark, name, folder):
+    assert_matches_sql(EXACT_JOBS[name](spark, folder), EXACT_JOBS[name], folder)
+
+
+@each_job
+def test_on_the_sample_tables(spark, data_dir, name):
+    check(spark, name, data_dir)
+
+
+@each_job
+def test_on_odd_rows_in_another_time_zone(spark, odd_dir, as_if_large, configure, name):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", sorted(EXACT_JOBS.keys() - {"feature_correlations"}))
+def test_on_empty_tables(spark, tmp_path, name):
+    check(spark, name, made_up.write_tables(tmp_path, **dict.fromkeys(made_up.SCHEMAS, [])))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "leaf_class_counts",
+        "tree_node_edges",
+        "tree_shape_summary",
+        "tree_depth_curve",
+        "leaf_feature_ranges",
+        "tree_rule_listing",
+        "tree_documents",
+        "parse_tree_listings",
+    ],
+)
+def test_with_trees_too_large_for_one_task(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(running, "ROWS_PER_SEGMENT", 7)
+    monkeypatch.setattr(ranges, "LEAVES_PER_TASK", 3)
+    monkeypatch.setattr(rendering, "NODES_PER_CHUNK", 5)
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["prepare_accidents", "unknown_feed_categories", "stream_prepare_features"]
+)
+def test_with_a_code_book_too_large_to_inline(spark, odd_dir, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(codes, "MAX_INLINE_VALUES", 3)
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["score_with_saved_tree", "score_with_saved_forest"])
+def test_with_a_model_too_large_to_broadcast(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_ENTRIES", 0)
+    check(spark, name, odd_dir)

@@ -79,6 +79,17 @@ def weighted_f1(matrix: str) -> Column:
     return F.try_divide(F.expr(" + ".join(terms)), n_rows(matrix))
 
 
+def baseline_accuracy(matrix: str) -> Column:
+    """The accuracy of always predicting the commonest label; null without rows."""
+    return F.try_divide(F.array_max(actual_counts(matrix)), n_rows(matrix))
+
+
+def baseline_f1(matrix: str) -> Column:
+    """The weighted F1 of always predicting the commonest label; null without rows."""
+    share = baseline_accuracy(matrix)
+    return 2 * share * share / (1 + share)
+
+
 def summary(matrix: str) -> list[Column]:
     """The columns ``n_rows``, ``accuracy`` and ``f1``."""
     return [

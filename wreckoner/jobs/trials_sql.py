@@ -13,10 +13,12 @@ FROM winners
 EXPORT_GRID_RESULTS = f"""
 WITH {TRIALS}
 SELECT grid_index, trial_id, run_id, classifier, feature_set, max_depth, min_instances,
-       boosting_rounds, nullif(learning_rate, 'NaN'::DOUBLE) AS learning_rate,
-       hidden_layers::VARCHAR AS hidden_layers, nullif(training_f1, 'NaN'::DOUBLE) AS training_f1,
-       testing_f1, nullif(training_accuracy, 'NaN'::DOUBLE) AS training_accuracy,
-       nullif(testing_accuracy, 'NaN'::DOUBLE) AS testing_accuracy, (place = 1)::INT AS best_model
+       boosting_rounds, if(isnan(learning_rate), NULL, learning_rate) AS learning_rate,
+       hidden_layers::VARCHAR AS hidden_layers,
+       if(isnan(training_f1), NULL, training_f1) AS training_f1, testing_f1,
+       if(isnan(training_accuracy), NULL, training_accuracy) AS training_accuracy,
+       if(isnan(testing_accuracy), NULL, testing_accuracy) AS testing_accuracy,
+       (place = 1)::INT AS best_model
 FROM scored
 """
 

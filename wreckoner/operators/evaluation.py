@@ -32,12 +32,11 @@ def confusions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def scores_and_baselines(predictions: DataFrame) -> DataFrame:
     """Accuracy and F1 per trial and split, beside those of always guessing the commonest label."""
     keys = ["trial_id", "split"]
-    commonest = F.array_max(scores.actual_counts("confusion")) / scores.n_rows("confusion")
-    share = F.col("baseline_accuracy")
-    return (
-        confusions(judged(predictions, "split"), keys)
-        .select(*keys, *scores.summary("confusion"), commonest.alias("baseline_accuracy"))
-        .withColumn("baseline_f1", 2 * share * share / (1 + share))
+    return confusions(judged(predictions, "split"), keys).select(
+        *keys,
+        *scores.summary("confusion"),
+        scores.baseline_accuracy("confusion").alias("baseline_accuracy"),
+        scores.baseline_f1("confusion").alias("baseline_f1"),
     )
 
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# With only as many salts as partitions, hashing would leave some partitions several and others none.
+SALTS_PER_PARTITION = 16
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
     """The first row of each key in ``order``.
@@ -22,7 +25,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id
     The rows of a key are spread over all shuffle partitions by their ``row_id``. A row of the
     table is copied only to the partitions that ask for it, so rare keys cost nothing extra.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), F.lit(n_salts)))
     copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "salt"], "left").drop("salt")

@@ -1,11 +1,13 @@
 """Setting the winners of several searches side by side: classifiers, or sets of features."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wreckoner.functions.scores import baseline_f1
 from wreckoner.operators.learning.examples import Examples
 from wreckoner.operators.learning.tuning import TEST_SCORES, Search, search_each
 from wreckoner.plans.feature_sets import GROUPS, FeatureSets, features_of
@@ -30,6 +32,21 @@ def ablate(examples: Examples, ablation: Ablation) -> DataFrame:
     return winners(search_each(examples, ablation.feature_sets, ablation.grid), "feature_set")
 
 
+def hold_out_states(examples: Examples, feature_sets: FeatureSets, grid: Grid) -> DataFrame:
+    """Each set's winner when single reports are ``held_out``, and when whole states are."""
+    splits = {"reports": examples, "states": replace(examples, split_by="state_id")}
+    return stacked(
+        winners(search_each(split, feature_sets, grid), "feature_set").select(
+            F.lit(name).alias("held_out"),
+            "feature_set",
+            *grid.axes,
+            *TEST_SCORES,
+            baseline_f1("confusion").alias("baseline_f1"),
+        )
+        for name, split in splits.items()
+    )
+
+
 def eliminate_groups(
     examples: Examples, groups: FeatureSets = GROUPS, grid: Grid = TREE_GRID
 ) -> DataFrame:

@@ -25,7 +25,7 @@ PARTITIONS_BEFORE_GROWING = 32
 MAX_LEVELS = 1024
 
 
-def n_partitions(n_rows: int) -> int:
+def _n_partitions(n_rows: int) -> int:
     """How finely to cut a table for iterative learning. The cluster's size plays no part."""
     busy = min(PARTITIONS_BEFORE_GROWING, n_rows // FEWEST_ROWS_PER_PARTITION)
     return max(2, busy, math.ceil(n_rows / MOST_ROWS_PER_PARTITION))
@@ -33,11 +33,15 @@ def n_partitions(n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class Examples:
-    """Cleaned reports with unique ids, and the number of levels of each coded feature."""
+    """Cleaned reports with unique ids, and the number of levels of each coded feature.
+
+    Rows are divided in the given ``shares``; those with the same ``split_by`` stay together.
+    """
 
     rows: DataFrame
     n_levels: Mapping[str, int]
     shares: Mapping[str, float]
+    split_by: str = "id"
 
     @classmethod
     def of(
@@ -61,13 +65,14 @@ class Examples:
         independent of how the input was cut into files, and lets a lost partition be rebuilt
         exactly as it was.
         """
-        spread = self.rows.repartition(n_partitions(self.rows.count()), "id")
+        spread = self.rows.repartition(_n_partitions(self.rows.count()), "id")
         with cached(spread.sortWithinPartitions("id")) as rows:
             yield replace(self, rows=rows)
 
     def usable(self, features: Features) -> DataFrame:
         """The rows that are usable for ``features``, with their ``split``."""
-        return usable(self.rows, features).withColumn("split", split_of(F.col("id"), self.shares))
+        split = split_of(F.col(self.split_by), self.shares)
+        return usable(self.rows, features).withColumn("split", split)
 
     def vectors(self, features: Features) -> DataFrame:
         """``id``, ``split``, ``label`` and an MLlib vector in which codes count as categories."""
@@ -77,8 +82,8 @@ class Examples:
         return assembler.transform(rows).select("id", "split", "label", "features")
 
     def training_vectors(self, features: Features) -> DataFrame:
-        """The training rows of ``vectors``."""
-        return self.vectors(features).where(F.col("split") == "train")
+        """The ``label`` and ``features`` of the training rows."""
+        return self.vectors(features).where(F.col("split") == "train").select("label", "features")
 
     def levels(self, feature: str) -> int | None:
         """How many categories a tree must tell apart in a coded feature; None for other features."""

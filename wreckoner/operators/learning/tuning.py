@@ -26,7 +26,7 @@ from wreckoner.plans.grids import SETTING_TYPES, Grid, Settings
 from wreckoner.runtime import Shared, in_parallel
 from wreckoner.schema import N_LABELS
 from wreckoner.sources.model_files import save_model
-from wreckoner.sources.storage import scratch_folder
+from wreckoner.sources.storage import checkpointed, scratch_folder
 from wreckoner.sources.tables import small_table
 
 TEST_SCORES = ["n_rows", "confusion", "testing_f1", "testing_accuracy"]
@@ -183,13 +183,18 @@ def _predict_with_perceptrons(
 ) -> dict[str, DataFrame]:
     outputs = {f"prediction_{index}": point for index, point in enumerate(grid.points)}
     predicted = {name: examples.vectors(features) for name, features in feature_sets.items()}
+    # A fit is hundreds of short jobs, each of which would otherwise carry the whole query plan.
+    training = {
+        name: checkpointed(examples.training_vectors(features))
+        for name, features in feature_sets.items()
+    }
     fits = list(product(feature_sets, outputs))
 
     def train(fit: tuple[str, str]) -> Model:
         name, output = fit
         learner = estimator(examples, feature_sets[name], grid.classifier, outputs[output])
         learner.setParams(predictionCol=output, rawPredictionCol="", probabilityCol="")
-        return learner.fit(predicted[name].where(F.col("split") == "train"))
+        return learner.fit(training[name])
 
     for (name, _), model in zip(fits, in_parallel(examples.spark, train, fits)):
         predicted[name] = model.transform(predicted[name])

@@ -18,8 +18,9 @@ ROWS_PER_SEGMENT = 250_000
 
 
 def segment_by_range(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Cut rows into segments of about equal size along ``order``, which starts with the group."""
-    return rows.repartitionByRange(*order).withColumn(SEGMENT, F.spark_partition_id())
+    """Cut rows into segments along ``order``, which starts with the group."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(SEGMENT, F.floor(F.monotonically_increasing_id() / ROWS_PER_SEGMENT))
 
 
 def segment_by_position(rows: DataFrame, position: str) -> DataFrame:

@@ -24,6 +24,11 @@ class Grid:
     classifier: str
     axes: Mapping[str, Sequence]
 
+    @classmethod
+    def single(cls, classifier: str, settings: Settings) -> "Grid":
+        """The grid whose only point is ``settings``."""
+        return cls(classifier, {name: [value] for name, value in settings.items()})
+
     @property
     def points(self) -> list[Settings]:
         """The combinations in ``grid_index`` order: the last axis changes fastest."""

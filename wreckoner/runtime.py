@@ -29,15 +29,21 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def in_parallel(
+    spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_most: int | None = None
+) -> list[R]:
     """Run independent Spark jobs side by side, and return their results in the order of ``items``.
 
-    One model fit is a chain of short jobs that leaves executors idle between them.
+    One model fit is a chain of short jobs that leaves executors idle between them. After a failure,
+    work that has not begun is given up.
     """
     threads = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-    with ThreadPoolExecutor(threads) as pool:
+    pool = ThreadPoolExecutor(min(threads, at_most or threads))
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -1,5 +1,7 @@
 """MLlib trees and forests on disk, read back as the node table that the tree operators use."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
@@ -41,6 +43,26 @@ def save_model(spark: SparkSession, model: TreeModel, path: str, model_id: int =
     )
 
 
+def register_entry(
+    spark: SparkSession, path: str, model_id: int, feature_set: str, features: Sequence[str]
+) -> DataFrame:
+    """The row of ``saved_models`` for the tree or forest that is saved at ``path``."""
+    is_forest = F.get_json_object("value", "$.class").contains("RandomForest")
+    saved_at = F.timestamp_add(
+        "millisecond",
+        F.get_json_object("value", "$.timestamp").cast("bigint"),
+        F.lit("1970-01-01").cast("timestamp_ntz"),
+    )
+    return spark.read.text(f"{path}/metadata").select(
+        F.lit(model_id).cast("bigint").alias("model_id"),
+        F.when(is_forest, "forest").otherwise("tree").alias("classifier"),
+        F.lit(feature_set).alias("feature_set"),
+        saved_at.alias("saved_at"),
+        F.lit(list(features)).alias("feature_names"),
+        F.col("value").alias("metadata"),
+    )
+
+
 def write_documents(documents: DataFrame, path: str) -> DataFrame:
     """Write one line of JSON per tree in place of an earlier export, and return what was written.
 
