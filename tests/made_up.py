@@ -241,7 +241,8 @@ def _odd_reports(rng: random.Random) -> list[dict]:
 
 
 def _odd_lines() -> list[dict]:
-    descriptions = ['"a, ""b"""', 'a "b""', '""', '"open', '"shut"x', "a,b", '"' + 'x""' * 9000 + '"']
+    very_long = '"' + 'x""' * 9000 + '"'
+    descriptions = ['"a, ""b"""', 'a "b""', '""', '"open', '"shut"x', "a,b", very_long]
     numbers = ["+7", "007", " 7", "7.0", "2147483648", "-2147483648", "٧", '"3"', "seven"]
     doubles = ["1.", ".5", "-1E+3", ".", "1e", "1e999", "NaN", "Infinity", "1d", "0x1p3", "1 "]
     times = [
@@ -302,7 +303,7 @@ def _odd_models(rng: random.Random) -> dict[str, list[dict]]:
     text = json.dumps(settings)
     metadata = [text, f" {text}\n", text[:-1], None, "[{}]", text + "]", text + ',"a":1', "{}", "7"]
     sets = ["all", "all", "state_only", "location_source", "no_road", "all_with_state"]
-    models = [model(number, sets[number % 6], metadata=text) for number, text in enumerate(metadata)]
+    models = [model(no, sets[no % 6], metadata=written) for no, written in enumerate(metadata)]
     models[3]["feature_names"].reverse()
     models[5]["classifier"] = "forest"
     depths = [[0], [1], [4], [6], [30], [0, 1, 3, 5, 5], [2], [7], [0]]
@@ -326,7 +327,9 @@ def _odd_trials(rng: random.Random) -> dict[str, list[dict]]:
             "trial_id": number,
             "run_id": number % 4,
             "classifier": rng.choice(["tree", "tree", "forest", "boosted", "perceptron", "other"]),
-            "feature_set": rng.choice(["all", "all", "no_road", "nox", "location_only", ' a|"b ', ""]),
+            "feature_set": rng.choice(
+                ["all", "all", "no_road", "nox", "location_only", ' a|"b ', ""]
+            ),
             "grid_index": rng.choice([0, 0, 1, 2, 11, 99]),
             "max_depth": rng.choice([None, 6]),
             "learning_rate": rng.choice([None, 0.1]),
@@ -349,4 +352,7 @@ def _odd_trials(rng: random.Random) -> dict[str, list[dict]]:
         for trial in (0, 1, 4, 5, 8, 12, 2, 777)
         for accident in rng.sample(range(200, 260), 1 if trial == 2 else 45)
     ]
-    return {"grid_trials": trials + trials[:60], "trial_predictions": predictions + predictions[::3]}
+    return {
+        "grid_trials": trials + trials[:60],
+        "trial_predictions": predictions + predictions[::3],
+    }

@@ -49,7 +49,8 @@ def boost_by_hand(values, labels, is_training, depth, rounds, rate):
                 for node in nodes:
                     margins[node] += rate * residuals[node].sum(0) / (curvatures[node].sum(0) + 1)
             elif pass_no - started < depth:
-                nodes[:] = [part for node in nodes for part in halves(node, values, residuals, curvatures)]
+                parts = [halves(node, values, residuals, curvatures) for node in nodes]
+                nodes[:] = [node for pair in parts for node in pair]
     return margins.argmax(axis=1)
 
 
@@ -89,7 +90,8 @@ def test_more_than_32_scattered_states_are_told_apart(alone):
 
 
 def test_a_model_is_the_same_in_company_in_many_shards_and_cut_short(examples, alone, monkeypatch):
-    monkeypatch.setattr(boosting, "ROWS_PER_SHARD", 250)
+    monkeypatch.setattr(boosting, "MOST_ROWS_PER_SHARD", 250)
+    monkeypatch.setattr(boosting, "ROWS_AT_ONCE", 100)
     monkeypatch.setattr(boosting, "PARTIALS_PER_SUM", 2)
     monkeypatch.setattr(boosting, "PASSES_PER_REWRITE", 2)
     before = set(os.listdir(shared_root(examples.spark).removeprefix("file:")))

@@ -73,7 +73,10 @@ def test_tokens_are_those_of_mllib(spark, apply):
 def test_decimals_are_shortest_and_plain(apply):
     rng = random.Random(1)
     numbers = [0.0, -0.0, 1.0, 41.5, 1e-3, 9.99e-4, 1e7, -1.25e-9, 2e23, 1e23, 2.82879384806159e17]
-    numbers += [round(rng.uniform(-1, 1), rng.randint(1, 17)) * 10 ** rng.randint(-9, 15) for _ in range(3000)]
+    numbers += [
+        round(rng.uniform(-1, 1), rng.randint(1, 17)) * 10 ** rng.randint(-9, 15)
+        for _ in range(3000)
+    ]
     numbers += [2.0**power for power in range(-20, 60)]
     expected = [np.format_float_positional(number, trim="0") for number in numbers]
     assert apply(formatting.plain_decimal, numbers, "double") == expected
@@ -129,3 +132,12 @@ def test_splits_keep_their_shares_and_their_test_rows(spark):
     counts = {(two, three): n for two, three, n in sides.count().collect()}
     expected = {("train", "train"): 24_000, ("train", "validation"): 6000, ("test", "test"): 10_000}
     assert counts == pytest.approx(expected, abs=400)
+
+
+def test_the_quick_check_passes_no_day_that_does_not_exist(apply):
+    days = [f"2023-{month:02}-{day:02}" for month in range(14) for day in range(33)]
+    kinds = ["string", "timestamp_ntz"]
+    lines = [f"R,{day} 00:00:00" for day in days]
+    passed = apply(lambda x: csv_fields.is_plainly_sound(x, kinds), lines)
+    real = np.arange("2023-01-01", "2024-01-01", dtype="datetime64[D]").astype(str).tolist()
+    assert [day for day, has_passed in zip(days, passed) if has_passed] == real

@@ -10,31 +10,29 @@ from wreckoner.operators.keyed import first_per_key, salted_lookup
 from wreckoner.sources.tables import small_table
 
 
-@pytest.mark.parametrize(
-    "cut",
-    [
-        lambda rows: rows,
-        lambda rows: running.segment_by_range(rows, "key", "place"),
-        lambda rows: running.segment_by_position(rows, "place"),
-    ],
-    ids=["whole", "by range", "by position"],
-)
+@pytest.mark.parametrize("cut", ["not at all", "by range", "by position"])
 def test_running_values_match_a_loop(spark, as_if_large, monkeypatch, cut):
     monkeypatch.setattr(running, "ROWS_PER_SEGMENT", 10)
     rng = random.Random(4)
     rows = [(rng.choice("aaab"), place, rng.choice([None, -3, 1, place])) for place in range(200)]
-    value = F.col("value")
-    found = running.with_preceding(
-        cut(small_table(spark, rows, "key string, place int, value int")),
-        ["key"],
-        ["place"],
-        sums={"before": value},
-        maxima={"highest": value},
-        totals={"total": value},
-    ).collect()
+    rows += [("small", 0, 5), ("small", 1, 2)]
+    table = small_table(spark, rows, "key string, place int, value int")
+
+    def scan(groups):
+        value = F.col("value")
+        return running.with_preceding(
+            groups, ["key"], ["place"], {"before": value}, {"highest": value}, {"total": value}
+        )
+
+    if cut == "by position":
+        found = running.scan_numbered_groups(table, ["key"], "place", scan).collect()
+    elif cut == "by range":
+        found = scan(running.segment_by_range(table, "key", "place")).collect()
+    else:
+        found = scan(table).collect()
     assert len(found) == len(rows)
     for row in found:
-        group = [(place, value) for key, place, value in rows if key == row.key and value is not None]
+        group = [(place, n) for key, place, n in rows if key == row.key and n is not None]
         earlier = [value for place, value in group if place < row.place]
         assert (row.before, row.highest) == (sum(earlier), max(earlier, default=None))
         assert row.total == sum(value for _, value in group)
@@ -54,7 +52,8 @@ def test_one_huge_group_is_scanned_by_many_tasks(spark, as_if_large, monkeypatch
 
 
 def test_a_hot_key_is_looked_up_by_many_tasks(spark, as_if_large):
-    rows = spark.range(8000).withColumn("key", F.expr("CASE WHEN id > 1 THEN 1 WHEN id = 1 THEN 2 END"))
+    key = F.expr("CASE WHEN id > 1 THEN 1 WHEN id = 1 THEN 2 END")
+    rows = spark.range(8000).withColumn("key", key)
     table = small_table(spark, [(1, "hot"), (3, "unused")], "key int, name string")
     found = salted_lookup(rows, table, ["key"], "id")
     assert dict(found.groupBy("name").count().collect()) == {"hot": 7998, None: 2}

@@ -17,7 +17,8 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_saves_its_result(spark, tiny_dir, tmp_path):
-    main(["prepare_accidents", tiny_dir, f"--output-dir={tmp_path}", f"--save-to={tmp_path}/result"])
+    options = [f"--output-dir={tmp_path}", f"--save-to={tmp_path}/result"]
+    main(["prepare_accidents", tiny_dir, *options])
     written, saved = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("prepared", "result"))
     assert written.count() == saved.count() > 0
 

@@ -80,7 +80,8 @@ def test_the_split_is_fair_to_every_group(spark, data_dir, usable):
 )
 def test_every_point_is_scored_and_the_first_best_wins(spark, data_dir, usable, job, axes, margin):
     found, rows = sorted(job(spark, data_dir).collect()), usable()
-    assert [row[: len(axes) + 1] for row in found] == [(i, *p) for i, p in enumerate(product(*axes))]
+    points = [(index, *settings) for index, settings in enumerate(product(*axes))]
+    assert [row[: len(axes) + 1] for row in found] == points
     best = max(found, key=lambda row: row.testing_f1)
     assert [row for row in found if row.best_model] == [best]
     for row in found:
@@ -99,7 +100,8 @@ def test_cutting_off_a_deep_model_equals_fitting_a_shallow_one(spark, tiny_dir,
         trained = examples.training_vectors(features)
         for settings, row in zip(grid.points, search(examples, features, grid).table.collect()):
             model = estimator(examples, features, kind, settings).fit(trained)
-            assert row.training_confusion == model.transform(trained).agg(scores.confusion()).first()[0]
+            (matrix,) = model.transform(trained).agg(scores.confusion()).first()
+            assert row.training_confusion == matrix
 
 
 def test_models_do_not_depend_on_the_order_or_files_of_the_input(spark, tmp_path):
@@ -113,7 +115,8 @@ def test_models_do_not_depend_on_the_order_or_files_of_the_input(spark, tmp_path
 
 def test_tuning_again_replaces_the_grid_and_the_saved_tree(spark, tiny_dir, tmp_path):
     for _ in range(2):
-        best = training.tune_decision_tree(spark, tiny_dir, str(tmp_path)).where("best_model = 1").first()
+        tuned = training.tune_decision_tree(spark, tiny_dir, str(tmp_path))
+    best = tuned.where("best_model = 1").first()
     grid = pd.concat(pd.read_csv(part, sep="|") for part in tmp_path.glob("tree_grid/*.csv"))
     assert sorted(grid.iloc[:, 0]) == list(range(24))
     model = DecisionTreeClassificationModel.load(f"{tmp_path}/best_tree/model")
@@ -145,7 +148,8 @@ def test_untuned_models_predict_every_usable_report(spark, data_dir, usable, job
     assert f1_of(matrix) >= baseline_f1_of(matrix) + margin
     if "probability" in found:
         chances = np.stack(trained.probability)
-        assert np.allclose(chances.sum(axis=1), 1) and (chances.argmax(1) == trained.prediction).all()
+        assert np.allclose(chances.sum(axis=1), 1)
+        assert np.array_equal(chances.argmax(axis=1), trained.prediction)
         shares = np.bincount(trained.label) / len(trained)
         loss = -np.log(chances[np.arange(len(trained)), trained.label]).mean()
         assert loss <= -1.02 * np.log(shares[trained.label]).mean()
@@ -161,7 +165,8 @@ def test_each_node_counts_the_reports_that_reach_it(spark, data_dir, usable, tmp
         assert node.prediction == np.argmax(node.train_counts)
         if node.feature:
             values = rows[node.feature]
-            left = values.isin(node.left_categories) if node.left_categories else values <= node.threshold
+            categories = node.left_categories
+            left = values.isin(categories) if categories else values <= node.threshold
             reaching |= {(node.node_no, "left"): rows[left], (node.node_no, "right"): rows[~left]}
     assert not reaching
     written = "".join(part.read_text() for part in Path(tmp_path).glob("best_tree/document/part-*"))

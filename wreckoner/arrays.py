@@ -12,7 +12,7 @@ ship_with_tasks(__name__)
 
 def matrix_of_columns(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Columns of doubles as a matrix with a row for each of their rows; nulls become NaN."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
 
 def matrix_of_lists(lists: pa.ListArray) -> np.ndarray:

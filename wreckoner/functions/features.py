@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wreckoner.plans.feature_sets import Features
-from wreckoner.schema import N_LABELS
+from wreckoner.plans.feature_sets import CODED_COLUMNS, ZERO_FILLED, Features
+from wreckoner.schema import N_LABELS, ROAD_FLAGS
+
+_NEVER_NAN = {"label", "duration", *ZERO_FILLED, *ROAD_FLAGS, *CODED_COLUMNS}
 
 
 def duration() -> Column:
@@ -28,8 +30,9 @@ def is_coded() -> Column:
 
 
 def is_complete(features: Features) -> Column:
-    """Whether none of ``features`` is null or NaN; never null."""
-    tests = [f"`{name}` IS NOT NULL AND NOT isnan(double(`{name}`))" for name in features]
+    """Whether none of ``features``, once derived and filled, is null or NaN; never null."""
+    tests = [f"`{name}` IS NOT NULL" for name in features]
+    tests += [f"NOT isnan(`{name}`)" for name in features if name not in _NEVER_NAN]
     return F.expr(" AND ".join(tests) or "true")
 
 

@@ -14,9 +14,9 @@ def json_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{") & in_array.isNotNull(), member(in_object, "value"))
 
 
-def member(variant: Column, path: str) -> Column:
-    """The variant under a dotted path of keys; null only if there is no such key."""
-    return F.try_variant_get(variant, f"$.{path}", "variant")
+def member(variant: Column, key: str) -> Column:
+    """The variant under ``key``; null only if there is no such key."""
+    return F.try_variant_get(variant, f"$.{key}", "variant")
 
 
 def strictly(variant: Column, kind: str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.operators import csv_lines, feed
 from wreckoner.operators.codes import code_book, count_categories, uncoded_values
-from wreckoner.runtime import cached
 from wreckoner.sources.csv_files import csv_input
 from wreckoner.sources.storage import output_folder, write_table
 from wreckoner.sources.tables import read_table
@@ -22,9 +21,9 @@ def ingest_accident_csv(
     Writes ``accepted`` and ``quarantine``, and returns the accepted rows.
     """
     folder = output_folder(spark, "ingest", output_dir)
-    with cached(csv_lines.parse_lines(csv_input(spark, data_dir, csv_files))) as parsed:
-        write_table(csv_lines.rejected(parsed), f"{folder}/quarantine")
-        return write_table(csv_lines.accepted(parsed), f"{folder}/accepted")
+    judged = csv_lines.judge_lines(csv_input(spark, data_dir, csv_files))
+    write_table(csv_lines.rejected(judged), f"{folder}/quarantine")
+    return write_table(csv_lines.accepted(judged), f"{folder}/accepted")
 
 
 def quarantine_csv_lines(
@@ -35,9 +34,9 @@ def quarantine_csv_lines(
     The reason is the first of ``quoting``, ``field_count``, ``missing_id`` and ``bad_value`` that
     applies. Writes ``quarantine``.
     """
-    parsed = csv_lines.parse_lines(csv_input(spark, data_dir, csv_files))
+    judged = csv_lines.judge_lines(csv_input(spark, data_dir, csv_files))
     folder = output_folder(spark, "quarantine", output_dir)
-    return write_table(csv_lines.rejected(parsed), f"{folder}/quarantine")
+    return write_table(csv_lines.rejected(judged), f"{folder}/quarantine")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:

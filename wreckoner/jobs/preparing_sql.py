@@ -22,7 +22,8 @@ SELECT id, label, {", ".join(FEATURES_WITH_STATE)} FROM featured WHERE {IS_CLEAN
 LOST_RECORD_REPORT = f"""
 WITH {featured("accidents")}
 SELECT count(*) AS n_reports, count(*) FILTER (cleaned) AS n_cleaned,
-       count(*) FILTER (cleaned AND NOT whole) AS n_lost, n_lost / nullif(n_cleaned, 0) AS lost_share,
+       count(*) FILTER (cleaned AND NOT whole) AS n_lost,
+       n_lost / nullif(n_cleaned, 0) AS lost_share,
        count(*) FILTER (cleaned AND whole AND NOT rated) AS n_unrated,
        n_cleaned - n_lost - n_unrated AS n_usable
 FROM (SELECT {IS_CLEANED} AS cleaned, {complete(STANDARD_FEATURES)} AS whole, {IS_RATED} AS rated
@@ -48,7 +49,8 @@ SELECT id, label, {as_list(STANDARD_FEATURES)} AS features FROM usable
 def _tokens(text: str) -> str:
     """DuckDB lowers case letter by letter, so the dotted I and the final sigma are spelled out."""
     dotted = f"replace({text}, chr(304), 'i' || chr(775))"
-    lowered = rf"lower(regexp_replace({dotted}, '(\pL)\x{{3A3}}(\PL|$)', '\1' || chr(962) || '\2', 'g'))"
+    final_sigma = r"'(\pL)\x{3A3}(\PL|$)', '\1' || chr(962) || '\2'"
+    lowered = f"lower(regexp_replace({dotted}, {final_sigma}, 'g'))"
     trimmed = rf"regexp_replace({lowered}, '[ \t\n\v\f\r]+$', '')"
     return rf"""CASE WHEN coalesce({text}, '') = '' THEN [''] WHEN {trimmed} = '' THEN []
                      ELSE string_split_regex({trimmed}, '[ \t\n\v\f\r]') END"""

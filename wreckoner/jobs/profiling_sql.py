@@ -33,7 +33,8 @@ JOIN (SELECT source, avg(is_3) AS p FROM common GROUP BY ALL) USING (source)
 
 SEVERITY_MAP = f"""
 SELECT floor(2 * start_lat)::INT AS lat_cell, floor(2 * start_lng)::INT AS lng_cell,
-       count(*) AS n_reports, [{per_label("count(*) FILTER (severity = {0} + 1)")}] AS severity_counts,
+       count(*) AS n_reports,
+       [{per_label("count(*) FILTER (severity = {0} + 1)")}] AS severity_counts,
        list_position(severity_counts, list_max(severity_counts)) AS commonest_severity,
        list_max(severity_counts) / n_reports AS purity
 FROM accidents WHERE {IS_RATED} GROUP BY lat_cell, lng_cell
@@ -85,7 +86,8 @@ cuts AS (
            list_sum(on_right)::BIGINT AS n_right,
            [{per_label("on_left[{0} + 1] + on_right[{0} + 1]")}] AS on_both,
            {_gini("on_both")}
-             - (n_left * {_gini("on_left")} + n_right * {_gini("on_right")}) / (n_left + n_right) AS gain
+             - (n_left * {_gini("on_left")} + n_right * {_gini("on_right")}) / (n_left + n_right)
+               AS gain
     FROM sides WHERE threshold IS NOT NULL
 ),
 tied AS (SELECT * FROM cuts QUALIFY gain >= max(gain) OVER (PARTITION BY feature) - 1e-13),

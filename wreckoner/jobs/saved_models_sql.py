@@ -15,7 +15,7 @@ from wreckoner.jobs.shared_sql import (
 def _member(kind: str, *paths: str) -> str:
     value = f"coalesce({', '.join(f'''json_extract(document, '$.{path}')''' for path in paths)})"
     json_types = "'VARCHAR'" if kind == "VARCHAR" else "'BIGINT', 'UBIGINT'"
-    return f"CASE WHEN json_type({value}) IN ({json_types}) THEN try_cast({value} ->> '$' AS {kind}) END"
+    return f"if(json_type({value}) IN ({json_types}), try_cast({value} ->> '$' AS {kind}), NULL)"
 
 
 def _setting(kind: str, key: str) -> str:
@@ -24,7 +24,8 @@ def _setting(kind: str, key: str) -> str:
 
 SAVED_MODEL_CATALOG = f"""
 SELECT model_id, document IS NOT NULL AS readable, {_member("VARCHAR", "uid")} AS uid,
-       {_member("INT", "numFeatures")} AS num_features, {_member("INT", "numClasses")} AS num_classes,
+       {_member("INT", "numFeatures")} AS num_features,
+       {_member("INT", "numClasses")} AS num_classes,
        {_setting("INT", "maxDepth")} AS max_depth,
        {_setting("INT", "minInstancesPerNode")} AS min_instances,
        {_setting("INT", "maxBins")} AS max_bins, {_setting("VARCHAR", "impurity")} AS impurity,
@@ -60,7 +61,8 @@ LEAF_CLASS_COUNTS = """
 SELECT model_id, tree_no,
        (row_number() OVER (PARTITION BY model_id, tree_no ORDER BY l.node_no) - 1)::INT AS leaf_no,
        l.node_no, l.prediction::INT AS prediction, l.impurity_stats::BIGINT[] AS label_counts,
-       list_max(l.impurity_stats) / l.raw_count AS purity, l.raw_count / r.raw_count AS share_of_tree
+       list_max(l.impurity_stats) / l.raw_count AS purity,
+       l.raw_count / r.raw_count AS share_of_tree
 FROM tree_nodes l JOIN tree_nodes r USING (model_id, tree_no)
 WHERE l.left_child = -1 AND r.node_no = 0
 """
@@ -135,7 +137,7 @@ TREE_RULE_LISTING = f"""
 WITH RECURSIVE {_PLACED},
 lines AS (
     SELECT model_id, tree_no, depth, turns AS place,
-           if(is_leaf, 'Predict: ' || wording, 'If (' || concat_ws(' ', feature, op, wording) || ')')
+           if(is_leaf, 'Predict: ' || wording, printf('If (%s %s %s)', feature, op, wording))
                AS line
     FROM placed
     UNION ALL
@@ -179,7 +181,8 @@ texts AS (
 nodes AS (
     SELECT listing_id, line, starts_with(line, 'If') AS is_inner,
            (dense_rank() OVER (PARTITION BY listing_id ORDER BY section) - 1)::INT AS tree_no,
-           (row_number() OVER (PARTITION BY listing_id, section ORDER BY line_no) - 1)::INT AS node_no
+           (row_number() OVER (PARTITION BY listing_id, section ORDER BY line_no) - 1)::INT
+               AS node_no
     FROM texts WHERE starts_with(line, 'If') OR starts_with(line, 'Predict')
 ),
 placed AS (
@@ -190,7 +193,8 @@ placed AS (
            if(p.is_inner, p.depth, p.waiting[1][2]) + 1,
            if(p.is_inner, list_prepend([p.node_no, p.depth], p.waiting), p.waiting[2:])
     FROM placed p
-    JOIN nodes n ON n.listing_id = p.listing_id AND n.tree_no = p.tree_no AND n.node_no = p.node_no + 1
+    JOIN nodes n
+      ON n.listing_id = p.listing_id AND n.tree_no = p.tree_no AND n.node_no = p.node_no + 1
 )
 SELECT listing_id, tree_no, node_no, parent_no, side, depth,
        nullif(regexp_extract(line, 'feature (\d+)', 1), '')::INT AS feature_index,
@@ -217,7 +221,7 @@ pooled AS (
     FROM reached GROUP BY id, model_id
 ),
 decided AS (
-    SELECT *, list_position(list_transform(probability, lambda p: list_max(probability) - p <= 1e-12),
+    SELECT *, list_position([list_max(probability) - p <= 1e-12 FOR p IN probability],
                             true) AS predicted_severity
     FROM pooled
 )

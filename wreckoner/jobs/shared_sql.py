@@ -48,12 +48,13 @@ def scores(weight: str = "1") -> str:
     actual, predicted = rows("label = {0}"), rows("prediction = {0}")
     correct = rows("label = {0} AND prediction = {0}")
     f1 = per_label(f"{actual} * 2 * {correct} / greatest({actual} + {predicted}, 1)", " + ")
-    return f"{rows('label = prediction')} / {rows('true')} AS accuracy, ({f1}) / {rows('true')} AS f1"
+    total = rows("true")
+    return f"{rows('label = prediction')} / {total} AS accuracy, ({f1}) / {total} AS f1"
 
 
 def featured(table: str) -> str:
     """The tables ``codes`` and ``featured``: the rows of ``table`` with label and features."""
-    fills = ", ".join(f"if(isnan({name}), 0, coalesce({name}, 0)) AS {name}" for name in ZERO_FILLED)
+    fills = ", ".join(f"if(NOT isnan({name}), {name}, 0) AS {name}" for name in ZERO_FILLED)
     return f"""{CODES},
 featured AS (
     SELECT r.* REPLACE ({fills}), severity - 1 AS label,
@@ -81,12 +82,13 @@ cells AS (
 
 
 def walked(row_id: str) -> str:
-    """The table ``reached``: the leaf of every tree of the ``chosen`` models for ``featured`` rows."""
+    """The table ``reached``: each ``featured`` row's leaf in each tree of the ``chosen`` models."""
     return f"""
 inputs AS (
     SELECT {row_id}, model_id,
            list_transform(feature_names, lambda name:
-               {as_list(FEATURES_WITH_STATE)}[list_position({list(FEATURES_WITH_STATE)}, name)]) AS x
+               {as_list(FEATURES_WITH_STATE)}[list_position({list(FEATURES_WITH_STATE)}, name)]
+           ) AS x
     FROM featured, chosen
 ),
 walk AS (
@@ -127,7 +129,8 @@ def typed(text: str, kind: str) -> str:
         "timestamp_ntz": (r"\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,9})?", "TIMESTAMP"),
     }[kind]
     value = f"try_cast({text} AS {target})"
-    is_real = {"double": f"isfinite({value})", "timestamp_ntz": f"year({value}) > 0"}.get(kind, "true")
+    checks = {"double": f"isfinite({value})", "timestamp_ntz": f"year({value}) > 0"}
+    is_real = checks.get(kind, "true")
     return f"CASE WHEN regexp_full_match({text}, '{form}') AND {is_real} THEN {value} END"
 
 
@@ -157,7 +160,8 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at DESC, message_id DESC) = 1
 ),
 current_versions AS (
-    SELECT {REPORT}, if(id IN (SELECT id FROM accidents), 'updated', 'inserted') AS action, message_id
+    SELECT {REPORT}, if(id IN (SELECT id FROM accidents), 'updated', 'inserted') AS action,
+           message_id
     FROM latest
     UNION ALL
     SELECT {REPORT}, 'kept', NULL FROM accidents WHERE id NOT IN (SELECT id FROM latest)

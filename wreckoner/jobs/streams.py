@@ -22,7 +22,7 @@ def stream_ingest_csv(
 def stream_prepare_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn incoming reports into feature vectors, with the codes that the models were trained on."""
+    """Turn incoming reports into feature vectors, with the codes that models were trained on."""
     return messages.vectorize(
         stream_table(spark, data_dir, "accident_feed"),
         read_table(spark, data_dir, "accidents"),

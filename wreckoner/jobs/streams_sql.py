@@ -64,7 +64,8 @@ leaders AS (
     SELECT run_id, trial_id AS best_trial_id, classifier AS best_classifier,
            feature_set AS best_feature_set, testing_f1 AS best_f1
     FROM scored
-    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY testing_f1 DESC, grid_index, trial_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY run_id ORDER BY testing_f1 DESC, grid_index, trial_id) = 1
 )
 SELECT * FROM progress LEFT JOIN leaders USING (run_id)
 """

@@ -48,7 +48,8 @@ GROUP BY w.classifier, w.feature_set, w.grid_index
 
 UNFINISHED_GRID_POINTS = f"""
 WITH {TRIALS},
-points(classifier, grid_index, max_depth, min_instances, boosting_rounds, learning_rate, layers) AS (
+points(classifier, grid_index, max_depth, min_instances, boosting_rounds, learning_rate, layers)
+AS (
     SELECT 'tree', i, 6 + i // 6, 1 + i % 6, NULL, NULL, NULL FROM range(24) r(i)
     UNION ALL SELECT 'forest', i, 2 + i // 6, 1 + i % 6, NULL, NULL, NULL FROM range(48) r(i)
     UNION ALL SELECT 'boosted', i, 6 + i // 9, NULL, 40 + 20 * (i // 3 % 3), (1 + i % 3) / 10, NULL
@@ -57,7 +58,8 @@ points(classifier, grid_index, max_depth, min_instances, boosting_rounds, learni
                      if(i < 3, [10 + 10 * i], [10 * (i // 3), 10 + 10 * (i % 3)])
               FROM range(12) r(i)
 )
-SELECT run_id, classifier, feature_set, grid_index::INT AS grid_index, p.max_depth::INT AS max_depth,
+SELECT run_id, classifier, feature_set, grid_index::INT AS grid_index,
+       p.max_depth::INT AS max_depth,
        p.min_instances::INT AS min_instances, p.boosting_rounds::INT AS boosting_rounds,
        p.learning_rate, layers::INT[] AS hidden_layers, count(trial_id) AS n_failed
 FROM (SELECT DISTINCT run_id, classifier, feature_set FROM trials)

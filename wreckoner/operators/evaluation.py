@@ -134,7 +134,8 @@ def agreement(predictions: DataFrame, trials: DataFrame) -> DataFrame:
     return (
         patterns.select("*", F.posexplode("answers").alias("place", "a"))
         .select("run_id", "n", "a", F.explode(later_answers).alias("b"))
-        .groupBy(F.col("a.trial_id").alias("trial_a"), F.col("b.trial_id").alias("trial_b"), "run_id")
+        .withColumns({"trial_a": F.col("a.trial_id"), "trial_b": F.col("b.trial_id")})
+        .groupBy("trial_a", "trial_b", "run_id")
         .agg(
             F.sum("n").alias("n_shared"),
             accidents_where("a.prediction = b.prediction").alias("n_agree"),

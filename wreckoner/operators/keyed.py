@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# With only as many salts as partitions, hashing would leave some partitions several and others none.
+# With one salt per partition, hashing would give some partitions several and others none.
 SALTS_PER_PARTITION = 16
 
 

@@ -130,7 +130,9 @@ def partial_sums(
         histograms.append(_sums_by_key(keys, channels, size))
 
     derivatives = np.vstack([residuals, curvatures])
-    leaves = [_sums_by_key(tree.locate(binned), derivatives, 2**tree.height) for tree in model.grown]
+    leaves = [
+        _sums_by_key(tree.locate(binned), derivatives, 2**tree.height) for tree in model.grown
+    ]
     return np.hstack(histograms), np.array(leaves)
 
 

@@ -22,7 +22,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.arrays import lists_of_matrix, matrix_of_columns
@@ -45,8 +45,10 @@ from wreckoner.sources.storage import scratch_folder, write_table
 
 ship_with_tasks(__name__)
 
-ROWS_PER_SHARD = 250_000
-SHARDS_PER_FILE = 8
+MOST_ROWS_PER_SHARD = 250_000
+FEWEST_ROWS_PER_SHARD = 20_000
+ROWS_AT_ONCE = 32_768
+SHARDS_PER_FILE = 16
 PARTIALS_PER_SUM = 32
 PASSES_PER_REWRITE = 8
 
@@ -72,10 +74,10 @@ def fit_boosted(
     n_rows, bins = _choose_bins(examples, training, feature_sets)
     models = {name: [BoostedModel(bins[name], *shape) for shape in shapes] for name in feature_sets}
 
-    n_shards = max(1, math.ceil(n_rows / ROWS_PER_SHARD))
-    shards = _cut_shards(training, feature_sets, bins, len(shapes), n_shards)
-    rounds = max(point["boosting_rounds"] for point in points)
-    _train([model for name in feature_sets for model in models[name]], shards, n_shards, rounds)
+    numbered = [model for name in feature_sets for model in models[name]]
+    n_shards, n_files = _layout(examples.spark, n_rows, len(numbered))
+    shards = _cut_shards(training, feature_sets, bins, len(shapes), n_shards).repartition(n_files)
+    _train(numbered, shards, n_shards, rounds=max(point["boosting_rounds"] for point in points))
 
     readings = [(shapes.index(_shape(point)), point["boosting_rounds"]) for point in points]
     return {
@@ -95,6 +97,18 @@ def _shape(point: Settings) -> tuple[int, float]:
     return point["max_depth"], point["learning_rate"]
 
 
+def _layout(spark: SparkSession, n_rows: int, n_models: int) -> tuple[int, int]:
+    """How many shards each model gets, and how many files hold them all.
+
+    Every shard sends a whole histogram, so rows are cut no finer than the cores make worthwhile.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    for_all_cores = min(n_cores // n_models, n_rows // FEWEST_ROWS_PER_SHARD)
+    n_shards = max(1, for_all_cores, math.ceil(n_rows / MOST_ROWS_PER_SHARD))
+    in_all = n_shards * n_models
+    return n_shards, max(min(in_all, n_cores), in_all // SHARDS_PER_FILE)
+
+
 def _choose_bins(
     examples: Examples, training: DataFrame, feature_sets: FeatureSets
 ) -> tuple[int, dict[str, Bins]]:
@@ -109,7 +123,10 @@ def _choose_bins(
         if not levels[name]
     ]
     found = training.agg(F.count("*").alias("n_rows"), *quantiles).first()
-    cuts = {name: np.arange(n - 1) if n else np.unique(found[name] or []) for name, n in levels.items()}
+    cuts = {
+        name: np.arange(n_levels - 1) if n_levels else np.unique(found[name] or [])
+        for name, n_levels in levels.items()
+    }
     return found.n_rows, {
         set_name: Bins(
             [cuts[name] for name in features],
@@ -148,10 +165,7 @@ def _cut_shards(
     sharded = training.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards))).drop("id")
     models_of_set = F.sequence("model", F.col("model") + models_per_set - 1)
     packs = sharded.groupBy("shard").applyInArrow(pack, _SHARD)
-    n_packs = n_shards * models_per_set * len(feature_sets)
-    n_cores = training.sparkSession.sparkContext.defaultParallelism
-    n_files = max(min(n_packs, n_cores), n_packs // SHARDS_PER_FILE // 8)
-    return packs.withColumn("model", F.explode(models_of_set)).repartition(n_files)
+    return packs.withColumn("model", F.explode(models_of_set))
 
 
 def _train(models: Sequence[BoostedModel], shards: DataFrame, n_shards: int, rounds: int) -> None:
@@ -167,6 +181,7 @@ def _train(models: Sequence[BoostedModel], shards: DataFrame, n_shards: int, rou
     with ExitStack() as folders:
 
         def store(table: DataFrame) -> DataFrame:
+            """Write to a new scratch folder, and only then give up the one before."""
             with folders.pop_all():
                 folder = folders.enter_context(scratch_folder(spark, "boosting"))
                 return write_table(table, f"{folder}/shards", **_LARGE_ROWS)
@@ -189,27 +204,34 @@ def _train(models: Sequence[BoostedModel], shards: DataFrame, n_shards: int, rou
 def _map_shards(
     shards: DataFrame, shared: Shared[list[BoostedModel]], work: Callable[..., dict], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to each shard, whose margins first take in the trees finished since writing."""
+    """Apply ``work`` to each shard, after adding the newest finished trees to its margins."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             model = shared.value[row["model"]]
-            labels = np.frombuffer(row["labels"], np.uint8)
-            binned = np.frombuffer(row["binned"], model.bins.dtype).reshape(len(model.bins.cuts), -1)
-            written = np.frombuffer(row["margins"], np.float32).reshape(N_LABELS, -1)
+            n_features = len(model.bins.cuts)
+            labels = np.frombuffer(row.pop("labels"), np.uint8)
+            binned = np.frombuffer(row.pop("binned"), model.bins.dtype).reshape(n_features, -1)
+            written = np.frombuffer(row.pop("margins"), np.float32).reshape(N_LABELS, -1)
             arrays = work(model, binned, labels, add_trees(written, model.finished, binned))
-            packed = {name: array.tobytes() for name, array in arrays.items()}
-            yield pa.RecordBatch.from_pylist([{"model": row["model"], "shard": row["shard"], **packed}])
+            row.update({name: array.tobytes() for name, array in arrays.items()})
+            yield pa.RecordBatch.from_pylist([row])
 
     return shards.mapInArrow(run, schema)
 
 
-def _updated_shard(_, binned: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> dict:
-    return {"binned": binned, "labels": labels, "margins": margins}
+def _updated_shard(model: BoostedModel, *arrays: np.ndarray) -> dict[str, np.ndarray]:
+    return dict(zip(("binned", "labels", "margins"), arrays))
 
 
-def _partial(*shard) -> dict:
-    return dict(zip(("histograms", "leaf_sums"), partial_sums(*shard)))
+def _partial(model: BoostedModel, *arrays: np.ndarray) -> dict[str, np.ndarray]:
+    """A shard's sums, taken a stretch of rows at a time to keep temporary arrays small."""
+    histograms = leaf_sums = 0
+    for start in range(0, max(arrays[0].shape[-1], 1), ROWS_AT_ONCE):
+        stretch = (array[..., start : start + ROWS_AT_ONCE] for array in arrays)
+        sums = partial_sums(model, *map(np.ascontiguousarray, stretch))
+        histograms, leaf_sums = histograms + sums[0], leaf_sums + sums[1]
+    return {"histograms": histograms, "leaf_sums": leaf_sums}
 
 
 def _decide(partials: DataFrame, n_shards: int, bins: Sequence[Bins]) -> DataFrame:

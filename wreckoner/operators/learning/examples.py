@@ -86,7 +86,7 @@ class Examples:
         return self.vectors(features).where(F.col("split") == "train").select("label", "features")
 
     def levels(self, feature: str) -> int | None:
-        """How many categories a tree must tell apart in a coded feature; None for other features."""
+        """How many categories a tree must tell apart in a feature; None unless it is coded."""
         if feature not in self.n_levels:
             return None
         if self.n_levels[feature] > MAX_LEVELS:

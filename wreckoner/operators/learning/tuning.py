@@ -14,7 +14,7 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckoner.arrays import lists_of_matrix, matrix_of_columns
+from wreckoner.arrays import lists_of_matrix
 from wreckoner.functions import scores
 from wreckoner.functions.features import as_doubles
 from wreckoner.operators.learning.boosting import fit_boosted
@@ -63,7 +63,7 @@ class Search:
 
 
 def search(examples: Examples, features: Features, grid: Grid, held_out: str = "test") -> Search:
-    """Fit ``grid`` to the training rows of cached examples, and judge it on the ``held_out`` ones."""
+    """Fit ``grid`` to the training rows of cached examples; judge it on the ``held_out`` ones."""
     return search_each(examples, {"only": features}, grid, held_out)["only"]
 
 
@@ -137,7 +137,7 @@ def _predict_with_trees(
     examples: Examples, feature_sets: FeatureSets, grid: Grid
 ) -> dict[str, DataFrame]:
     spark, leaf_sizes = examples.spark, grid.axes["min_instances"]
-    training = {name: examples.training_vectors(features) for name, features in feature_sets.items()}
+    training = {name: examples.training_vectors(feature_sets[name]) for name in feature_sets}
     fits = list(product(feature_sets, leaf_sizes))
     with scratch_folder(spark, "tuning") as folder:
 
@@ -165,14 +165,13 @@ def _cut_off_predictions(
 
     @F.arrow_udf("array<int>")
     def predictions(*columns: pa.Array) -> pa.Array:
-        values = matrix_of_columns(columns)
-        leaves = {size: router.leaves(values) for size, router in shared.value.items()}
-        found = np.empty((len(values), len(points)), dtype=np.int32)
+        leaves = {size: router.leaves(columns)[0] for size, router in shared.value.items()}
+        found = np.empty((len(columns[0]), len(points)), dtype=np.int32)
         for index, point in enumerate(points):
             router = shared.value[point["min_instances"]]
             shares = router.shares[router.cut_off(point["max_depth"])]
-            reached = shares.take(leaves[point["min_instances"]], axis=0)
-            found[:, index] = reached.sum(axis=0).argmax(axis=1)
+            reached = (shares.take(of_tree, axis=0) for of_tree in leaves[point["min_instances"]])
+            found[:, index] = sum(reached).argmax(axis=1)
         return lists_of_matrix(found)
 
     return predictions(*as_doubles(features))

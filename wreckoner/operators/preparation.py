@@ -51,7 +51,9 @@ def usable(featured: DataFrame, features: Features = STANDARD_FEATURES) -> DataF
 def lost_records(featured: DataFrame, features: Features = STANDARD_FEATURES) -> DataFrame:
     """One row that counts the reports left after each step towards complete feature vectors."""
     states = featured.select(
-        is_coded().alias("coded"), is_complete(features).alias("complete"), is_rated().alias("rated")
+        is_coded().alias("coded"),
+        is_complete(features).alias("complete"),
+        is_rated().alias("rated"),
     )
     return states.selectExpr(
         "count(*) AS n_reports",

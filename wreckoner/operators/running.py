@@ -6,7 +6,7 @@ group into consecutive pieces. Every piece is scanned on its own and then offset
 the pieces before it, so only one row per piece meets the rest of its group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,15 +23,25 @@ def segment_by_range(rows: DataFrame, *order: str | Column) -> DataFrame:
     return ordered.withColumn(SEGMENT, F.floor(F.monotonically_increasing_id() / ROWS_PER_SEGMENT))
 
 
-def segment_by_position(rows: DataFrame, position: str) -> DataFrame:
-    """Cut groups whose rows are numbered by ``position``, unless all fit in one segment."""
-    if (rows.agg(F.max(position)).first()[0] or 0) < ROWS_PER_SEGMENT:
-        return rows
-    return rows.withColumn(SEGMENT, F.floor(F.col(position) / ROWS_PER_SEGMENT))
+def scan_numbered_groups(
+    rows: DataFrame, keys: Sequence[str], position: str, scan: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``scan`` to groups whose rows are numbered by ``position``, cutting only large ones.
+
+    Small groups, which are usually all, then share one shuffle however often they are scanned.
+    """
+    beyond = rows.where(F.col(position) >= ROWS_PER_SEGMENT).select(*keys)
+    if beyond.isEmpty():
+        return scan(rows.repartition(*keys))
+    large = beyond.distinct()
+    segment = F.floor(F.col(position) / ROWS_PER_SEGMENT)
+    whole = scan(rows.join(large, list(keys), "left_anti").repartition(*keys))
+    in_pieces = scan(rows.join(large, list(keys), "left_semi").withColumn(SEGMENT, segment))
+    return whole.unionByName(in_pieces, allowMissingColumns=True)
 
 
 def is_segmented(rows: DataFrame) -> bool:
-    """Whether the groups of ``rows`` have been cut into segments."""
+    """Whether groups of ``rows`` have been cut into segments."""
     return SEGMENT in rows.columns
 
 

@@ -41,11 +41,9 @@ def model_settings(models: DataFrame) -> DataFrame:
         strictly(member(document, key), kind).alias(name)
         for name, (key, kind) in _PROPERTIES.items()
     ]
+    chosen, defaults = member(document, "paramMap"), member(document, "defaultParamMap")
     settings = [
-        strictly(
-            F.coalesce(*(member(document, f"{at}.{key}") for at in ("paramMap", "defaultParamMap"))),
-            kind,
-        ).alias(name)
+        strictly(F.coalesce(member(chosen, key), member(defaults, key)), kind).alias(name)
         for name, (key, kind) in _SETTINGS.items()
     ]
     return models.withColumn("document", json_object(F.col("metadata"))).select(

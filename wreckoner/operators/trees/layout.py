@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wreckoner.operators.running import is_segmented, segment_by_position, with_preceding
+from wreckoner.operators.running import scan_numbered_groups, with_preceding
 
 TREE = ["model_id", "tree_no"]
 
@@ -45,8 +45,8 @@ def with_feature_names(nodes: DataFrame, models: DataFrame) -> DataFrame:
 
 def with_layout(nodes: DataFrame) -> DataFrame:
     """Add ``is_leaf`` and the columns of ``lay_out`` to saved nodes."""
-    nodes = segment_by_position(nodes, "node_no").withColumn("is_leaf", is_leaf())
-    return lay_out(nodes if is_segmented(nodes) else nodes.repartition(*TREE), TREE)
+    marked = nodes.withColumn("is_leaf", is_leaf())
+    return scan_numbered_groups(marked, TREE, "node_no", lambda trees: lay_out(trees, TREE))
 
 
 def lay_out(nodes: DataFrame, tree: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ which is the pre-order of the nodes. Every line is read on its own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wreckoner.operators.running import segment_by_position, with_preceding
+from wreckoner.operators.running import scan_numbered_groups, with_preceding
 from wreckoner.operators.trees.layout import lay_out
 
 _LISTED_TREE = ["listing_id", "tree_no"]
@@ -17,13 +17,12 @@ def listed_nodes(lines: DataFrame) -> DataFrame:
     """One row per ``If`` or ``Predict`` line, with its place in its tree and what the line says."""
     text = F.col("text")
     relevant = (
-        segment_by_position(lines, "line_no")
-        .withColumn("text", F.btrim("raw_line", F.lit(" \t\r")))
+        lines.withColumn("text", F.btrim("raw_line", F.lit(" \t\r")))
         .drop("raw_line")
         .withColumns({"is_title": text.contains("Tree"), "is_leaf": text.startswith("Predict")})
         .where(F.col("is_title") | F.col("is_leaf") | text.startswith("If"))
     )
-    return lay_out(_number_nodes(relevant), _LISTED_TREE).select(
+    return scan_numbered_groups(relevant, ["listing_id"], "line_no", _place_nodes).select(
         *_LISTED_TREE,
         "node_no",
         "parent_no",
@@ -37,8 +36,8 @@ def listed_nodes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _number_nodes(lines: DataFrame) -> DataFrame:
-    """Drop the titles, and add ``tree_no`` and ``node_no``. A tree starts after a title."""
+def _place_nodes(lines: DataFrame) -> DataFrame:
+    """Drop the titles, number the trees and nodes, and lay them out. A tree follows a title."""
     listing, order = ["listing_id"], ["line_no"]
     line = F.struct("line_no", "is_title")
     nodes = with_preceding(
@@ -58,9 +57,9 @@ def _number_nodes(lines: DataFrame) -> DataFrame:
     )
     tree_no = F.col("roots_before") - F.when(is_root, 0).otherwise(1)
     node_no = F.when(is_root, 0).otherwise(F.col("nodes_before") - F.col("last_root"))
-    return counted.withColumns({"tree_no": tree_no.cast("int"), "node_no": node_no.cast("int")}).drop(
-        "nodes_before", "line_before", "roots_before", "last_root"
-    )
+    numbers = {"tree_no": tree_no.cast("int"), "node_no": node_no.cast("int")}
+    counters = ("nodes_before", "line_before", "roots_before", "last_root")
+    return lay_out(counted.withColumns(numbers).drop(*counters), _LISTED_TREE)
 
 
 def _found(pattern: str) -> Column:

@@ -1,12 +1,13 @@
 """A model's nodes as flat arrays, for sending a batch of rows down all its trees inside a task."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wreckoner.arrays import matrix_of_lists
+from wreckoner.arrays import matrix_of_columns, matrix_of_lists
 from wreckoner.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,26 +54,12 @@ class Router:
             shares=counts / counts.sum(axis=1, keepdims=True),
         )
 
-    def start(self, n_rows: int) -> np.ndarray:
-        """The positions, trees by rows, of rows that have not moved yet."""
-        return np.repeat(self.roots[:, None], n_rows, axis=1)
-
-    def descend(self, positions: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Move each row of ``values`` one level down in every tree."""
-        n_rows, n_features = values.shape
-        value = values.take(self.feature[positions] + np.arange(n_rows) * n_features)
-        threshold = self.threshold[positions]
-        goes_left = value <= threshold
-        coded = np.isnan(threshold)
-        goes_left[coded] = np.isin(_pairs(positions[coded], value[coded]), self.left_categories)
-        return self.children[2 * positions + ~goes_left]
-
-    def leaves(self, values: np.ndarray) -> np.ndarray:
-        """The positions, trees by rows, of the leaves that the rows reach."""
-        positions = self.start(len(values))
-        while not np.array_equal(below := self.descend(positions, values), positions):
-            positions = below
-        return positions
+    def leaves(self, columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        """The positions, trees by rows, of the leaves reached, and which rows lack a feature."""
+        values = matrix_of_columns(columns).T
+        is_missing = np.isnan(values).any(axis=0)
+        values[:, is_missing] = 0
+        return np.array([self._descend(root, values) for root in self.roots]), is_missing
 
     def cut_off(self, depth: int) -> np.ndarray:
         """For each leaf position, the node that takes its place if growth stops at ``depth``.
@@ -87,13 +74,28 @@ class Router:
         ends = np.ones(len(children), dtype=bool)
         for inner in reversed(levels[:depth]):
             left, right = children[inner].T
-            ends[inner] = ends[left] & ends[right] & (self.prediction[left] == self.prediction[right])
+            agree = self.prediction[left] == self.prediction[right]
+            ends[inner] = ends[left] & ends[right] & agree
         stand_in = np.arange(len(children))
         for inner in levels:
             merged = inner[ends[inner]]
             stand_in[children[merged]] = stand_in[merged, None]
         return stand_in
 
+    def _descend(self, root: int, values: np.ndarray) -> np.ndarray:
+        """Move all rows, the columns of ``values``, down one tree a level at a time."""
+        rows = np.arange(values.shape[1])
+        above, positions = None, np.full(len(rows), root)
+        while not np.array_equal(above, positions):
+            value = values.take(self.feature.take(positions) * len(rows) + rows)
+            threshold = self.threshold.take(positions)
+            goes_left = value <= threshold
+            if len(coded := np.flatnonzero(np.isnan(threshold))):
+                asked = _pairs(positions[coded], value[coded])
+                goes_left[coded] = np.isin(asked, self.left_categories)
+            above, positions = positions, self.children.take(2 * positions + ~goes_left)
+        return positions
+
 
 def _pairs(positions: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """One number for each pair of node position and category code."""

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wreckoner.arrays import lists_of_matrix, matrix_of_columns
+from wreckoner.arrays import lists_of_matrix
 from wreckoner.functions import scores
 from wreckoner.functions.features import as_doubles, feature_array, is_coded, is_complete, is_rated
 from wreckoner.operators.keyed import salted_lookup
@@ -30,6 +30,7 @@ MAX_BROADCAST_ENTRIES = 1_000_000
 # The leaf reached in the first tree, the leaves' mean label shares, and their votes per label.
 OUTCOME = "struct<node_no int, probability array<double>, votes array<int>>"
 
+_ANSWER = "struct<model_id bigint, prediction int>"
 _ROUTE = ("node_no", "left_child", "right_child", "split", "prediction", "impurity_stats")
 
 
@@ -40,27 +41,37 @@ class BroadcastScorer:
     model: SavedModel
     router: Shared[Router]
 
-    def score(self, rows: DataFrame, row_id: str, name: str = "outcome") -> DataFrame:
+    def score(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add an ``OUTCOME`` column; null where one of the model's features is missing."""
         shared = self.router
 
         @F.arrow_udf(OUTCOME)
         def outcome(*columns: pa.Array) -> pa.Array:
-            router, values = shared.value, matrix_of_columns(columns)
-            is_missing = np.isnan(values)
-            leaves = router.leaves(np.where(is_missing, 0.0, values))
-            votes = np.eye(N_LABELS, dtype=np.int32)[router.prediction[leaves]]
+            router = shared.value
+            leaves, is_missing = router.leaves(columns)
+            votes = np.eye(N_LABELS, dtype=np.int32)[router.prediction].take(leaves, axis=0)
             return pa.StructArray.from_arrays(
                 [
                     pa.array(router.node_no[leaves[0]]),
-                    lists_of_matrix(router.shares[leaves].mean(axis=0)),
+                    lists_of_matrix(router.shares.take(leaves, axis=0).mean(axis=0)),
                     lists_of_matrix(votes.sum(axis=0, dtype=np.int32)),
                 ],
                 names=["node_no", "probability", "votes"],
-                mask=pa.array(is_missing.any(axis=1)),
+                mask=pa.array(is_missing),
             )
 
-        return rows.withColumn(name, outcome(*as_doubles(self.model.feature_names)))
+        return rows.withColumn("outcome", outcome(*as_doubles(self.model.feature_names)))
+
+    def predict(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
+        """Add only the label that a single tree predicts, which is cheaper to hand back."""
+        shared = self.router
+
+        @F.arrow_udf("int")
+        def prediction(*columns: pa.Array) -> pa.Array:
+            leaves, is_missing = shared.value.leaves(columns)
+            return pa.array(shared.value.prediction[leaves[0]], mask=is_missing)
+
+        return rows.withColumn(name, prediction(*as_doubles(self.model.feature_names)))
 
 
 @dataclass(frozen=True)
@@ -70,7 +81,7 @@ class JoinScorer:
     model: SavedModel
     nodes: DataFrame
 
-    def score(self, rows: DataFrame, row_id: str, name: str = "outcome") -> DataFrame:
+    def score(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add an ``OUTCOME`` column; null where one of the model's features is missing."""
         features = self.model.feature_names
         last_tree = self.nodes.agg(F.max("tree_no")).first()[0]
@@ -98,9 +109,14 @@ class JoinScorer:
             F.array(*(F.avg(count / sum(counts)) for count in counts)),
             F.array(*(F.count_if(F.col("prediction") == label) for label in LABELS)),
         )
-        outcomes = arrived.groupBy(row_id).agg(outcome.cast(OUTCOME).alias(name))
+        outcomes = arrived.groupBy(row_id).agg(outcome.cast(OUTCOME).alias("outcome"))
         return rows.join(outcomes, row_id, "left")
 
+    def predict(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
+        """Add only the label that a single tree predicts."""
+        scored = self.score(rows, row_id)
+        return scored.withColumn(name, scores.index_of_max("outcome.votes")).drop("outcome")
+
 
 Scorer = BroadcastScorer | JoinScorer
 
@@ -159,10 +175,9 @@ def backtest(featured: DataFrame, chosen: DataFrame, nodes: DataFrame) -> DataFr
     rows = featured.where(is_rated() & is_coded())
     answers = []
     for index, tree in enumerate(trees):
-        rows = tree.score(rows, "id", f"outcome_{index}")
-        prediction = scores.index_of_max(f"outcome_{index}.votes")
-        answers.append(F.struct(F.lit(tree.model.model_id), prediction))
-    by_model = F.array(*answers).cast("array<struct<model_id bigint, prediction int>>")
+        rows = tree.predict(rows, "id", f"prediction_{index}")
+        answers.append(F.struct(F.lit(tree.model.model_id), f"prediction_{index}").cast(_ANSWER))
+    by_model = F.array(*answers).cast(f"array<{_ANSWER}>")
     today = (
         rows.select("label", F.inline(by_model))
         .groupBy("model_id")
@@ -193,7 +208,8 @@ def _scored(rows: DataFrame, scorer: Scorer | None, row_id: str) -> DataFrame:
         scored, model_id = rows.limit(0).withColumn("outcome", F.lit(None).cast(OUTCOME)), None
     else:
         scored, model_id = scorer.score(rows, row_id), scorer.model.model_id
-    return scored.select(*rows.columns, F.lit(model_id).cast("bigint").alias("model_id"), "outcome.*")
+    model = F.lit(model_id).cast("bigint").alias("model_id")
+    return scored.select(*rows.columns, model, "outcome.*")
 
 
 def _nodes_of(nodes: DataFrame, models: Sequence[SavedModel]) -> DataFrame:

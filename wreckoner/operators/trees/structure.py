@@ -1,10 +1,12 @@
 """Tables that describe saved trees: their nodes, leaves, shape and use of features."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckoner.functions import scores
-from wreckoner.operators.running import segment_by_position, with_preceding
+from wreckoner.operators.running import scan_numbered_groups, with_preceding
 from wreckoner.operators.trees.layout import (
     TREE,
     is_leaf,
@@ -13,6 +15,8 @@ from wreckoner.operators.trees.layout import (
     with_layout,
 )
 
+_PLACE = (*TREE, "node_no", "left_child")
+
 
 def edges(named_nodes: DataFrame) -> DataFrame:
     """Add each node's place in its tree, and its split as ``op`` with a threshold or categories."""
@@ -30,13 +34,15 @@ def edges(named_nodes: DataFrame) -> DataFrame:
 def leaves(nodes: DataFrame) -> DataFrame:
     """Every leaf, numbered from the left, with its training rows per label."""
     node_no, n_rows = F.col("node_no"), F.col("raw_count")
-    numbered = with_preceding(
-        segment_by_position(nodes, "node_no").where(is_leaf() | (node_no == 0)),
-        TREE,
-        ["node_no"],
+    number = partial(
+        with_preceding,
+        keys=TREE,
+        order=["node_no"],
         sums={"leaf_no": is_leaf().cast("int")},
         totals={"root_count": F.when(node_no == 0, n_rows)},
     )
+    leaves_and_roots = nodes.where(is_leaf() | (node_no == 0))
+    numbered = scan_numbered_groups(leaves_and_roots, TREE, "node_no", number)
     return numbered.where(is_leaf()).select(
         *TREE,
         F.col("leaf_no").cast("int"),
@@ -50,9 +56,9 @@ def leaves(nodes: DataFrame) -> DataFrame:
 
 def shapes(nodes: DataFrame) -> DataFrame:
     """The size, depth and breadth of every tree."""
-    feature = F.when(~F.col("is_leaf"), F.col("split.feature_index"))
+    feature = F.when(~F.col("is_leaf"), F.col("feature_index"))
     levels = (
-        with_layout(nodes)
+        with_layout(nodes.select(*_PLACE, "split.feature_index"))
         .groupBy(*TREE, "depth")
         .agg(
             F.count("*").alias("n_nodes"),
@@ -73,7 +79,7 @@ def shapes(nodes: DataFrame) -> DataFrame:
 def depth_curves(nodes: DataFrame) -> DataFrame:
     """The training scores of every tree, cut off at each depth up to its own."""
     levels = (
-        with_layout(nodes)
+        with_layout(nodes.select(*_PLACE, "prediction", "impurity_stats"))
         .select("*", F.posexplode("impurity_stats").alias("label", "n"))
         .groupBy(*TREE, "depth", "is_leaf", "label", "prediction")
         .agg(F.sum("n").alias("n"), F.count_if(F.col("label") == 0).alias("n_nodes"))

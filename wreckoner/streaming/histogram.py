@@ -18,14 +18,16 @@ _COUNTS = "state string, severity int, n_reports bigint, n_from_feed bigint"
 
 
 def follow_severities(feed: DataFrame, reports: DataFrame, folder: str) -> Stream:
-    """Keep the table ``counts`` current, starting from ``reports`` as they are at the first start."""
+    """Keep the table ``counts`` current, from ``reports`` as they are at the first start."""
     spark = feed.sparkSession
     messages = feed.select(_VERSION)
     no_message = {
         name: F.lit(None).cast(messages.schema[name].dataType) for name in ("sent_at", "message_id")
     }
     initial = write_once(
-        spark, f"{folder}/initial_versions", lambda: reports.withColumns(no_message).select(_VERSION)
+        spark,
+        f"{folder}/initial_versions",
+        lambda: reports.withColumns(no_message).select(_VERSION),
     )
     initial_counts = write_once(spark, f"{folder}/initial_counts", lambda: _add(_tally(initial, 1)))
     change = messages.withColumn("replaced", F.struct(_VERSION)).schema
@@ -45,7 +47,7 @@ def follow_severities(feed: DataFrame, reports: DataFrame, folder: str) -> Strea
 
 
 def _changes(messages: DataFrame, known: DataFrame) -> DataFrame:
-    """The messages that become their report's current version, each with the one it ``replaced``."""
+    """The messages that become a report's current version, each with the one it ``replaced``."""
     current = latest_versions(known.join(messages.select("id").distinct(), "id", "left_semi"))
     replaced = current.select("id", F.struct(_VERSION).alias("replaced"))
     is_newer = F.expr("(sent_at, message_id) > (replaced.sent_at, replaced.message_id)")

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wreckoner.operators.csv_lines import accepted, parse_lines, rejected, tally_files
+from wreckoner.operators.csv_lines import accepted, judge_lines, rejected, tally_files
 from wreckoner.runtime import cached
 from wreckoner.streaming.runs import BatchTable, Stream
 
 
 def load_lines(lines: DataFrame, folder: str) -> Stream:
-    """Append to the tables ``accepted``, ``quarantine`` and ``tallies``; report a tally per file."""
-    parsed = parse_lines(lines)
+    """Append to ``accepted``, ``quarantine`` and ``tallies``; the result is a tally per file."""
+    judged = judge_lines(lines)
     outputs = {"accepted": accepted, "quarantine": rejected, "tallies": tally_files}
     tables = {
-        name: BatchTable(lines.sparkSession, f"{folder}/{name}", select(parsed).schema)
+        name: BatchTable(lines.sparkSession, f"{folder}/{name}", select(judged).schema)
         for name, select in outputs.items()
     }
 
@@ -28,4 +28,4 @@ def load_lines(lines: DataFrame, folder: str) -> Stream:
         files = tables["tallies"].rows().groupBy("file_name")
         return files.agg(*sums, F.max("latest_start").alias("latest_start"))
 
-    return Stream(parsed, folder, store, running_tally)
+    return Stream(judged, folder, store, running_tally)
