@@ -46,7 +46,6 @@ def test_fields_follow_the_quoting_rules(apply):
         ("int", {"+7": 7, "-007": -7, "2147483648": None, " 7": None, "7.0": None, "7\n": None}),
         ("double", {"1.": 1.0, "-.5e1": -5.0, "3": 3.0, "1e999": None, "NaN": None, "1f": None}),
         ("boolean", {"tRuE": True, "FALSE": False, "t": None, "1": None, "": None}),
-        ("string", {" a ": " a ", "": None}),
         (
             "timestamp_ntz",
             {

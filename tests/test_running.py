@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wreckoner.operators import running
-from wreckoner.operators.keyed import first_per_key, salted_lookup
+from wreckoner.operators.keyed import first_per_key, salted_lookup, thin_repeats
 from wreckoner.sources.tables import small_table
 
 
@@ -66,3 +66,9 @@ def test_first_rows_are_picked_before_the_shuffle(spark, capsys):
     firsts.explain()
     assert "Partial" in capsys.readouterr().out.partition("Exchange")[2]
     assert sorted(row.id for row in firsts.collect()) == [98, 99]
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    kept = [row.key for row in thin_repeats(rows, ["key"]).collect()]
+    assert kept.count(-1) == 3 and len(set(kept)) == 6001

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions.features import feature_array, is_complete, is_rated
 from wreckoner.operators.codes import CodeBook, code_book, count_categories
+from wreckoner.operators.keyed import thin_repeats
 from wreckoner.operators.preparation import FEATURE_SOURCES, with_features
 from wreckoner.operators.trees.scoring import load_scorer, tree_predictions
 from wreckoner.plans.feature_sets import STANDARD_FEATURES
@@ -65,8 +66,8 @@ def _for_each_message(
         with cached(batch):
             table.write(compute(with_features(batch, codes, "message_id")), batch_no)
 
-    messages = feed.select("message_id", "id", *FEATURE_SOURCES).dropDuplicates(["message_id"])
-    return Stream(messages, folder, store, table.rows)
+    messages = thin_repeats(feed.select("message_id", "id", *FEATURE_SOURCES), ["message_id"])
+    return Stream(messages.dropDuplicates(["message_id"]), folder, store, table.rows)
 
 
 def _fixed_codes(reports: DataFrame, folder: str) -> CodeBook:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import scores
 from wreckoner.operators.evaluation import confusions, held_out
-from wreckoner.operators.keyed import first_per_key
+from wreckoner.operators.keyed import first_per_key, thin_repeats
 from wreckoner.operators.trial_log import SEARCH, is_scored
 from wreckoner.streaming.runs import BatchTable, Stream
 
@@ -15,7 +15,8 @@ from wreckoner.streaming.runs import BatchTable, Stream
 def daily_scores(predictions: DataFrame, folder: str) -> Stream:
     """Keep each trial's test accuracy and F1 per day in the table ``scores``."""
     keys = ["trial_id", "scored_day"]
-    rows = held_out(predictions, F.to_date("scored_at").alias("scored_day"))
+    thinned = thin_repeats(predictions, ["trial_id", "accident_id"])
+    rows = held_out(thinned, F.to_date("scored_at").alias("scored_day"))
     updates = confusions(rows, keys).select(*keys, *scores.summary("confusion"))
     return _keep_current(updates, keys, folder, "scores")
 
@@ -30,8 +31,9 @@ def run_leaders(trials: DataFrame, folder: str) -> Stream:
         F.col("feature_set").alias("best_feature_set"),
         F.col("testing_f1").alias("best_f1"),
     )
+    needed = trials.select("trial_id", *SEARCH, "grid_index", "testing_f1", "finished_at")
     updates = (
-        trials.select("trial_id", *SEARCH, "grid_index", "testing_f1", "finished_at")
+        thin_repeats(needed, ["trial_id"])
         .dropDuplicates(["trial_id"])
         .groupBy("run_id")
         .agg(
