@@ -259,8 +259,9 @@ def test_untuned_scores_are_those_of_the_untuned_predictions(spark, tiny_dir):
 
 @slow
 def test_a_regional_habit_does_not_carry_over_to_other_states(spark, tmp_path):
+    # Neighbouring states alternate in severity. A tree needs one level for each, and has nine.
     reports = [
-        made_up.report(f"R-{n}", state=f"S{n % 24}", start_lat=n % 24, severity=2 + n % 2)
+        made_up.report(f"R-{n}", state=f"S{n % 8}", start_lat=n % 8, severity=2 + n % 2)
         for n in range(960)
     ]
     found = comparing.unseen_state_scores(spark, made_up.write_tables(tmp_path, accidents=reports))
