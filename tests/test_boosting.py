@@ -101,6 +101,12 @@ def test_a_model_is_the_same_in_company_in_many_shards_and_cut_short(examples, a
     assert set(os.listdir(shared_root(examples.spark).removeprefix("file:"))) == before
 
 
+def test_a_model_is_the_same_when_feature_sets_take_turns(examples, alone, monkeypatch):
+    monkeypatch.setattr(boosting, "MOST_STORED_ROWS", 1)
+    second = fitted(examples, {"state": ("state_id",), "all": FEATURES}, [point()])["all"]
+    assert np.array_equal(np.stack(second.predictions), np.stack(alone.predictions))
+
+
 def test_the_best_category_split_of_two_labels_is_found():
     rng = np.random.default_rng(6)
     codes = rng.integers(0, 7, 3000)

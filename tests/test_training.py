@@ -113,6 +113,14 @@ def test_models_do_not_depend_on_the_order_or_files_of_the_input(spark, tmp_path
     assert sorted(one.collect()) == sorted(other.collect())
 
 
+def test_a_lost_cache_is_rebuilt_into_the_same_model(spark, tiny_dir):
+    grid = Grid.single("forest", {"max_depth": 5, "min_instances": 1})
+    with Examples.of(read_table(spark, tiny_dir, "accidents")).cached() as examples:
+        before = search(examples, COORDINATES, grid).table.collect()
+        spark.catalog.clearCache()
+        assert search(examples, COORDINATES, grid).table.collect() == before
+
+
 def test_tuning_again_replaces_the_grid_and_the_saved_tree(spark, tiny_dir, tmp_path):
     for _ in range(2):
         tuned = training.tune_decision_tree(spark, tiny_dir, str(tmp_path))

@@ -1,7 +1,7 @@
 """Gradient-boosted trees for four labels, many models at a time.
 
 MLlib boosts two labels only, and scans the data once per level of every tree: some 29,000 scans
-for one grid of 36 settings. Here a whole grid, on any number of feature sets, takes 89:
+for one grid of 36 settings. Here a whole grid takes 89, even on many feature sets at once:
 
 * All models share each pass. Tasks sum gradient histograms over their shard of rows, a tree of
   shuffles adds these up per model, and only the chosen splits come back.
@@ -19,6 +19,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,9 @@ SHARDS_PER_FILE = 16
 PARTIALS_PER_SUM = 32
 PASSES_PER_REWRITE = 8
 
+# Each model stores about 40 bytes per row. Beyond this many rows in all, feature sets take turns.
+MOST_STORED_ROWS = 10**10
+
 # A tree is stored with all 2^depth leaves, so this bounds what is broadcast.
 MAX_DEPTH = 12
 
@@ -74,10 +78,14 @@ def fit_boosted(
     n_rows, bins = _choose_bins(examples, training, feature_sets)
     models = {name: [BoostedModel(bins[name], *shape) for shape in shapes] for name in feature_sets}
 
-    numbered = [model for name in feature_sets for model in models[name]]
-    n_shards, n_files = _layout(examples.spark, n_rows, len(numbered))
-    shards = _cut_shards(training, feature_sets, bins, len(shapes), n_shards).repartition(n_files)
-    _train(numbered, shards, n_shards, rounds=max(point["boosting_rounds"] for point in points))
+    rounds = max(point["boosting_rounds"] for point in points)
+    sets_at_once = max(1, MOST_STORED_ROWS // max(1, n_rows * len(shapes)))
+    for names in batched(feature_sets, sets_at_once):
+        together = {name: feature_sets[name] for name in names}
+        numbered = [model for name in names for model in models[name]]
+        n_shards, n_files = _layout(examples.spark, n_rows, len(numbered))
+        shards = _cut_shards(training, together, bins, len(shapes), n_shards)
+        _train(numbered, shards.repartition(n_files), n_shards, rounds)
 
     readings = [(shapes.index(_shape(point)), point["boosting_rounds"]) for point in points]
     return {
