@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
+from tests.comparing import assert_matches_sql
 from wreckoner.jobs import saved_models, streams
+from wreckoner.operators.trees import scoring
 
 TREE = (1, 0.00025, [0, 61, 7, 2], (0, [2, 0], [1, 0, 0, 0], [0, 0, 20_000_000, 0]))
 
@@ -23,6 +25,7 @@ def folder(tmp_path):
     return made_up.write_tables(
         tmp_path,
         accidents=reports,
+        accident_feed=[made_up.message(1, "R"), made_up.message(2, "R", source="unseen")],
         saved_models=[made_up.model(1, feature_names=names)],
         tree_nodes=made_up.nodes_of(TREE),
     )
@@ -76,6 +79,12 @@ def test_reports_reach_the_right_leaves(spark, folder):
     }
 
 
+@pytest.mark.parametrize("job", [saved_models.backtest_saved_trees, streams.stream_score_accidents])
+def test_a_tree_too_large_to_broadcast_gives_the_same_rows(spark, folder, monkeypatch, job):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_ENTRIES", 0)
+    assert_matches_sql(job(spark, folder), job, folder)
+
+
 @pytest.mark.parametrize(
     "job",
     [

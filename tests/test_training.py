@@ -125,8 +125,8 @@ def test_tuning_again_replaces_the_grid_and_the_saved_tree(spark, tiny_dir, tmp_
     for _ in range(2):
         tuned = training.tune_decision_tree(spark, tiny_dir, str(tmp_path))
     best = tuned.where("best_model = 1").first()
-    grid = pd.concat(pd.read_csv(part, sep="|") for part in tmp_path.glob("tree_grid/*.csv"))
-    assert sorted(grid.iloc[:, 0]) == list(range(24))
+    (grid_file,) = tmp_path.glob("tree_grid/*.csv")
+    assert list(pd.read_csv(grid_file, sep="|").iloc[:, 0]) == list(range(24))
     model = DecisionTreeClassificationModel.load(f"{tmp_path}/best_tree/model")
     assert (model.getMaxDepth(), model.getMinInstancesPerNode()) == best[1:3]
 
