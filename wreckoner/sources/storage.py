@@ -7,7 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wreckoner.runtime import session_setting
+
+Store = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +43,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that stores a DataFrame in shared storage until the block ends.
+
+    A stored table needs no lineage, so the shuffle files behind it are freed once it is written.
+    """
+    with scratch_folder(spark, purpose) as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with session_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+                return write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+
+        yield store
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, where it outlives any executor."""
     context = frame.sparkSession.sparkContext
@@ -70,6 +90,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to ``folder`` the suffix of their real format."""
+    files, pattern = _locate(spark, f"{folder}/part-*{old}")
+    for status in files.globStatus(pattern):
+        name = status.getPath().toString()
+        if not files.rename(status.getPath(), _locate(spark, name.removesuffix(old) + new)[1]):
+            raise OSError(f"could not rename {name}")
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path for a URI, so that HDFS and object stores work too."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
