@@ -41,16 +41,15 @@ def join_spread(
         marked = frame.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(hot, _KEY_HASH, "left")
         return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
 
-    rows = salted(rows, F.pmod(F.xxhash64(spread), n_salts))
+    rows = salted(rows, F.when(n_salts > 1, F.pmod(F.xxhash64(spread), n_salts)).otherwise(0))
     table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join(rows, table, [*keys, _SALT], how, strategy).drop(_SALT)
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` is within both limits for a broadcast."""
-    widths = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("width"))
-    n_rows, n_bytes = widths.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("width")).first()
-    return n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES
+    widths = table.select(F.octet_length(F.to_json(F.struct("*")))).take(BROADCAST_ROWS + 1)
+    return len(widths) <= BROADCAST_ROWS and sum(width for (width,) in widths) <= BROADCAST_BYTES
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
