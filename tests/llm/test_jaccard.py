@@ -10,7 +10,7 @@ import pyarrow as pa
 from tests.llm.invented import documents, words
 from wreckoner.llm import jaccard, linked_groups, shingle_census
 from wreckoner.llm.bitmap_tiles import bitmaps
-from wreckoner.llm.jaccard import drop_near_duplicates, similarity_groups
+from wreckoner.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from wreckoner.llm.words import hashed_words, shingle_sets
 from wreckoner.sources.storage import checkpointed
 from wreckoner.sources.tables import small_table
@@ -84,6 +84,28 @@ def test_groups_stay_exact_when_everything_is_cut_small(spark, monkeypatch, with
     assert Counter(found) == all_pairs(rows, 4, Fraction(4, 5))
 
 
+def test_no_pair_of_different_sets_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SHINGLES_PER_BLOCK", 20_000)
+    rows = awkward_corpus()[:-4]
+    firsts, expected = {}, []
+    for doc_id, text in rows:
+        own = frozenset(shingles(text, 5))
+        if own and firsts.setdefault(own, doc_id) != doc_id:
+            expected.append((doc_id, firsts[own], 1.0))
+    for one, other in combinations(firsts, 2):
+        if (similarity := len(one & other) / (len(one) + len(other) - len(one & other))) >= 0.75:
+            expected.append((firsts[other], firsts[one], similarity))
+    assert sorted(similar_pairs(documents(spark, rows)).collect()) == sorted(expected)
+    assert min(similarity for _, _, similarity in expected) == 0.75
+
+
+def test_the_texts_are_shuffled_once_for_both_passes(spark):
+    sets = shingle_census.describe_sets(documents(spark, [(1, "a"), (2, "a")]), 5, Fraction(3, 4))
+    assert [row.n_leading for row in sets.collect()] == [1, 1]
+    final_plan = sets._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert (final_plan.count("- Exchange"), final_plan.count("ReusedExchange")) == (3, 1)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(words(random.Random(2), 100))
     rows = [(3, text), (1, text + " more"), (1, text + " more"), (2, None), (4, None), (None, text)]

@@ -13,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wreckoner.llm.linked_groups import LINKS
 from wreckoner.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BITS_PER_SHINGLE = 6
+_LINK = ("node", "other", "n_common", "n_either")
 
 
 class Member(NamedTuple):
@@ -34,21 +34,25 @@ class Member(NamedTuple):
     shared: bytes
 
 
-def link_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links (node, other) between labels, enough to connect all similar members of each tile."""
+def link_tiles(members: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+    """Links between the labels of each tile's similar members: node, other, n_common, n_either.
+
+    With ``spanning``, only those that connect something new within their tile.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = groupby(_members(batches), key=lambda member: member.tile)
-        links = (link for _, tile in tiles for link in spanning_links(list(tile), threshold))
+        tiles = (list(tile) for _, tile in groupby(_members(batches), key=lambda row: row.tile))
+        links = (link for tile in tiles for link in _links(tile, threshold, spanning))
         for some in batched(links, 10_000):
-            yield pa.record_batch(list(np.array(some).T), names=["node", "other"])
+            yield pa.record_batch(list(np.array(some).T), names=_LINK)
 
     tiles = members.select(*Member._fields).repartition("tile")
-    return tiles.sortWithinPartitions("tile", "n_shingles", "label").mapInArrow(link, LINKS)
+    in_order = tiles.sortWithinPartitions("tile", "n_shingles", "label")
+    return in_order.mapInArrow(link, ", ".join(f"{name} long" for name in _LINK))
 
 
-def spanning_links(members: Sequence[Member], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Link similar ``members``, which are in order of size, unless they are connected already."""
+def _links(members: Sequence[Member], threshold: Fraction, spanning: bool) -> Iterator[tuple]:
+    """The links among ``members``, which are in order of size."""
     sets = [np.frombuffer(member.shared, np.uint64) for member in members]
     sizes = np.array([member.n_shingles for member in members])
     labels = np.array([member.label for member in members])
@@ -66,10 +70,12 @@ def spanning_links(members: Sequence[Member], threshold: Fraction) -> Iterator[t
         needed = -(-(sizes[one] + sizes[others]) * part // (part + whole))
         differing = np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=int)
         possible = n_shared[one] + n_shared[others] - differing >= 2 * needed
-        for other, overlap in zip(others[possible], needed[possible]):
-            if labels[other] != labels[one] and _overlap(sets[one], sets[other]) >= overlap:
-                yield labels[other], labels[one]
-                labels[labels == labels[other]] = labels[one]
+        for other, enough in zip(others[possible], needed[possible]):
+            n_common = _overlap(sets[one], sets[other]) if labels[other] != labels[one] else 0
+            if n_common >= enough:
+                yield labels[other], labels[one], n_common, sizes[one] + sizes[other] - n_common
+                if spanning:
+                    labels[labels == labels[other]] = labels[one]
 
 
 def bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:

@@ -5,11 +5,12 @@
 3. The others meet in *neighbourhoods*: documents of one size band that share one of their rarest
    shingles. By the prefix filter (Xiao et al., 2008) every similar pair meets in at least one.
 4. Neighbourhoods are cut into tiles of bounded size, in which bitmaps rule out most pairs and the
-   rest are intersected. Tiles report only links that connect something new.
+   rest are intersected.
 
-A neighbourhood that needs several tiles is first dealt out twice at random, which connects a large
-group of near copies in linear time. Only the members that this leaves outside its largest group
-are then compared with all the others, so no link between groups is missed.
+Groups need only the links that connect something new. For them, a neighbourhood of several tiles
+is first dealt out twice at random, which connects a large group of near copies in linear time. Only
+the members that this leaves outside its largest group are then compared with all the others, so no
+link between groups is missed.
 """
 
 from fractions import Fraction
@@ -44,6 +45,23 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75)
     return _groups(_distinct_documents(docs.select("doc_id", "text")), width, threshold)
 
 
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+    """All links of ``similarity_groups``, as doc_id, a smaller other_id and their similarity.
+
+    Documents with equal sets are not paired with each other. Each has one row, of similarity 1,
+    with the first of them, which stands for all in the other rows.
+    """
+    with scratch_tables(docs.sparkSession, "similarity") as store:
+        join = _Join(_distinct_documents(docs.select("doc_id", "text")), width, threshold, store)
+        members = join.members.withColumns({"label": F.col("doc_id"), "outside": F.lit(True)})
+        links = join.links(_block_tiles(members, store), spanning=False).selectExpr(
+            "greatest(node, other) AS doc_id",
+            "least(node, other) AS other_id",
+            "n_common / n_either AS similarity",
+        )
+        return checkpointed(links.union(join.copies.withColumn("equal", F.lit(1.0))).distinct())
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep the document with the smallest id in each of the ``similarity_groups``.
 
@@ -63,41 +81,50 @@ def _distinct_documents(docs: DataFrame) -> DataFrame:
     return docs if ids_are_unique else docs.dropDuplicates(["doc_id", "text"])
 
 
-def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    if width < 1 or not 0 < similarity <= 1:
-        raise ValueError("shingles need a word or more, and the threshold must lie in (0, 1]")
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
+class _Join:
+    """The stored ``sets``, links from ``copies`` to their firsts, and neighbourhood ``members``."""
+
+    def __init__(self, docs: DataFrame, width: int, threshold: float, store: Store):
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles need a word or more, and the threshold must lie in (0, 1]")
+        self._store, self._threshold = store, Fraction(threshold).limit_denominator(1_000_000)
+        self.sets = store(describe_sets(docs, width, self._threshold))
+        self._candidates = self.sets.where(F.col("digest").isNotNull())
+        equals = store(_equal_sets(self._candidates, store))
+        self.copies = equals.where("node != other")
+        firsts = equals.where("node = other").select(F.col("node").alias("doc_id"))
+        distinct = join_spread(self._candidates, firsts, ["doc_id"], "digest")
+        self.members = store(_neighbourhoods(distinct, self._threshold, store))
+
+    def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+        """Compare members tile by tile. A set is joined with its list of tiles, and then copied."""
+        document = ["doc_id", "n_shingles"]
+        places = F.collect_list(F.struct("tile", "label", "leading")).alias("tiles")
+        listed = self._store(tiles.groupBy(document).agg(places))
+        filled = join_spread(self._candidates, listed, document, "digest")
+        members = filled.select(F.inline("tiles"), "n_shingles", "shared")
+        links = link_tiles(members, self._threshold, spanning)
+        return links.select("node", "other") if spanning else links
+
+
+def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     with scratch_tables(docs.sparkSession, "similarity") as store:
-        sets = store(describe_sets(docs, width, threshold))
-        equals = store(_equal_sets(sets, store))
-        standing = equals.where("node = other").select(F.col("node").alias("doc_id"))
-        candidates = sets.where(F.col("digest").isNotNull())
-        distinct = join_spread(candidates, standing, ["doc_id"], "digest")
-        members = store(_neighbourhoods(distinct, threshold, store))
-
-        def links_in(tiles: DataFrame) -> DataFrame:
-            # A document's set is joined once with the list of its tiles, and only then copied.
-            listed = tiles.groupBy("doc_id", "n_shingles").agg(
-                F.collect_list(F.struct("tile", "label", "leading")).alias("tiles")
-            )
-            filled = join_spread(candidates, store(listed), ["doc_id", "n_shingles"], "digest")
-            return link_tiles(filled.select(F.inline("tiles"), "n_shingles", "shared"), threshold)
-
-        large = store(_block_counts(members, "neighbourhood").where("n_blocks > 1"))
-        sized = join_spread(members, large, ["neighbourhood"], "doc_id", "left")
-        links = links_in(_first_tiles(sized)).union(equals.where("node != other"))
-        roots = smallest_reachable(links, store)
+        join = _Join(docs, width, threshold, store)
+        large = store(_block_counts(join.members, "neighbourhood").where("n_blocks > 1"))
+        sized = join_spread(join.members, large, ["neighbourhood"], "doc_id", "left")
+        links = join.links(_first_tiles(sized), spanning=True)
+        roots = smallest_reachable(links.union(join.copies), store)
         if not large.isEmpty():
-            crowded = sized.where(F.col("n_blocks").isNotNull()).drop("n_blocks")
-            links = store(links_in(_remaining_tiles(crowded, roots, store)))
+            crowded = _with_outsiders(sized.dropna(subset="n_blocks").drop("n_blocks"), roots, store)
+            links = store(join.links(_block_tiles(crowded, store), spanning=True))
             roots = roots if links.isEmpty() else smallest_reachable(roots.union(links), store)
-        labelled = _with_labels(sets.select("doc_id", "n_shingles"), roots, "n_shingles")
+        labelled = _with_labels(join.sets.select("doc_id", "n_shingles"), roots, "n_shingles")
         return checkpointed(labelled.withColumnRenamed("label", "component_id"))
 
 
 def _equal_sets(sets: DataFrame, store: Store) -> DataFrame:
     """A link (node, other) from each candidate to the first document with the same set."""
-    digests = sets.where(F.col("digest").isNotNull()).select("digest", F.col("doc_id").alias("node"))
+    digests = sets.select("digest", F.col("doc_id").alias("node"))
     firsts = store(digests.groupBy("digest").agg(F.min("node").alias("other")))
     return join_spread(digests, firsts, ["digest"], "node").drop("digest")
 
@@ -156,30 +183,34 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return members.withColumn("label", F.col("doc_id")).withColumn("tile", F.explode(tiles))
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
-    """A tile for every two blocks of a neighbourhood that could still hold a new link.
-
-    Members are sorted into four kinds by two bits: whether they are leading, and whether they lie
-    outside the neighbourhood's largest group. A new link needs both bits among its two ends.
-    """
+def _with_outsiders(members: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+    """Add each member's ``label``, and whether it is ``outside`` its neighbourhood's main group."""
     labelled = store(_with_labels(members, roots, "neighbourhood"))
     groups = labelled.groupBy("neighbourhood", "label").count()
     largest = groups.groupBy("neighbourhood").agg(F.max(F.struct("count", "label")).alias("main"))
-    kind = F.col("leading").cast("int") + 2 * (F.col("label") != F.col("main.label")).cast("int")
-    sorted_out = join_spread(labelled, store(largest), ["neighbourhood"], "doc_id")
-    sorted_out = sorted_out.withColumn("kind", kind)
+    joined = join_spread(labelled, store(largest), ["neighbourhood"], "doc_id")
+    return joined.withColumn("outside", F.col("label") != F.col("main.label"))
+
 
+def _block_tiles(members: DataFrame, store: Store) -> DataFrame:
+    """A tile for every two blocks of a neighbourhood that could hold a new link.
+
+    A block has members of one kind, made of the two bits ``leading`` and ``outside``. A new link
+    needs both bits among its two ends.
+    """
+    members = members.withColumn("kind", F.expr("int(`leading`) + 2 * int(outside)"))
     blocks_by_kind = F.map_from_entries(F.collect_list(F.struct("kind", "n_blocks")))
-    counts = _block_counts(sorted_out, "neighbourhood", "kind")
+    counts = _block_counts(members, "neighbourhood", "kind")
     counts = store(counts.groupBy("neighbourhood").agg(blocks_by_kind.alias("blocks")))
     own = F.col("kind") + 4 * dealt_to(F.col("blocks")[F.col("kind")], "doc_id")
     other = F.col("other_kind") + 4 * F.col("other_block")
+    tile = F.xxhash64("neighbourhood", F.least(own, other), F.greatest(own, other))
     return (
-        join_spread(sorted_out, counts, ["neighbourhood"], "doc_id")
+        join_spread(members, counts, ["neighbourhood"], "doc_id")
         .select("*", F.explode("blocks").alias("other_kind", "n_other"))
         .where(F.col("kind").bitwiseOR(F.col("other_kind")) == 3)
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)))
-        .withColumn("tile", F.xxhash64("neighbourhood", F.least(own, other), F.greatest(own, other)))
+        .withColumn("tile", tile)
     )
 
 
