@@ -62,6 +62,13 @@ def test_a_shifted_passage_goes_and_own_lines_stay(spark):
         assert [line for line in result[doc_id].text.split("\n") if line not in passage] == before + after
 
 
+def test_single_lines_go_only_on_request(spark):
+    first, repeated, last = lines(random.Random(3), 3)
+    docs = documents(spark, [(1, f"{first}\n{repeated}"), (2, f"{repeated}\n{last}")])
+    assert sorted(row[:2] for row in remove_repeated_chunks(docs).collect()) == docs.collect()
+    assert max(remove_repeated_chunks(docs, min_lines=1, min_chars=1).collect()).text == last
+
+
 def test_it_runs_without_python_and_keeps_other_columns(spark):
     more = "chunk int, document string, `row` int, n_lines string, `a.b` map<int, int>"
     result = remove_repeated_chunks(documents(spark, [(1, "a\nb", 2, "c", 3, "d", {4: 5})], more))

@@ -28,6 +28,8 @@ def remove_repeated_chunks(
     Earlier means in a smaller ``doc_id`` (null last), or higher up in the same text. Chunks have
     at least ``min_lines`` lines, about twice that on average, and the hash rolls over ``window``
     lines. Texts with fewer lines, and chunks of under ``min_chars`` code points, always stay.
+    A passage goes as far as it covers whole chunks, so its first and last lines may remain. Where
+    lines are whole paragraphs, ``min_lines=1`` also removes those that repeat on their own.
 
     Every row is returned, with ``n_lines`` (before) and ``n_removed_lines``. Lines end at line
     feeds. A null text stays null and has no lines; one that loses all its lines becomes empty.
@@ -67,16 +69,16 @@ def remove_repeated_chunks(
 
 def line_chunks(texts: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
     """Cut the ``text`` of each ``document`` into rows of first_line, n_lines and chunk."""
-    if window < 1 or min_lines < 2:
-        raise ValueError("chunks need a window of one line or more, and two lines or more each")
+    if window < 1 or min_lines < 1:
+        raise ValueError("the window and the chunks need one line or more")
     lines, rolling, cuts = F.col("lines"), F.col("rolling"), F.col("cuts")
     n_lines = F.size(lines)
 
     def is_cut(n_before: Column) -> Column:
         own = F.get(rolling, n_before - 1)
         steps = [step for step in range(1 - min_lines, min_lines) if step]
-        lowest = reduce(and_, (own < F.get(rolling, n_before - 1 + step) for step in steps))
-        return n_before.between(min_lines, n_lines - min_lines) & lowest
+        lower = (own < F.get(rolling, n_before - 1 + step) for step in steps)
+        return reduce(and_, lower, n_before.between(min_lines, n_lines - min_lines))
 
     def chunk(start: Column, end: Column) -> Column:
         # Inside a lambda, slice() would copy all lines of the text for every chunk.
