@@ -55,11 +55,12 @@ def test_a_shifted_passage_goes_and_own_lines_stay(spark):
     passage = lines(rng, 60)
     own = [(lines(rng, shift), lines(rng, 3)) for shift in range(8)]
     texts = ["\n".join(before + passage + after) for before, after in own]
-    result = {r.doc_id: r for r in remove_repeated_chunks(documents(spark, enumerate(texts))).collect()}
+    result = sorted(remove_repeated_chunks(documents(spark, enumerate(texts))).collect())
     assert result[0].text == texts[0]
     for doc_id, (before, after) in list(enumerate(own))[1:]:
         assert result[doc_id].n_removed_lines >= 50
-        assert [line for line in result[doc_id].text.split("\n") if line not in passage] == before + after
+        kept = result[doc_id].text.split("\n")
+        assert [line for line in kept if line not in passage] == before + after
 
 
 def test_single_lines_go_only_on_request(spark):

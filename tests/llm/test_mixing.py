@@ -39,7 +39,8 @@ def test_targets_are_reshared_and_nearly_met(spark, without_broadcasts):
         taken[row.source] += row.size * row.copies
     targets = reshared_targets(sizes)
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.copies <= 3 and abs(row.copies - row.target / (row.source_size or 1)) < 1
     assert taken == pytest.approx(targets, rel=0.08)
     assert taken["a"] == 3 * sizes["a"]

@@ -90,7 +90,8 @@ def test_sequences_hold_every_document_exactly(spark, monkeypatch):
 
 def test_one_repeated_id_is_spread_over_shards(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_SHARD", 100)
-    pieces = small_table(spark, [(7, 0, 5, 1)] * 1000, "doc_id long, piece int, length long, key int")
+    columns = "doc_id long, piece int, length long, key int"
+    pieces = small_table(spark, [(7, 0, 5, 1)] * 1000, columns)
     placed = pack_pieces(pieces, 10).collect()
     assert len(placed) == 1000 and {row.key for row in placed} == {1}
     assert max(Counter(row.sequence_id >> 20 for row in placed).values()) < 200

@@ -31,7 +31,8 @@ def test_metadata_teaches_the_content_view_about_unlabelled_junk(spark):
     def counting():
         return prose(rng, 8).replace(" ", f" {rng.randrange(10**4)}% ", 30)
 
-    rows = [(prose(rng, 8), "news") for _ in range(500)] + [(shouting(), "spam") for _ in range(200)]
+    rows = [(prose(rng, 8), "news") for _ in range(500)]
+    rows += [(shouting(), "spam") for _ in range(200)]
     rows += [(counting(), "spam") for _ in range(200)] + [(counting(), "new") for _ in range(20)]
     docs = documents(spark, [(n, *row, "en") for n, row in enumerate(rows)], METADATA)
     labels = small_table(spark, [(n, int(n < 500)) for n in range(300, 700)], LABELS)
@@ -61,7 +62,9 @@ def test_odd_rows_and_a_bounded_sample(spark):
     assert sorted(r for r in kept if r.doc_id in range(120)) == sorted([*rows[1:120:2], rows[1]])
 
 
-@pytest.mark.parametrize("rows, labels, score", [([], [], 0.5), ([(1, "a", "b", "c")], [(1, 1)], 2 / 3)])
+@pytest.mark.parametrize(
+    "rows, labels, score", [([], [], 0.5), ([(1, "a", "b", "c")], [(1, 1)], 2 / 3)]
+)
 def test_without_both_labels_the_base_rate_is_predicted(spark, rows, labels, score):
     model = co_train(documents(spark, rows, METADATA), small_table(spark, labels, LABELS))
     judged = model.score(documents(spark, [(5, "any text", "a", "en")], METADATA)).first()

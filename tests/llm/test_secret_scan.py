@@ -65,7 +65,7 @@ def test_random_strings_are_found_and_public_ones_are_not(spark):
         prose(rng, 500),
     ]
     texts = [f"😀 {key} here" for key in keys] + harmless
-    found = {r.doc_id: r.secrets for r in find_secrets(documents(spark, enumerate(texts))).collect()}
+    found = dict(find_secrets(documents(spark, enumerate(texts))).drop("text").collect())
     assert sum(found[n] == [("random", 2, 34)] for n in range(len(keys))) >= 198
     assert [found[n] for n in range(len(keys), len(texts))] == [[]] * len(harmless)
 

@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from tests.llm.invented import documents, prose
-from wreckoner.llm.syncmers import Fingerprint, Syncmers, compare_texts, fingerprint, shared_passages
+from wreckoner.llm.syncmers import (
+    Fingerprint,
+    Syncmers,
+    compare_texts,
+    fingerprint,
+    shared_passages,
+)
 
 
 @pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(12, 3), Syncmers(255, 8)])

@@ -115,8 +115,9 @@ def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         links = join.links(_first_tiles(sized), spanning=True)
         roots = smallest_reachable(links.union(join.copies), store)
         if not large.isEmpty():
-            crowded = _with_outsiders(sized.dropna(subset="n_blocks").drop("n_blocks"), roots, store)
-            links = store(join.links(_block_tiles(crowded, store), spanning=True))
+            crowded = sized.dropna(subset="n_blocks").drop("n_blocks")
+            tiles = _block_tiles(_with_outsiders(crowded, roots, store), store)
+            links = store(join.links(tiles, spanning=True))
             roots = roots if links.isEmpty() else smallest_reachable(roots.union(links), store)
         labelled = _with_labels(join.sets.select("doc_id", "n_shingles"), roots, "n_shingles")
         return checkpointed(labelled.withColumnRenamed("label", "component_id"))

@@ -24,7 +24,7 @@ _PLAN = ("size", "source_size", "target", "copies")
 def plan_mix(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 42
 ) -> DataFrame:
-    """Add each document's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
+    """Add each document's ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     The sources share ``share`` times the size of the corpus by weight; see ``source_targets``.
     A source's rate is its target over its size. Each document gets the whole part of the rate in

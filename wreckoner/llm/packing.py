@@ -30,7 +30,7 @@ PIECES_PER_SHARD = 200_000
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with doc_id, piece and a length up to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to rows of doc_id, piece and length, up to ``capacity``.
 
     A sequence is filled from offset 0 without gaps. Sequence ids are distinct but not consecutive.
     Ties in length go by doc_id and piece, so reruns agree. Repeated rows and rows without an id

@@ -155,7 +155,8 @@ def _confident_labels(views: Mapping[str, Linear], confidence: float) -> Column:
         guesses = []
         for view, column in zip(VIEWS, (content, metadata)):
             chance = probability(views[view].log_odds(stored_measures(view, column)))
-            guesses.append(pa.array(chance.round(), mask=np.maximum(chance, 1 - chance) < confidence))
+            unsure = np.maximum(chance, 1 - chance) < confidence
+            guesses.append(pa.array(chance.round(), mask=unsure))
         return pa.StructArray.from_arrays(guesses, VIEWS)
 
     return guess(*VIEWS)

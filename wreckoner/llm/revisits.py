@@ -56,8 +56,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.min(F.when(~is_revisit, response)).alias("first"), F.bool_or(is_revisit).alias("needed")
     )
     originals = checkpointed(digests.where("needed").drop("needed"))
-    joined = join_spread(records.where(is_revisit), originals, ["payload_digest"], "page_id", "left")
-    revisits = joined.withColumns(
+    revisits, responses = records.where(is_revisit), records.where(~is_revisit)
+    resolved = join_spread(revisits, originals, ["payload_digest"], "page_id", "left").withColumns(
         {"refers_to": F.col("first.page_id")} | {name: F.col("first")[name] for name in restored}
     )
-    return revisits.drop("first").unionByName(records.where(~is_revisit), allowMissingColumns=True)
+    return resolved.drop("first").unionByName(responses, allowMissingColumns=True)

@@ -24,7 +24,8 @@ ship_with_tasks(__name__)
 PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)"
+_ASSIGNMENT = _SECRET_NAME + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS_KEY = r"(AKIA[A-Z0-9]{16,})"
 _HEX_RUN = r"([0-9a-f]{24,})"
 _SHORTEST_VALUE = 6

@@ -97,7 +97,7 @@ def fingerprint(text: str | Column, syncmers: Syncmers = Syncmers()) -> Column:
 def compare_texts(
     text: str | Column, *others: str | Column, syncmers: Syncmers = Syncmers()
 ) -> Column:
-    """A struct of the ``fingerprints`` of all texts, and the first's ``likeness`` to each other one.
+    """A struct of the ``fingerprints`` of all texts, and the first's ``likeness`` to the others.
 
     Likeness is the share of both texts' anchored code points that lie in shared passages: 1 for
     equal texts, and 0 for texts without a common anchor.

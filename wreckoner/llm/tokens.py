@@ -71,12 +71,10 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._wordwise = json.dumps(_WORDWISE_SPLIT) in definition
         if self._wordwise:
-            self._spelling = {
-                ord(letter): parts[0] for letter in _LETTERS if len(parts := self._split(letter)) == 1
-            }
-            letters = "".join(map(chr, self._spelling))
-            self._plain_word = f"^[{letters}]+[{re.escape(_PUNCTUATION)}]*$"
-            self._letters = letters
+            split = {ord(letter): self._split(letter) for letter in _LETTERS}
+            self._spelling = {code: parts[0] for code, parts in split.items() if len(parts) == 1}
+            self._letters = "".join(map(chr, self._spelling))
+            self._plain_word = f"^[{self._letters}]+[{re.escape(_PUNCTUATION)}]*$"
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one slice of ``texts`` after another, all their ids and the bounds of each text's."""

@@ -98,8 +98,8 @@ def _entries(rules: DataFrame, listed: DataFrame | None) -> DataFrame:
         "verdict",
     )
     if listed is not None:
-        urls = listed.where(host_of("url") != "")
-        entries = entries.union(urls.select(F.lit(False), canonical_url("url"), F.lit(0), F.lit(BLOCK)))
+        urls = listed.where(host_of("url") != "").select(canonical_url("url").alias("entry"))
+        entries = entries.union(urls.select(F.lit(False), "entry", F.lit(0), F.lit(BLOCK)))
     return entries.distinct()
 
 

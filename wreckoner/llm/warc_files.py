@@ -30,7 +30,9 @@ RECORDS_PER_FILE = 20_000
 # Fixed parts of the format, and the HTTP head that is recorded with every page.
 _VERSION = "WARC/1.1"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:blank"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
