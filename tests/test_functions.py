@@ -94,7 +94,7 @@ def test_json_strings_read_back(apply):
 
 
 def test_only_one_whole_object_is_a_json_object(apply):
-    whole = ["{}", ' {"a": [1]}\n']
+    whole = ["{}", ' {"a": [1]}\n', '{"a": 1, "a": 2}']
     broken = [None, "", "{", "[{}]", "1", "{}{}", "{},{}", "{}]", "{}}", '{},"a":1', "{'a':1}"]
     found = apply(lambda x: json_values.json_object(x).isNotNull(), whole + broken)
     assert found == [True] * len(whole) + [False] * len(broken)

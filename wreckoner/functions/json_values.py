@@ -1,22 +1,39 @@
-"""Strictly typed values from JSON text."""
+"""Strictly typed values from JSON text. Of a repeated key, the last value counts."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_TYPES = {"int": "BIGINT", "bigint": "BIGINT", "string": "STRING"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
 def json_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one complete JSON object, else null."""
+    """``text`` if it is exactly one complete JSON object, else null."""
+
+    def fits(opening: str, closing: str) -> Column:
+        framed = F.concat(F.lit(opening), text, F.lit(closing))
+        parsed = F.from_json(framed, "value string, unreadable string", _STRICT)
+        return parsed["unreadable"].isNull()
+
     # Spark ignores whatever follows the first value. Only a lone value fits both of these frames.
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(text.rlike(r"\A\s*\{") & in_array.isNotNull(), member(in_object, "value"))
+    return F.when(text.rlike(r"\A\s*\{") & fits('{"value":', "}") & fits('{"value":[', "]}"), text)
+
 
+def members(document: Column, keys: Iterable[str], within: str | None = None) -> Column:
+    """A struct of the variants under ``keys``, at the top or ``within`` one member object.
 
-def member(variant: Column, key: str) -> Column:
-    """The variant under ``key``; null only if there is no such key."""
-    return F.try_variant_get(variant, f"$.{key}", "variant")
+    A field is null only if there is no such key.
+    """
+    fields = ", ".join(f"{key} variant" for key in keys)
+    if within:
+        return F.from_json(document, f"{within} struct<{fields}>", _STRICT)[within]
+    return F.from_json(document, fields, _STRICT)
 
 
 def strictly(variant: Column, kind: str) -> Column:

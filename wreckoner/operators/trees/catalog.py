@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wreckoner.functions.json_values import json_object, member, strictly
+from wreckoner.functions.json_values import json_object, members, strictly
 from wreckoner.operators.keyed import first_per_key
 from wreckoner.plans.feature_sets import Features
 
@@ -37,18 +37,22 @@ class SavedModel:
 def model_settings(models: DataFrame) -> DataFrame:
     """The settings that each model was trained with: those the user set, else the defaults."""
     document = F.col("document")
+    setting_keys = [key for key, _ in _SETTINGS.values()]
+    parsed = models.withColumn("document", json_object(F.col("metadata"))).withColumns(
+        {
+            "top": members(document, [key for key, _ in _PROPERTIES.values()]),
+            "chosen": members(document, setting_keys, within="paramMap"),
+            "defaults": members(document, setting_keys, within="defaultParamMap"),
+        }
+    )
     properties = [
-        strictly(member(document, key), kind).alias(name)
-        for name, (key, kind) in _PROPERTIES.items()
+        strictly(F.col(f"top.{key}"), kind).alias(name) for name, (key, kind) in _PROPERTIES.items()
     ]
-    chosen, defaults = member(document, "paramMap"), member(document, "defaultParamMap")
     settings = [
-        strictly(F.coalesce(member(chosen, key), member(defaults, key)), kind).alias(name)
+        strictly(F.coalesce(f"chosen.{key}", f"defaults.{key}"), kind).alias(name)
         for name, (key, kind) in _SETTINGS.items()
     ]
-    return models.withColumn("document", json_object(F.col("metadata"))).select(
-        "model_id", document.isNotNull().alias("readable"), *properties, *settings
-    )
+    return parsed.select("model_id", document.isNotNull().alias("readable"), *properties, *settings)
 
 
 def newest(models: DataFrame, classifier: str, feature_set: str | None = None) -> DataFrame:
