@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import scores
+from wreckoner.operators.skew import join_spread
 from wreckoner.schema import N_LABELS
+from wreckoner.sources.storage import checkpointed
+
+TRIALS_PER_BLOCK = 64
 
 
 def judged(predictions: DataFrame, *columns: str | Column) -> DataFrame:
@@ -110,20 +114,22 @@ def regional_scores(predictions: DataFrame, trials: DataFrame, reports: DataFram
 def agreement(predictions: DataFrame, trials: DataFrame) -> DataFrame:
     """For two trials of one run, how often they agree and who is right on their shared accidents.
 
-    Predictions are not joined with each other. A run's answers to one accident form a pattern with
-    at most one entry per trial. Most accidents share a few patterns, so patterns are counted, and
-    trials are compared once per distinct pattern.
+    Predictions are not joined with each other. A run's trials are dealt to blocks, and the answers
+    of two blocks to one accident form a pattern of bounded length. Most accidents share a few
+    patterns, so patterns are counted, and trials are compared once per distinct pattern.
     """
-    runs = trials.select("trial_id", "run_id").distinct()
+    answers = checkpointed(held_out(predictions))
+    block, other = F.col("block"), F.col("other_block")
     is_right = (F.col("prediction") == F.col("label")).alias("is_right")
-    answer = F.struct("trial_id", "prediction", is_right)
+    answer = F.struct("trial_id", "block", "prediction", is_right)
     patterns = (
-        held_out(predictions)
-        .join(runs, "trial_id")
-        .groupBy("run_id", "accident_id")
+        join_spread(answers, _trial_blocks(answers, trials), ["trial_id"], "accident_id")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("blocks", F.array(F.least(block, other), F.greatest(block, other)))
+        .groupBy("run_id", "accident_id", "blocks")
         .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
         .where(F.size("answers") > 1)
-        .groupBy("run_id", "answers")
+        .groupBy("run_id", "blocks", "answers")
         .agg(F.count("*").alias("n"))
     )
 
@@ -133,7 +139,8 @@ def agreement(predictions: DataFrame, trials: DataFrame) -> DataFrame:
     later_answers = F.slice("answers", F.col("place") + 2, F.size("answers"))
     return (
         patterns.select("*", F.posexplode("answers").alias("place", "a"))
-        .select("run_id", "n", "a", F.explode(later_answers).alias("b"))
+        .select("run_id", "blocks", "n", "a", F.explode(later_answers).alias("b"))
+        .where("blocks[0] = blocks[1] OR a.block != b.block")
         .withColumns({"trial_a": F.col("a.trial_id"), "trial_b": F.col("b.trial_id")})
         .groupBy("trial_a", "trial_b", "run_id")
         .agg(
@@ -144,3 +151,13 @@ def agreement(predictions: DataFrame, trials: DataFrame) -> DataFrame:
             accidents_where("b.is_right AND NOT a.is_right").alias("n_only_b_right"),
         )
     )
+
+
+def _trial_blocks(answers: DataFrame, trials: DataFrame) -> DataFrame:
+    """``run_id``, ``n_blocks`` and ``block`` of each logged trial that has answers."""
+    answering = answers.select("trial_id").distinct()
+    runs = trials.select("trial_id", "run_id").distinct().join(answering, "trial_id", "left_semi")
+    runs = checkpointed(runs)
+    sizes = runs.groupBy("run_id").agg(F.ceil(F.count("*") / TRIALS_PER_BLOCK).alias("n_blocks"))
+    sized = join_spread(runs, sizes, ["run_id"], "trial_id")
+    return sized.withColumn("block", F.pmod(F.xxhash64("trial_id"), "n_blocks"))
