@@ -47,5 +47,5 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_a_half_written_table_is_written_again(spark, tmp_path):
     (tmp_path / "table").mkdir()
     (tmp_path / "table" / "part-0.parquet").write_text("made-up remains of a stopped write")
-    assert storage.write_once(spark, f"{tmp_path}/table", lambda: spark.range(3)).count() == 3
-    assert storage.write_once(spark, f"{tmp_path}/table", lambda: spark.range(9)).count() == 3
+    assert storage.write_once(spark.range(3), f"{tmp_path}/table").count() == 3
+    assert storage.write_once(spark.range(9), f"{tmp_path}/table").count() == 3

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +19,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) ->
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose non-null key has just occurred; at least one row of each key stays.
-
-    A stream removes duplicates only after its shuffle, so all copies of a row that was delivered
-    over and over would meet in one task. This leaves one copy per Arrow batch.
-    """
-
-    @F.pandas_udf("boolean")
-    def is_repeat(*columns: pd.Series) -> pd.Series:
-        return pd.concat(columns, axis=1, ignore_index=True).duplicated()
-
-    return rows.where(~is_repeat.asNondeterministic()(*keys))
-
-
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Left-join a ``table`` that has one row per key and is too large to broadcast.
 

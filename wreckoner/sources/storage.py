@@ -66,16 +66,32 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, path: str, **options: str) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, partition_by: str | None = None, **options: str
+) -> DataFrame:
     """Write ``frame`` as Parquet in place of an earlier table, and return the written rows."""
-    frame.write.mode("overwrite").options(**options).parquet(path)
+    grouped = frame.hint("rebalance", partition_by) if partition_by else frame
+    grouped.write.options(**options).parquet(path, "overwrite", partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, built and written unless an earlier run finished writing it."""
-    files, marker = _locate(spark, f"{path}/_SUCCESS")
-    return spark.read.parquet(path) if files.exists(marker) else write_table(build(), path)
+def write_once(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """The table at ``path``: ``frame``, unless an earlier run finished writing its own there."""
+    if exists(frame.sparkSession, f"{path}/_SUCCESS"):
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return write_table(frame, path, partition_by)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to ``path``."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).depth()
 
 
 def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
@@ -84,6 +100,12 @@ def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in files.globStatus(markers)]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what ``folder`` holds; none if it does not exist."""
+    files, pattern = _locate(spark, f"{folder}/*")
+    return [status.getPath().getName() for status in files.globStatus(pattern)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` if it is missing."""
     files, location = _locate(spark, path)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_PER_CORE = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a batch."""
@@ -16,10 +18,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream: its present files, then those that are added."""
+    """Read a table as a stream: its present files, then those that are added.
+
+    A backlog is worked off in batches of ``files_per_batch``, or else of a bounded size.
+    """
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        n_cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", n_cores * BATCH_BYTES_PER_CORE)
     # The file source refuses the plain path of a single file, but takes a glob that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,47 +1,53 @@
 """Severity counts per state that follow new reports and corrections.
 
 A correction must take a report out of its old count, which a streaming aggregate cannot do. So the
-versions that became current are kept in a narrow table. A batch looks up only its own ids there,
-and adds the difference it makes to the previous counts.
+current versions are kept in narrow tables, partitioned into buckets by id. A batch reads only the
+buckets of its own ids, and adds the difference that it makes to the previous counts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.operators.feed import latest_versions
+from wreckoner.runtime import cached
 from wreckoner.sources.storage import write_once
-from wreckoner.streaming.runs import BatchTable, Stream
+from wreckoner.streaming.runs import BatchTable, CompactedTable, Stream
+
+REPORTS_PER_BUCKET = 2_000_000
+FEWEST_BUCKETS = 16
 
 _CELL = ["state", "severity"]
-_VERSION = ["id", "sent_at", "message_id", *_CELL]
+_VERSION = ["id", "sent_at", "message_id", *_CELL, "bucket"]
 _COUNTS = "state string, severity int, n_reports bigint, n_from_feed bigint"
 
 
 def follow_severities(feed: DataFrame, reports: DataFrame, folder: str) -> Stream:
     """Keep the table ``counts`` current, from ``reports`` as they are at the first start."""
     spark = feed.sparkSession
-    messages = feed.select(_VERSION)
+    needed = F.greatest(F.ceil(F.count("*") / REPORTS_PER_BUCKET), F.lit(FEWEST_BUCKETS))
+    layout = write_once(reports.agg(needed.alias("n_buckets")), f"{folder}/layout")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(layout.first().n_buckets))
+    messages = feed.withColumn("bucket", bucket).select(_VERSION)
     no_message = {
         name: F.lit(None).cast(messages.schema[name].dataType) for name in ("sent_at", "message_id")
     }
-    initial = write_once(
-        spark,
-        f"{folder}/initial_versions",
-        lambda: reports.withColumns(no_message).select(_VERSION),
-    )
-    initial_counts = write_once(spark, f"{folder}/initial_counts", lambda: _add(_tally(initial, 1)))
-    change = messages.withColumn("replaced", F.struct(_VERSION)).schema
-    changes = BatchTable(spark, f"{folder}/changes", change)
+    unchanged = reports.withColumns({**no_message, "bucket": bucket}).select(_VERSION)
+    initial = write_once(unchanged, f"{folder}/initial_versions", partition_by="bucket")
+    initial_counts = write_once(_add(_tally(initial, 1)), f"{folder}/initial_counts")
+    stored = BatchTable(spark, f"{folder}/versions", messages.schema, partition_by="bucket")
+    versions = CompactedTable(stored, latest_versions)
     counts = BatchTable(spark, f"{folder}/counts", _COUNTS)
 
     def counts_after(batch_no: int) -> DataFrame:
         return counts.batch(batch_no) if batch_no >= 0 else initial_counts
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        earlier = changes.history().where(F.col("batch_no") < batch_no).select(_VERSION)
-        changed = changes.write(_changes(batch, initial.unionByName(earlier)), batch_no)
-        moves = _tally(changed, 1).unionByName(_tally(changed.select("replaced.*"), -1))
-        counts.write(_add(counts_after(batch_no - 1).unionByName(moves)), batch_no)
+        buckets = [row.bucket for row in batch.select("bucket").distinct().collect()]
+        known = initial.unionByName(versions.up_to(batch_no - 1))
+        with cached(_changes(batch, known.where(F.col("bucket").isin(buckets)))) as changed:
+            versions.write(changed, batch_no)
+            moves = _tally(changed, 1).unionByName(_tally(changed.select("replaced.*"), -1))
+            counts.write(_add(counts_after(batch_no - 1).unionByName(moves)), batch_no)
 
     return Stream(messages, folder, store, lambda: counts_after(counts.last_batch_no()))
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions.features import feature_array, is_complete, is_rated
-from wreckoner.operators.codes import CodeBook, code_book, count_categories
-from wreckoner.operators.keyed import thin_repeats
+from wreckoner.operators.codes import code_book, count_categories
 from wreckoner.operators.preparation import FEATURE_SOURCES, with_features
 from wreckoner.operators.trees.scoring import load_scorer, tree_predictions
 from wreckoner.plans.feature_sets import STANDARD_FEATURES
@@ -45,7 +44,7 @@ def score(
     feed: DataFrame, reports: DataFrame, chosen: DataFrame, nodes: DataFrame, folder: str
 ) -> Stream:
     """Append the ``chosen`` tree's prediction for each message to the table ``predictions``."""
-    tree = load_scorer(write_once(feed.sparkSession, f"{folder}/model", lambda: chosen), nodes)
+    tree = load_scorer(write_once(chosen, f"{folder}/model"), nodes)
     predictions = partial(tree_predictions, tree=tree, row_id="message_id")
     table = BatchTable(feed.sparkSession, f"{folder}/predictions", _PREDICTIONS)
     return _for_each_message(feed, reports, folder, predictions, table)
@@ -59,17 +58,12 @@ def _for_each_message(
     table: BatchTable,
 ) -> Stream:
     """Append to ``table`` what ``compute`` makes of each first delivery and its features."""
-    codes = _fixed_codes(reports, folder)
+    codes = code_book(write_once(count_categories(reports), f"{folder}/category_counts"))
 
     def store(batch: DataFrame, batch_no: int) -> None:
         # The stateful step before must run exactly once, whatever ``compute`` reads or skips.
         with cached(batch):
             table.write(compute(with_features(batch, codes, "message_id")), batch_no)
 
-    messages = thin_repeats(feed.select("message_id", "id", *FEATURE_SOURCES), ["message_id"])
+    messages = feed.select("message_id", "id", *FEATURE_SOURCES)
     return Stream(messages.dropDuplicates(["message_id"]), folder, store, table.rows)
-
-
-def _fixed_codes(reports: DataFrame, folder: str) -> CodeBook:
-    path = f"{folder}/category_counts"
-    return code_book(write_once(reports.sparkSession, path, lambda: count_categories(reports)))

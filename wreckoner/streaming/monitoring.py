@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import scores
 from wreckoner.operators.evaluation import confusions, held_out
-from wreckoner.operators.keyed import first_per_key, thin_repeats
+from wreckoner.operators.keyed import first_per_key
 from wreckoner.operators.trial_log import SEARCH, is_scored
-from wreckoner.streaming.runs import BatchTable, Stream
+from wreckoner.streaming.runs import BatchTable, CompactedTable, Stream
 
 
 def daily_scores(predictions: DataFrame, folder: str) -> Stream:
     """Keep each trial's test accuracy and F1 per day in the table ``scores``."""
     keys = ["trial_id", "scored_day"]
-    thinned = thin_repeats(predictions, ["trial_id", "accident_id"])
-    rows = held_out(thinned, F.to_date("scored_at").alias("scored_day"))
+    rows = held_out(predictions, F.to_date("scored_at").alias("scored_day"))
     updates = confusions(rows, keys).select(*keys, *scores.summary("confusion"))
     return _keep_current(updates, keys, folder, "scores")
 
@@ -33,8 +32,7 @@ def run_leaders(trials: DataFrame, folder: str) -> Stream:
     )
     needed = trials.select("trial_id", *SEARCH, "grid_index", "testing_f1", "finished_at")
     updates = (
-        thin_repeats(needed, ["trial_id"])
-        .dropDuplicates(["trial_id"])
+        needed.dropDuplicates(["trial_id"])
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_trials"),
@@ -50,9 +48,14 @@ def run_leaders(trials: DataFrame, folder: str) -> Stream:
 
 def _keep_current(updates: DataFrame, keys: Sequence[str], folder: str, name: str) -> Stream:
     """Store only the keys that a batch changes; a key's last row is its current one."""
-    table = BatchTable(updates.sparkSession, f"{folder}/{name}", updates.schema)
 
-    def current() -> DataFrame:
-        return first_per_key(table.history(), keys, F.desc("batch_no")).drop("batch_no")
+    def stamped(rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.withColumn("changed_in", F.lit(batch_no).cast("bigint"))
 
-    return Stream(updates, folder, table.write, current)
+    stored = BatchTable(updates.sparkSession, f"{folder}/{name}", stamped(updates, 0).schema)
+    table = CompactedTable(stored, lambda rows: first_per_key(rows, keys, F.desc("changed_in")))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table.write(stamped(batch, batch_no), batch_no)
+
+    return Stream(updates, folder, store, lambda: table.current().drop("changed_in"))

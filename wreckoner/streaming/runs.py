@@ -7,12 +7,14 @@ the keys seen, and is kept in RocksDB on disk unless the session names a store o
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from wreckoner.sources.storage import finished_tables, make_folder, write_table
+from wreckoner.sources.tables import small_table
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,14 +31,21 @@ class BatchTable:
     written anew, so no row is lost or doubled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path = spark, path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+    ):
+        self.spark, self.path, self.partition_by = spark, path, partition_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         make_folder(spark, path)
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the rows of one batch, and return them as stored."""
-        return write_table(rows.select(self.schema.names), self._partition(batch_no))
+        own = rows.select(self.schema.names)
+        return write_table(own, self._partition(batch_no), self.partition_by)
 
     def batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch."""
@@ -47,19 +56,55 @@ class BatchTable:
         names = finished_tables(self.spark, self._partition("*"))
         return max((int(name.partition("=")[2]) for name in names), default=-1)
 
-    def history(self) -> DataFrame:
-        """All rows, each with its ``batch_no``."""
-        schema = StructType([*self.schema, StructField("batch_no", LongType())])
-        return self.spark.read.schema(schema).parquet(self.path)
-
     def rows(self) -> DataFrame:
-        """All rows."""
-        return self.history().drop("batch_no")
+        """The rows of all batches."""
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
     def _partition(self, batch_no: int | str) -> str:
         return f"{self.path}/batch_no={batch_no}"
 
 
+@dataclass(frozen=True)
+class CompactedTable:
+    """Batches whose rows ``merge`` condenses, such as to the latest row of each key.
+
+    Every second batch takes in the one before it, every fourth the three before it, and so on.
+    After n batches a row has been rewritten at most log n times, and log n partitions are read.
+    Those that were taken in stay on disk, which also makes a replayed batch safe.
+    """
+
+    batches: BatchTable
+    merge: Callable[[DataFrame], DataFrame]
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the rows of one batch, merged with those of the batches that it takes in."""
+        rows = rows.select(self.batches.schema.names)
+        if _span(batch_no) > 1:
+            taken_in = self._between(batch_no - _span(batch_no), batch_no - 1)
+            rows = self.merge(rows.unionByName(taken_in))
+        self.batches.write(rows, batch_no)
+
+    def up_to(self, batch_no: int) -> DataFrame:
+        """Rows that merge into the result of the batches up to this one."""
+        return self._between(-1, batch_no)
+
+    def current(self) -> DataFrame:
+        """The merged result of all finished batches."""
+        return self.merge(self.up_to(self.batches.last_batch_no()))
+
+    def _between(self, after: int, last: int) -> DataFrame:
+        parts = [small_table(self.batches.spark, [], self.batches.schema.toDDL())]
+        while last > after:
+            parts.append(self.batches.batch(last))
+            last -= _span(last)
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _span(batch_no: int) -> int:
+    """How many batches a compacted one holds: the largest power of 2 that divides their count."""
+    return (batch_no + 1) & -(batch_no + 1)
+
+
 @dataclass(frozen=True)
 class Stream:
     """A stream that is ready to start: what it computes, how it stores it, and how to read it."""
