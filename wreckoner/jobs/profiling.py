@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.operators import cuts, profiles, sketches
-from wreckoner.operators.preparation import usable, with_features
+from wreckoner.operators.preparation import usable, with_ordered_features
 from wreckoner.plans.feature_sets import CONTINUOUS_FEATURES, ORDERED_FEATURES
 from wreckoner.schema import columns_of_type
 from wreckoner.sources.tables import read_table
@@ -46,13 +46,13 @@ def severity_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each ordered feature's best single cut for severity, over all of its values."""
-    rows = usable(with_features(read_table(spark, data_dir, "accidents")))
+    rows = usable(with_ordered_features(read_table(spark, data_dir, "accidents")))
     return cuts.best_cuts(rows, ORDERED_FEATURES)
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the cuts between 32 equally filled bins of each continuous feature."""
-    rows = usable(with_features(read_table(spark, data_dir, "accidents")))
+    rows = usable(with_ordered_features(read_table(spark, data_dir, "accidents")))
     return sketches.feature_bins(rows, CONTINUOUS_FEATURES)
 
 

@@ -36,6 +36,7 @@ class InlineCodes:
     """A code book small enough to be part of the query, so that coding needs no join."""
 
     values: Mapping[str, Sequence[str]]
+    n_reports: int
 
     def n_levels(self) -> dict[str, int]:
         """How many different codes each coded feature has."""
@@ -55,6 +56,7 @@ class JoinedCodes:
     """A code book of any size, kept as a table."""
 
     table: DataFrame
+    n_reports: int
 
     def n_levels(self) -> dict[str, int]:
         """How many different codes each coded feature has."""
@@ -70,6 +72,16 @@ class JoinedCodes:
         return rows
 
 
+class BlankCodes:
+    """The code 0 for every value: enough to tell which reports are usable, and needs no scan."""
+
+    def encode(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add the three codes; null values get none."""
+        codes = {code: F.when(F.col(name).isNotNull(), 0) for code, name in CODED_COLUMNS.items()}
+        return rows.withColumns(codes)
+
+
+# ``n_reports`` counts the reports with a daylight value, nearly all of which models can use.
 CodeBook = InlineCodes | JoinedCodes
 
 
@@ -77,11 +89,14 @@ def code_book(counts: DataFrame) -> CodeBook:
     """The code book for the output of ``count_categories``, in the form that suits its size."""
     entries = counts.limit(MAX_INLINE_VALUES + 1).collect()
     if len(entries) > MAX_INLINE_VALUES:
-        return JoinedCodes(rank_categories(counts))
+        ranked = rank_categories(counts)
+        by_daylight = ranked.where(F.col("column_name") == "sunrise_sunset")
+        return JoinedCodes(ranked, by_daylight.agg(F.sum("n_reports")).first()[0] or 0)
     values = {column: [] for column in CODED_COLUMNS.values()}
     for entry in sorted(entries, key=lambda entry: (-entry.n_reports, entry.value)):
         values[entry.column_name].append(entry.value)
-    return InlineCodes(values)
+    by_daylight = (entry.n_reports for entry in entries if entry.column_name == "sunrise_sunset")
+    return InlineCodes(values, sum(by_daylight))
 
 
 def uncoded_values(feed: DataFrame, codes: CodeBook) -> DataFrame:

@@ -1,6 +1,8 @@
 """MLlib's classifiers with the study's fixed settings, and predictions from a single fit."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
@@ -9,7 +11,8 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wreckoner.functions.scores import index_of_max
 from wreckoner.functions.splits import SEED
@@ -17,22 +20,20 @@ from wreckoner.operators.learning.examples import Examples
 from wreckoner.operators.sketches import N_BINS
 from wreckoner.plans.feature_sets import Features
 from wreckoner.plans.grids import Settings
-from wreckoner.schema import N_LABELS
+from wreckoner.schema import N_LABELS, ROAD_FLAGS
 
 TREES_PER_FOREST = 20
 PERCEPTRON_ITERATIONS = 100
 
 
 def estimator(examples: Examples, features: Features, kind: str, settings: Settings) -> Estimator:
-    """An unfitted ``tree``, ``forest`` or ``perceptron`` for ``examples.vectors(features)``."""
+    """An unfitted ``tree``, ``forest`` or ``perceptron`` for its ``training_vectors``."""
     if kind == "perceptron":
         return _perceptron(len(features), **settings)
-    # A category needs a bin for each of its levels.
-    n_bins = max(N_BINS, *(examples.levels(feature) or 0 for feature in features))
     options = {
         "maxDepth": settings["max_depth"],
         "minInstancesPerNode": settings["min_instances"],
-        "maxBins": n_bins,
+        "maxBins": _bins_needed(examples, features),
         "impurity": "gini",
         "seed": SEED,
     }
@@ -43,18 +44,63 @@ def estimator(examples: Examples, features: Features, kind: str, settings: Setti
     raise ValueError(f"unknown classifier {kind!r}")
 
 
+def vectors(examples: Examples, features: Features, kind: str) -> DataFrame:
+    """The usable rows as a classifier of this ``kind`` reads them."""
+    return examples.vectors(features, categories=kind != "perceptron")
+
+
+def training_vectors(examples: Examples, features: Features, kind: str) -> DataFrame:
+    """The ``label`` and ``features`` that a classifier of this ``kind`` is fitted to."""
+    if kind != "perceptron" and _bins_needed(examples, features) > N_BINS:
+        examples = _coarsened(examples, features)
+    rows = vectors(examples, features, kind)
+    return rows.where(F.col("split") == "train").select("label", "features")
+
+
 def predict(examples: Examples, features: Features, kind: str, settings: Settings) -> DataFrame:
     """Fit one model to the training rows, and give ``prediction`` and ``probability`` for all."""
     with examples.cached() as ready:
-        model = estimator(ready, features, kind, settings).fit(ready.training_vectors(features))
+        learner = estimator(ready, features, kind, settings)
+        model = learner.fit(training_vectors(ready, features, kind))
     return (
-        model.transform(examples.vectors(features))
+        model.transform(vectors(examples, features, kind))
         .withColumn("probability", vector_to_array("probability"))
         .withColumn("prediction", index_of_max("probability"))
         .select("id", "split", "label", "prediction", "probability")
     )
 
 
+def _bins_needed(examples: Examples, features: Features) -> int:
+    """MLlib has one limit on bins for all features, and a category needs a bin for each level."""
+    return max(N_BINS, *(examples.levels(feature) or 0 for feature in features))
+
+
+def _coarsened(examples: Examples, features: Features) -> Examples:
+    """Round measurements to the nearest of 32 quantiles, so that they get no more bins than that.
+
+    MLlib cuts halfway between neighbouring values, which is just where the rounding changes. The
+    fitted tree therefore sends an unrounded value the same way as its rounded one.
+    """
+    measurements = [name for name in features if name not in (*ROAD_FLAGS, *examples.n_levels)]
+    if not measurements:
+        return examples
+    shares = [(number + 0.5) / N_BINS for number in range(N_BINS)]
+    training = examples.usable(features).where(F.col("split") == "train")
+    quantiles = training.agg(*(F.percentile_approx(name, shares) for name in measurements)).first()
+
+    def rounded(name: str, values: list[float]) -> Column:
+        cuts = ", ".join(f"{(low + high) / 2!r}d" for low, high in pairwise(values))
+        nearest = f"size(filter(array({cuts}), cut -> cut < `{name}`))"
+        return F.expr(f"array({', '.join(f'{value!r}d' for value in values)})[{nearest}]")
+
+    columns = {
+        name: F.when(~F.isnan(name) & F.col(name).isNotNull(), rounded(name, sorted(set(values))))
+        for name, values in zip(measurements, quantiles)
+        if values
+    }
+    return replace(examples, rows=examples.rows.withColumns(columns))
+
+
 def _perceptron(n_inputs: int, hidden_layers: Sequence[int]) -> Estimator:
     return MultilayerPerceptronClassifier(
         layers=[n_inputs, *hidden_layers, N_LABELS], maxIter=PERCEPTRON_ITERATIONS, seed=SEED

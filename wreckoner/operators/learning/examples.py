@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wreckoner.functions.features import as_doubles
 from wreckoner.functions.splits import TRAIN_TEST, split_of
 from wreckoner.operators.codes import code_book, count_categories
 from wreckoner.operators.preparation import cleaned, usable, with_features
@@ -33,12 +34,13 @@ def _n_partitions(n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class Examples:
-    """Cleaned reports with unique ids, and the number of levels of each coded feature.
+    """Cleaned reports with unique ids, roughly their number, and the levels of each coded feature.
 
     Rows are divided in the given ``shares``; those with the same ``split_by`` stay together.
     """
 
     rows: DataFrame
+    n_rows: int
     n_levels: Mapping[str, int]
     shares: Mapping[str, float]
     split_by: str = "id"
@@ -50,7 +52,7 @@ class Examples:
         """Clean raw reports, with codes from those same reports."""
         codes = code_book(count_categories(reports))
         rows = cleaned(with_features(reports, codes), *extra_columns)
-        return cls(rows, codes.n_levels(), shares)
+        return cls(rows, codes.n_reports, codes.n_levels(), shares)
 
     @property
     def spark(self) -> SparkSession:
@@ -65,7 +67,7 @@ class Examples:
         independent of how the input was cut into files, and lets a lost partition be rebuilt
         exactly as it was.
         """
-        spread = self.rows.repartition(_n_partitions(self.rows.count()), "id")
+        spread = self.rows.repartition(_n_partitions(self.n_rows), "id")
         with cached(spread.sortWithinPartitions("id")) as rows:
             yield replace(self, rows=rows)
 
@@ -74,17 +76,14 @@ class Examples:
         split = split_of(F.col(self.split_by), self.shares)
         return usable(self.rows, features).withColumn("split", split)
 
-    def vectors(self, features: Features) -> DataFrame:
-        """``id``, ``split``, ``label`` and an MLlib vector in which codes count as categories."""
+    def vectors(self, features: Features, categories: bool = True) -> DataFrame:
+        """``id``, ``split``, ``label`` and an MLlib vector; codes are ``categories`` or numbers."""
         label = F.col("label").alias("label", metadata=_nominal(N_LABELS))
-        rows = self.usable(features).select("id", "split", label, *map(self._input, features))
+        inputs = map(self._input, features) if categories else as_doubles(features)
+        rows = self.usable(features).select("id", "split", label, *inputs)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         return assembler.transform(rows).select("id", "split", "label", "features")
 
-    def training_vectors(self, features: Features) -> DataFrame:
-        """The ``label`` and ``features`` of the training rows."""
-        return self.vectors(features).where(F.col("split") == "train").select("label", "features")
-
     def levels(self, feature: str) -> int | None:
         """How many categories a tree must tell apart in a feature; None unless it is coded."""
         if feature not in self.n_levels:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wreckoner.arrays import lists_of_matrix
 from wreckoner.functions import scores
-from wreckoner.functions.features import as_doubles
+from wreckoner.functions.features import as_doubles, is_complete
 from wreckoner.operators.learning.boosting import fit_boosted
-from wreckoner.operators.learning.classifiers import estimator
+from wreckoner.operators.learning.classifiers import estimator, training_vectors, vectors
 from wreckoner.operators.learning.examples import Examples
 from wreckoner.operators.trees.routing import Router
 from wreckoner.plans.feature_sets import Features, FeatureSets
@@ -32,13 +32,18 @@ from wreckoner.sources.tables import small_table
 TEST_SCORES = ["n_rows", "confusion", "testing_f1", "testing_accuracy"]
 TRAINING_SCORES = ["training_f1", "training_accuracy"]
 
+# MLlib caches its own copy of the training rows for each fit. Fits run side by side only while
+# all their copies stay within this much per core.
+CACHE_BYTES_PER_CORE = 256 << 20
+
 
 @dataclass(frozen=True)
 class Search:
     """A grid tried on one feature set.
 
     ``table`` has one row per point: ``grid_index``, the settings, ``TEST_SCORES``,
-    ``training_confusion``, ``TRAINING_SCORES`` and ``best_model``.
+    ``training_confusion``, ``TRAINING_SCORES`` and ``best_model``. The training scores are null
+    unless the grid asks for them.
     """
 
     grid: Grid
@@ -59,7 +64,7 @@ class Search:
     def fit_winner(self, examples: Examples) -> Model:
         """The MLlib model with the best settings."""
         learner = estimator(examples, self.features, self.grid.classifier, self.best_settings)
-        return learner.fit(examples.training_vectors(self.features))
+        return learner.fit(training_vectors(examples, self.features, self.grid.classifier))
 
 
 def search(examples: Examples, features: Features, grid: Grid, held_out: str = "test") -> Search:
@@ -72,11 +77,15 @@ def search_each(
 ) -> dict[str, Search]:
     """Like ``search``, for several feature sets, each on the rows that are usable for it."""
     predicted = _PREDICTORS[grid.classifier](examples, feature_sets, grid)
+    scored_splits = [held_out, "train"] if grid.training_scores else [held_out]
+    counted = examples.usable(()).where(F.col("split").isin("train", held_out))
+    counts = counted.agg(*(F.count_if(is_complete(features)) for features in feature_sets.values()))
+    n_rows = dict(zip(feature_sets, counts.first()))
 
     def judge(name: str) -> Search:
         cells = (
             predicted[name]
-            .where(F.col("split").isin("train", held_out))
+            .where(F.col("split").isin(scored_splits))
             .select("split", "label", F.posexplode("predictions").alias("grid_index", "prediction"))
             .groupBy("grid_index", (F.col("split") == "train").cast("int"), "label", "prediction")
             .count()
@@ -84,7 +93,7 @@ def search_each(
         matrices = np.zeros((len(grid.points), 2, N_LABELS, N_LABELS), dtype=np.int64)
         for *cell, count in cells.collect():
             matrices[tuple(cell)] = count
-        return _tabulate(examples.spark, grid, feature_sets[name], matrices)
+        return _tabulate(examples.spark, grid, feature_sets[name], n_rows[name], matrices)
 
     return dict(zip(feature_sets, in_parallel(examples.spark, judge, feature_sets)))
 
@@ -106,13 +115,15 @@ def search_with_validation(examples: Examples, features: Features, grid: Grid) -
     return validated.withColumns(_scores_of("confusion", "testing"))
 
 
-def _tabulate(spark: SparkSession, grid: Grid, features: Features, matrices: np.ndarray) -> Search:
+def _tabulate(
+    spark: SparkSession, grid: Grid, features: Features, n_rows: int, matrices: np.ndarray
+) -> Search:
     """The search whose points have these pairs of held-out and training confusion matrices."""
     settings = ", ".join(f"{name} {SETTING_TYPES[name]}" for name in grid.axes)
     counts = small_table(
         spark,
         (
-            (index, *point.values(), pair.sum(), pair[0].ravel(), pair[1].ravel())
+            (index, *point.values(), n_rows, pair[0].ravel(), pair[1].ravel())
             for index, (point, pair) in enumerate(zip(grid.points, matrices))
         ),
         f"grid_index int, {settings}, n_rows bigint,"
@@ -133,11 +144,20 @@ def _scores_of(matrix: str, prefix: str) -> dict[str, Column]:
     }
 
 
+def _fits_at_once(examples: Examples, feature_sets: FeatureSets) -> int:
+    row_bytes = 8 * max(map(len, feature_sets.values())) + 64
+    room = CACHE_BYTES_PER_CORE * examples.spark.sparkContext.defaultParallelism
+    return max(1, room // max(1, examples.n_rows * row_bytes))
+
+
 def _predict_with_trees(
     examples: Examples, feature_sets: FeatureSets, grid: Grid
 ) -> dict[str, DataFrame]:
     spark, leaf_sizes = examples.spark, grid.axes["min_instances"]
-    training = {name: examples.training_vectors(feature_sets[name]) for name in feature_sets}
+    training = {
+        name: training_vectors(examples, features, grid.classifier)
+        for name, features in feature_sets.items()
+    }
     fits = list(product(feature_sets, leaf_sizes))
     with scratch_folder(spark, "tuning") as folder:
 
@@ -148,7 +168,8 @@ def _predict_with_trees(
             nodes = save_model(spark, learner.fit(training[name]), f"{folder}/{learner.uid}")
             return Router.of(nodes.toArrow())
 
-        routers = dict(zip(fits, in_parallel(spark, grow, fits)))
+        grown = in_parallel(spark, grow, fits, _fits_at_once(examples, feature_sets))
+    routers = dict(zip(fits, grown))
 
     predicted = {}
     for name, features in feature_sets.items():
@@ -181,10 +202,10 @@ def _predict_with_perceptrons(
     examples: Examples, feature_sets: FeatureSets, grid: Grid
 ) -> dict[str, DataFrame]:
     outputs = {f"prediction_{index}": point for index, point in enumerate(grid.points)}
-    predicted = {name: examples.vectors(features) for name, features in feature_sets.items()}
+    predicted = {name: vectors(examples, feature_sets[name], "perceptron") for name in feature_sets}
     # A fit is hundreds of short jobs, each of which would otherwise carry the whole query plan.
     training = {
-        name: checkpointed(examples.training_vectors(features))
+        name: checkpointed(training_vectors(examples, features, grid.classifier))
         for name, features in feature_sets.items()
     }
     fits = list(product(feature_sets, outputs))
@@ -195,7 +216,8 @@ def _predict_with_perceptrons(
         learner.setParams(predictionCol=output, rawPredictionCol="", probabilityCol="")
         return learner.fit(training[name])
 
-    for (name, _), model in zip(fits, in_parallel(examples.spark, train, fits)):
+    trained = in_parallel(examples.spark, train, fits, _fits_at_once(examples, feature_sets))
+    for (name, _), model in zip(fits, trained):
         predicted[name] = model.transform(predicted[name])
     predictions = F.array(*outputs).cast("array<int>")
     return {name: rows.withColumn("predictions", predictions) for name, rows in predicted.items()}
@@ -205,8 +227,8 @@ def _predict_with_boosting(
     examples: Examples, feature_sets: FeatureSets, grid: Grid
 ) -> dict[str, DataFrame]:
     return {
-        name: examples.usable(feature_sets[name]).withColumn("predictions", predictions)
-        for name, predictions in fit_boosted(examples, feature_sets, grid.points).items()
+        name: examples.usable(own.features).withColumn("predictions", own.predictions(grid.points))
+        for name, own in fit_boosted(examples, feature_sets, grid.points).items()
     }
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions.features import duration, is_coded, is_complete, is_rated, label
 from wreckoner.functions.scores import label_counts
-from wreckoner.operators.codes import CodeBook, code_book, count_categories
+from wreckoner.operators.codes import BlankCodes, CodeBook, code_book, count_categories
 from wreckoner.plans.feature_sets import (
     CODED_COLUMNS,
     FEATURES_WITH_STATE,
@@ -27,7 +27,7 @@ FEATURE_SOURCES = (
 
 
 def with_features(
-    reports: DataFrame, codes: CodeBook | None = None, row_id: str = "id"
+    reports: DataFrame, codes: CodeBook | BlankCodes | None = None, row_id: str = "id"
 ) -> DataFrame:
     """Add ``label``, ``duration`` and the codes, and fill the readings whose gaps mean zero.
 
@@ -38,6 +38,11 @@ def with_features(
     return coded.withColumns({"label": label(), "duration": duration()}).fillna(0.0, ZERO_FILLED)
 
 
+def with_ordered_features(reports: DataFrame) -> DataFrame:
+    """Like ``with_features`` in one scan fewer, for jobs that only ask whether there is a code."""
+    return with_features(reports, BlankCodes())
+
+
 def cleaned(featured: DataFrame, *extra_columns: str) -> DataFrame:
     """The id, label and features of the reports that have a daytime and a source."""
     return featured.where(is_coded()).select("id", "label", *FEATURES_WITH_STATE, *extra_columns)

@@ -19,15 +19,20 @@ SETTING_TYPES = {
 
 @dataclass(frozen=True)
 class Grid:
-    """Every combination of the values in ``axes``, for one kind of classifier."""
+    """Every combination of the values in ``axes``, for one kind of classifier.
+
+    Points are scored on the held-out rows, and with ``training_scores`` on the training rows too.
+    """
 
     classifier: str
     axes: Mapping[str, Sequence]
+    training_scores: bool = False
 
     @classmethod
     def single(cls, classifier: str, settings: Settings) -> "Grid":
-        """The grid whose only point is ``settings``."""
-        return cls(classifier, {name: [value] for name, value in settings.items()})
+        """The grid whose only point is ``settings``, with training scores."""
+        axes = {name: [value] for name, value in settings.items()}
+        return cls(classifier, axes, training_scores=True)
 
     @property
     def points(self) -> list[Settings]:
@@ -44,14 +49,16 @@ PERCEPTRON_GRID = Grid("perceptron", {"hidden_layers": _LAYER_SHAPES})
 BOOSTED_GRID = Grid(
     "boosted",
     {"max_depth": range(6, 10), "boosting_rounds": (40, 60, 80), "learning_rate": (0.1, 0.2, 0.3)},
+    training_scores=True,
 )
 STANDARD_GRIDS = (TREE_GRID, FOREST_GRID, BOOSTED_GRID, PERCEPTRON_GRID)
 
-WIDE_TREE_GRID = Grid("tree", {"max_depth": range(2, 10), "min_instances": range(1, 15)})
-WIDE_FOREST_GRID = Grid("forest", WIDE_TREE_GRID.axes)
+_WIDE_AXES = {"max_depth": range(2, 10), "min_instances": range(1, 15)}
+WIDE_TREE_GRID = Grid("tree", _WIDE_AXES, training_scores=True)
+WIDE_FOREST_GRID = Grid("forest", _WIDE_AXES, training_scores=True)
 
 # With the state as a feature, single trees may not end in leaves of one row.
-STATE_TREE_GRID = Grid("tree", {"max_depth": range(2, 10), "min_instances": range(2, 15)})
+STATE_TREE_GRID = Grid("tree", {**_WIDE_AXES, "min_instances": range(2, 15)}, training_scores=True)
 
 # A reasonable first try for each classifier, before any tuning.
 UNTUNED_SETTINGS = {
