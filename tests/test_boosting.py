@@ -1,13 +1,17 @@
 """Boosted trees against a plain one-machine version, and their independence of sharding."""
 
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
+from tests.comparing import f1_of, matrix_of, usable_rows
 from wreckoner.operators.learning import boosted_model, boosting
 from wreckoner.operators.learning.examples import Examples
+from wreckoner.plans.feature_sets import STANDARD_FEATURES
 from wreckoner.sources.storage import shared_root
 
 FEATURES = ("start_lat", "temperature_f", "junction", "state_id")
@@ -28,29 +32,26 @@ def fitted(examples, feature_sets, points):
     """Per feature set, its usable rows by id with the predictions of all points."""
     return {
         name: examples.usable(feature_sets[name])
-        .withColumn("predictions", predictions)
+        .withColumn("predictions", models.predictions(points))
         .orderBy("id")
         .toArrow()
         .to_pandas()
-        for name, predictions in boosting.fit_boosted(examples, feature_sets, points).items()
+        for name, models in boosting.fit_boosted(examples, feature_sets, points).items()
     }
 
 
 def boost_by_hand(values, labels, is_training, depth, rounds, rate):
-    """The same schedule without histograms: a node is a mask of rows, and every cut is tried."""
-    margins, trees = np.zeros((len(labels), 4)), []
-    for pass_no in range(rounds + depth):
+    """A booster without histograms: a node is a mask of rows, and every cut is tried."""
+    margins = np.zeros((len(labels), 4))
+    for _ in range(rounds):
         chances = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
         residuals = (np.eye(4)[labels] - chances) * is_training[:, None]
         curvatures = 2 * chances * (1 - chances) * is_training[:, None]
-        trees += [[np.ones(len(labels), dtype=bool)]] * (pass_no < rounds)
-        for started, nodes in enumerate(trees):
-            if pass_no - started == depth:
-                for node in nodes:
-                    margins[node] += rate * residuals[node].sum(0) / (curvatures[node].sum(0) + 1)
-            elif pass_no - started < depth:
-                parts = [halves(node, values, residuals, curvatures) for node in nodes]
-                nodes[:] = [node for pair in parts for node in pair]
+        nodes = [np.ones(len(labels), dtype=bool)]
+        for _ in range(depth):
+            nodes = [half for node in nodes for half in halves(node, values, residuals, curvatures)]
+        for node in nodes:
+            margins[node] += rate * residuals[node].sum(0) / (curvatures[node].sum(0) + 1)
     return margins.argmax(axis=1)
 
 
@@ -79,6 +80,84 @@ def test_predictions_match_a_search_over_every_cut(spark, tmp_path):
     assert np.stack(rows.predictions)[:, 0].tolist() == expected.tolist()
 
 
+def boost_overlapping(values, cuts, labels, is_training, depth, rounds, rate):
+    """The library's passes over a single shard, without Spark."""
+    model = boosted_model.BoostedModel(boosted_model.Bins(cuts, []), depth, rate)
+    binned, margins = model.bins.of(values), np.zeros((4, len(labels)), np.float32)
+    training = binned.compress(is_training, axis=1), labels[is_training]
+    for pass_no in range(rounds + depth):
+        model.growing += [boosted_model.Tree(depth, model.bins)] * (pass_no < rounds)
+        histograms, leaves = boosted_model.partial_sums(model, *training, margins[:, is_training])
+        finishing = model.grown
+        model.advance(boosted_model.best_splits(model.bins, histograms), leaves)
+        margins = boosted_model.add_trees(margins, finishing, binned)
+    return boosted_model.chances_of(margins).T
+
+
+def boost_one_tree_after_another(values, cuts, labels, is_training, depth, rounds, rate):
+    """An ordinary booster, each of whose trees is grown whole on the current gradients."""
+    cells = np.column_stack(list(map(np.searchsorted, cuts, values.T))) + 32 * np.arange(len(cuts))
+    margins = np.zeros((len(labels), 4))
+
+    def merit(sums):
+        return np.square(sums[:4]).sum(axis=0) / (sums[4] + 1)
+
+    def grow(rows, levels_left):
+        trained = rows[is_training[rows]]
+        if levels_left:
+            keys = cells[trained].T.ravel()
+            channels = [*residuals[trained].T, curvatures[trained].mean(axis=1)]
+            sums = [np.bincount(keys, np.tile(c, len(cuts)), 32 * len(cuts)) for c in channels]
+            left = np.reshape(sums, (5, -1, 32)).cumsum(axis=2)
+            right = left[..., -1:] - left
+            gains = merit(left) + merit(right) - merit(left + right)
+            gains[np.minimum(left[4], right[4]) < 1] = 0
+            if gains.max() > 1e-6:
+                goes_left = cells[rows, gains.argmax() // 32] <= gains.argmax()
+                grow(rows[goes_left], levels_left - 1)
+                grow(rows[~goes_left], levels_left - 1)
+                return
+        margins[rows] += rate * residuals[trained].sum(0) / (curvatures[trained].sum(0) + 1)
+
+    for _ in range(rounds):
+        chances = boosted_model.chances_of(margins.T).T
+        residuals, curvatures = np.eye(4)[labels] - chances, 2 * chances * (1 - chances)
+        grow(np.arange(len(labels)), depth)
+    return boosted_model.chances_of(margins.T).T
+
+
+@pytest.mark.parametrize("settings", [(5, 20, 0.2), (9, 40, 0.3)])
+def test_overlapping_rounds_learn_like_an_ordinary_booster(data_dir, settings):
+    rows = usable_rows(data_dir, STANDARD_FEATURES)
+    values, labels = rows[list(STANDARD_FEATURES)].to_numpy(float), rows.label.to_numpy()
+    cuts = [np.unique(np.quantile(x, np.arange(1, 32) / 32, method="lower")) for x in values.T]
+    numbers = np.arange(len(labels))
+    folds = numbers % 4
+
+    def cross_validated(boost):
+        by_fold = [boost(values, cuts, labels, folds != fold, *settings) for fold in range(4)]
+        chances = np.array(by_fold)[folds, numbers]
+        return -np.log(chances[numbers, labels]).mean(), f1_of(matrix_of(labels, chances.argmax(1)))
+
+    loss, f1 = cross_validated(boost_overlapping)
+    ordinary_loss, ordinary_f1 = cross_validated(boost_one_tree_after_another)
+    assert loss == pytest.approx(ordinary_loss, rel=0.03)
+    assert f1 == pytest.approx(ordinary_f1, abs=0.01)
+
+
+def test_sharded_passes_give_the_probabilities_of_unsharded_ones(examples):
+    rounded = examples.rows.withColumn("start_lat", F.floor("start_lat").cast("double"))
+    coarse, features = replace(examples, rows=rounded), ("start_lat", "junction")
+    settings = point(rounds=9)
+    models = boosting.fit_boosted(coarse, {"coarse": features}, [settings])["coarse"]
+    rows = coarse.usable(features).withColumn("chances", models.probability(settings)).toArrow()
+    values = np.column_stack([rows[name] for name in features])
+    cuts, is_training = list(map(np.unique, values.T)), rows["split"].to_numpy() == "train"
+    labels = rows["label"].to_numpy()
+    expected = boost_overlapping(values, cuts, labels, is_training, *settings.values())
+    np.testing.assert_allclose(rows["chances"].to_pylist(), expected, atol=1e-6)
+
+
 @pytest.fixture(scope="module")
 def alone(examples):
     return fitted(examples, {"all": FEATURES}, [point()])["all"]
@@ -101,8 +180,9 @@ def test_a_model_is_the_same_in_company_in_many_shards_and_cut_short(examples, a
     assert set(os.listdir(shared_root(examples.spark).removeprefix("file:"))) == before
 
 
-def test_a_model_is_the_same_when_feature_sets_take_turns(examples, alone, monkeypatch):
-    monkeypatch.setattr(boosting, "MOST_STORED_ROWS", 1)
+def test_a_model_is_the_same_when_models_take_turns(examples, alone, monkeypatch):
+    monkeypatch.setattr(boosting, "MOST_MARGINS_PER_TASK", 1)
+    monkeypatch.setattr(boosting, "FEWEST_ROWS_PER_SHARD", 1)
     second = fitted(examples, {"state": ("state_id",), "all": FEATURES}, [point()])["all"]
     assert np.array_equal(np.stack(second.predictions), np.stack(alone.predictions))
 

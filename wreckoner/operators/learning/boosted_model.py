@@ -4,8 +4,9 @@ The loss is softmax cross-entropy. Each round adds one tree whose leaves hold a
 the four labels. Arrays over rows have the rows on their last axis.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
@@ -31,6 +32,14 @@ class Bins:
         self.starts = np.cumsum(self.widths) - self.widths
         self.n_cells = int(self.widths.sum())
         self.dtype = np.min_scalar_type(self.widths.max())
+        self.columns = list(range(len(cuts)))
+
+    def only(self, columns: list[int]) -> "Bins":
+        """The bins of some features, which pick their ``columns`` from rows binned for all."""
+        unordered = [place for place, column in enumerate(columns) if column in self.unordered]
+        chosen = Bins([self.cuts[column] for column in columns], unordered)
+        chosen.dtype, chosen.columns = self.dtype, columns
+        return chosen
 
     def of(self, values: np.ndarray) -> np.ndarray:
         """The bin numbers, features by rows, of a matrix of rows by features."""
@@ -40,7 +49,8 @@ class Bins:
 class Tree:
     """Node 1 is the root, and node n has the children 2n and 2n + 1.
 
-    A node without a split sends every row left, so all rows end on the lowest level.
+    A node without a split sends every row left, so all rows end on the lowest level. ``steps``
+    holds the step for each label and place on that level; until the tree is finished, an estimate.
     """
 
     def __init__(self, depth: int, bins: Bins):
@@ -48,7 +58,7 @@ class Tree:
         self.open_nodes = np.ones(1, dtype=np.intp)
         self.feature = np.zeros(2**depth, dtype=np.uint16)
         self.right_bins = np.packbits(np.zeros((2**depth, bins.widths.max()), dtype=bool), axis=1)
-        self.steps = None
+        self.steps = np.zeros((N_LABELS, 1), dtype=np.float32)
 
     def locate(self, binned: np.ndarray) -> np.ndarray:
         """Each row's place on the lowest level grown so far, from 0."""
@@ -61,14 +71,34 @@ class Tree:
             nodes = 2 * nodes + goes_right.take(nodes * goes_right.shape[1] + row_bins)
         return nodes - 2**self.height
 
-    def add_level(self, feature: np.ndarray, right_bins: np.ndarray, opens: np.ndarray) -> None:
-        """Split the open nodes, and open those of their children that ``opens`` marks."""
-        self.feature[self.open_nodes] = feature
-        self.right_bins[self.open_nodes] = right_bins
-        self.open_nodes = (2 * self.open_nodes[:, None] + [0, 1])[opens]
+    def fit_steps(self, residuals: np.ndarray, curvatures: np.ndarray, rate: float) -> None:
+        """Take a Newton step at each place, from the sums over its rows."""
+        self.steps = np.float32(rate * residuals / (curvatures + L2_PENALTY))
+
+    def add_level(self, splits: "Splits", sums: np.ndarray, rate: float) -> None:
+        """Split the open nodes, whose level has these ``sums``, and estimate the new steps."""
+        self.feature[self.open_nodes] = splits.feature
+        self.right_bins[self.open_nodes] = splits.right_bins
+        places = self.open_nodes - 2**self.height
+        residuals, curvatures = np.stack([sums, np.zeros_like(sums)], axis=-1)
+        residuals[:, places] = splits.residuals.transpose(1, 0, 2)
+        shares = splits.weights / np.maximum(splits.weights.sum(axis=1, keepdims=True), _QUANTUM)
+        curvatures[:, places] = curvatures[:, places, :1] * shares
+        self.fit_steps(residuals.reshape(N_LABELS, -1), curvatures.reshape(N_LABELS, -1), rate)
+        self.open_nodes = (2 * self.open_nodes[:, None] + [0, 1])[splits.opens]
         self.height += 1
 
 
+class Splits(NamedTuple):
+    """Per open node its split, and for both children their sums and whether to split them too."""
+
+    feature: np.ndarray
+    right_bins: np.ndarray
+    residuals: np.ndarray
+    weights: np.ndarray
+    opens: np.ndarray
+
+
 @dataclass
 class BoostedModel:
     """``finished`` trees predict; ``grown`` ones await their leaves; ``growing`` ones, levels."""
@@ -82,14 +112,14 @@ class BoostedModel:
 
     def advance(self, splits: tuple[np.ndarray, ...], leaf_sums: np.ndarray) -> None:
         """Apply the outcome of one pass over the rows."""
-        for tree in self.grown:
-            residuals, curvatures = leaf_sums.reshape(2, N_LABELS, -1)
-            tree.steps = np.float32(self.learning_rate * residuals / (curvatures + L2_PENALTY))
-        start = 0
-        for tree in self.growing:
-            end = start + len(tree.open_nodes)
-            tree.add_level(*(part[start:end] for part in splits))
-            start = end
+        leaf_sums = leaf_sums.reshape(2, N_LABELS, -1)
+        for tree in self.grown + self.growing:
+            sums, leaf_sums = np.split(leaf_sums, [2**tree.height], axis=2)
+            if tree.height == self.max_depth:
+                tree.fit_steps(*sums, self.learning_rate)
+            else:
+                own, splits = zip(*(np.split(part, [len(tree.open_nodes)]) for part in splits))
+                tree.add_level(Splits(*own), sums, self.learning_rate)
         self.finished += self.grown
         self.grown = [tree for tree in self.growing if tree.height == self.max_depth]
         self.growing = [tree for tree in self.growing if tree.height < self.max_depth]
@@ -102,42 +132,46 @@ def add_trees(margins: np.ndarray, trees: Sequence[Tree], binned: np.ndarray) ->
     return margins
 
 
+def chances_of(margins: np.ndarray) -> np.ndarray:
+    """The probabilities, labels by rows, that margins stand for."""
+    odds = np.exp(margins - margins.max(axis=0), dtype=np.float64)
+    return odds / odds.sum(axis=0)
+
+
 def partial_sums(
     model: BoostedModel, binned: np.ndarray, labels: np.ndarray, margins: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """What some rows add to the histograms of all open nodes, and to the leaves of grown trees.
+    """What some rows add to the histograms of all open nodes, and to the unfinished trees' leaves.
 
-    A histogram's channels are the residuals of all labels but the last, which is minus their sum,
-    and the rows' weight, which is their mean curvature.
+    Each tree sees the gradients after the steps of all trees before it. A histogram's channels are
+    the residuals of all labels but the last, which is minus their sum, and the rows' weight, which
+    is their mean curvature.
     """
-    odds = np.exp(margins - margins.max(axis=0), dtype=np.float64)
-    chances = odds / odds.sum(axis=0)
-    residuals = _quantized((np.arange(N_LABELS)[:, None] == labels) - chances)
-    curvatures = _quantized(2 * chances * (1 - chances))
-
     # Flags and codes are mostly in their first bin. It is left out here and found by subtraction.
     is_counted = binned > 0
     is_counted[0] = True
     features, rows = np.nonzero(is_counted)
     cells, n_cells = model.bins.starts[features] + binned[is_counted], model.bins.n_cells
-    channels = np.vstack([residuals[:-1], curvatures.mean(axis=0)]).take(rows, axis=1)
-    histograms = [np.zeros((N_LABELS, 0))]
-    for tree in model.growing:
-        size = len(tree.open_nodes) * n_cells
-        first_cell = np.full(2**tree.height, size)
-        first_cell[tree.open_nodes - 2**tree.height] = np.arange(0, size, n_cells)
-        keys = first_cell.take(tree.locate(binned)).take(rows) + cells
-        histograms.append(_sums_by_key(keys, channels, size))
-
-    derivatives = np.vstack([residuals, curvatures])
-    leaves = [
-        _sums_by_key(tree.locate(binned), derivatives, 2**tree.height) for tree in model.grown
-    ]
-    return np.hstack(histograms), np.array(leaves)
+    is_label = np.arange(N_LABELS)[:, None] == labels
+
+    histograms, leaves = [np.zeros((N_LABELS, 0))], [np.zeros((2 * N_LABELS, 0))]
+    for tree in model.grown + model.growing:
+        chances, places = chances_of(margins), tree.locate(binned)
+        derivatives = _quantized(np.vstack([is_label - chances, 2 * chances * (1 - chances)]))
+        leaves.append(_sums_by_key(places, derivatives, 2**tree.height))
+        margins = margins + tree.steps.take(places, axis=1)
+        if tree.height < model.max_depth:
+            size = len(tree.open_nodes) * n_cells
+            first_cell = np.full(2**tree.height, size)
+            first_cell[tree.open_nodes - 2**tree.height] = np.arange(0, size, n_cells)
+            keys = first_cell.take(places).take(rows) + cells
+            channels = (*derivatives[: N_LABELS - 1], derivatives[N_LABELS:].mean(axis=0))
+            histograms.append(_sums_by_key(keys, (each.take(rows) for each in channels), size))
+    return np.hstack(histograms), np.hstack(leaves)
 
 
 def best_splits(bins: Bins, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
-    """From the histograms of all rows, the arguments of ``Tree.add_level`` for all open nodes."""
+    """From the histograms of all rows, the fields of ``Splits`` for all open nodes."""
     sums = histograms.reshape(N_LABELS, histograms.size // N_LABELS // bins.n_cells, bins.n_cells)
     counted = np.add.reduceat(sums, bins.starts, axis=2)
     total = counted[:, :, :1]
@@ -162,13 +196,20 @@ def best_splits(bins: Bins, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
     for index, order in orders.items():
         places[feature == index, : bins.widths[index]] = order[feature == index].argsort(axis=1)
     goes_right = is_split & (places > (best[1] - bins.starts[feature])[:, None])
-    weights = np.column_stack([left[-1][best], right[-1][best]])
-    return feature, np.packbits(goes_right, axis=1), is_split & (weights >= 2 * MIN_CHILD_WEIGHT)
+    to_the_right = right[:, *best] * is_split.T
+    children = np.stack([total[:, :, 0] - to_the_right, to_the_right], axis=-1)
+    residuals, weights = _all_residuals(children).transpose(1, 0, 2), children[-1]
+    opens = is_split & (weights >= 2 * MIN_CHILD_WEIGHT)
+    return feature, np.packbits(goes_right, axis=1), residuals, weights, opens
+
+
+def _all_residuals(sums: np.ndarray) -> np.ndarray:
+    return np.concatenate([sums[:-1], [-sums[:-1].sum(axis=0)]])
 
 
 def _category_order(sums: np.ndarray, total: np.ndarray) -> np.ndarray:
     """Per node, the categories by their step for the label on which they differ most."""
-    residuals, weights = np.concatenate([sums[:-1], [-sums[:-1].sum(axis=0)]]), sums[-1]
+    residuals, weights = _all_residuals(sums), sums[-1]
     mean_step = residuals.sum(axis=2, keepdims=True) / (total[-1] + L2_PENALTY)
     surplus = residuals - mean_step * weights
     steps = surplus / (weights + L2_PENALTY)
@@ -182,7 +223,7 @@ def _merit(sums: np.ndarray) -> np.ndarray:
     return squares / (sums[-1] + L2_PENALTY)
 
 
-def _sums_by_key(keys: np.ndarray, channels: np.ndarray, size: int) -> np.ndarray:
+def _sums_by_key(keys: np.ndarray, channels: Iterable[np.ndarray], size: int) -> np.ndarray:
     return np.array([np.bincount(keys, weights, size)[:size] for weights in channels])
 
 

@@ -1,29 +1,30 @@
 """Gradient-boosted trees for four labels, many models at a time.
 
 MLlib boosts two labels only, and scans the data once per level of every tree: some 29,000 scans
-for one grid of 36 settings. Here a whole grid takes 89, even on many feature sets at once:
+for one grid of 36 settings. Here a whole grid takes 89:
 
 * All models share each pass. Tasks sum gradient histograms over their shard of rows, a tree of
   shuffles adds these up per model, and only the chosen splits come back.
 * Models that differ only in their number of rounds are one model, read at several lengths.
 * Rounds overlap. Each pass starts a tree, adds a level to every unfinished one and fits the leaves
-  of the oldest. Upper levels are thus chosen on gradients a few rounds old, but every leaf takes a
-  Newton step on the exact gradients after all earlier trees.
+  of the oldest. A split is chosen on the gradients after all earlier trees, the unfinished ones as
+  far as they have grown. Every leaf takes a Newton step on the exact gradients.
 
-The shards are a table in shared storage and passes only read it, so a lost executor costs no more
-than its running tasks. Every few passes the table is rewritten with the new trees' margins.
+The binned rows are stored and cached once, for all models and feature sets. A model has only its
+margins to itself, which are rewritten every few passes. Both tables lie in shared storage, so a
+lost executor costs no more than its running tasks.
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack, closing
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.arrays import lists_of_matrix, matrix_of_columns
@@ -34,202 +35,230 @@ from wreckoner.operators.learning.boosted_model import (
     Tree,
     add_trees,
     best_splits,
+    chances_of,
     partial_sums,
 )
 from wreckoner.operators.learning.examples import Examples
 from wreckoner.operators.sketches import bin_cuts
 from wreckoner.plans.feature_sets import Features, FeatureSets
 from wreckoner.plans.grids import Settings
-from wreckoner.runtime import Shared, ship_with_tasks
+from wreckoner.runtime import Shared, cached, ship_with_tasks
 from wreckoner.schema import N_LABELS, ROAD_FLAGS
 from wreckoner.sources.storage import scratch_folder, write_table
+from wreckoner.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
 MOST_ROWS_PER_SHARD = 250_000
-FEWEST_ROWS_PER_SHARD = 20_000
+FEWEST_ROWS_PER_SHARD = 10_000
 ROWS_AT_ONCE = 32_768
-SHARDS_PER_FILE = 16
 PARTIALS_PER_SUM = 32
 PASSES_PER_REWRITE = 8
 
-# Each model stores about 40 bytes per row. Beyond this many rows in all, feature sets take turns.
-MOST_STORED_ROWS = 10**10
+# A task holds 16 bytes per row and model. Beyond this many, the models take turns.
+MOST_MARGINS_PER_TASK = 3_000_000
 
 # A tree is stored with all 2^depth leaves, so this bounds what is broadcast.
 MAX_DEPTH = 12
 
 # A shard is one row of several megabytes. Parquet must look at its size before taking another.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
-_SHARD = "model bigint, shard bigint, binned binary, labels binary, margins binary"
-_PARTIAL = "model bigint, shard bigint, histograms binary, leaf_sums binary"
+_SHARD = "shard bigint, binned binary, missing binary, labels binary"
+_MARGINS = "task int, model bigint, margins binary"
+_PARTIAL = "task int, model bigint, cells binary, histograms binary, leaf_sums binary"
+
+
+@dataclass(frozen=True)
+class Boosters:
+    """The models of a grid on one feature set. They apply to any rows with these features."""
+
+    features: Features
+    shapes: Sequence[tuple[int, float]]
+    models: Shared[list[BoostedModel]]
+
+    def predictions(self, points: Sequence[Settings]) -> Column:
+        """An array of the label that each point's model scores highest."""
+        return self._read(points, "int", lambda margins: margins.argmax(axis=0).astype(np.int32))
+
+    def probability(self, point: Settings) -> Column:
+        """The chances of the four labels by one point's model."""
+        return self._read([point], "double", lambda margins: chances_of(margins).T)
+
+    def _read(self, points: Sequence[Settings], kind: str, read: Callable) -> Column:
+        shared = self.models
+        readings = [(self.shapes.index(_shape(p)), p["boosting_rounds"]) for p in points]
+
+        @F.arrow_udf(f"array<{kind}>")
+        def apply(*columns: pa.Array) -> pa.Array:
+            binned = shared.value[0].bins.of(matrix_of_columns(columns))
+            found = {}
+            for model_no, model in enumerate(shared.value):
+                margins, done = np.zeros((N_LABELS, binned.shape[1]), dtype=np.float32), 0
+                for rounds in sorted(rounds for number, rounds in readings if number == model_no):
+                    margins, done = add_trees(margins, model.finished[done:rounds], binned), rounds
+                    found[model_no, rounds] = read(margins)
+            return lists_of_matrix(np.column_stack([found[reading] for reading in readings]))
+
+        return apply(*as_doubles(self.features))
 
 
 def fit_boosted(
     examples: Examples, feature_sets: FeatureSets, points: Sequence[Settings]
-) -> dict[str, Column]:
-    """Fit every point on every feature set. Per set, gives an array of each point's prediction."""
+) -> dict[str, Boosters]:
+    """Fit every point on the training rows of every feature set."""
     shapes = sorted({_shape(point) for point in points})
     if any(depth > MAX_DEPTH for depth, _ in shapes):
         raise ValueError(f"boosted trees may be at most {MAX_DEPTH} deep")
+    spark, rounds = examples.spark, max(point["boosting_rounds"] for point in points)
     columns = list(dict.fromkeys(name for features in feature_sets.values() for name in features))
     training = examples.usable(()).where(F.col("split") == "train")
     training = training.select("id", "label", *as_doubles(columns))
-    n_rows, bins = _choose_bins(examples, training, feature_sets)
-    models = {name: [BoostedModel(bins[name], *shape) for shape in shapes] for name in feature_sets}
-
-    rounds = max(point["boosting_rounds"] for point in points)
-    sets_at_once = max(1, MOST_STORED_ROWS // max(1, n_rows * len(shapes)))
-    for names in batched(feature_sets, sets_at_once):
-        together = {name: feature_sets[name] for name in names}
-        numbered = [model for name in names for model in models[name]]
-        n_shards, n_files = _layout(examples.spark, n_rows, len(numbered))
-        shards = _cut_shards(training, together, bins, len(shapes), n_shards)
-        _train(numbered, shards.repartition(n_files), n_shards, rounds)
-
-    readings = [(shapes.index(_shape(point)), point["boosting_rounds"]) for point in points]
+    n_rows, bins = _choose_bins(examples, training, columns)
+    models = {}
+    for name, features in feature_sets.items():
+        own_bins = bins.only([columns.index(feature) for feature in features])
+        models[name] = [BoostedModel(own_bins, *shape) for shape in shapes]
+
+    # Every shard sends whole histograms, so few rows are not cut finely. The cores that this
+    # leaves over divide the models among them.
+    n_cores = spark.sparkContext.defaultParallelism
+    worthwhile = min(n_cores, n_rows // FEWEST_ROWS_PER_SHARD)
+    n_shards = max(2, worthwhile, math.ceil(n_rows / MOST_ROWS_PER_SHARD))
+    n_teams = max(1, n_cores // n_shards)
+    models_at_once = n_teams * max(1, MOST_MARGINS_PER_TASK * n_shards // max(1, n_rows))
+    with scratch_folder(spark, "boosting") as folder:
+        shards = write_table(_cut_shards(training, bins, n_shards), f"{folder}/rows", **_LARGE_ROWS)
+        for turn in batched(sum(models.values(), []), models_at_once):
+            _train(turn, shards, n_shards, min(n_teams, len(turn)), rounds)
     return {
-        name: _predictions(Shared(examples.spark, models[name]), readings, features)
+        name: Boosters(features, shapes, Shared(spark, models[name]))
         for name, features in feature_sets.items()
     }
 
 
 def predict(examples: Examples, features: Features, settings: Settings) -> DataFrame:
     """Fit one boosted model to the training rows, and give its ``prediction`` for all rows."""
-    (predictions,) = fit_boosted(examples, {"only": features}, [settings]).values()
-    rows = examples.usable(features)
-    return rows.select("id", "split", "label", predictions[0].alias("prediction"))
+    fitted = fit_boosted(examples, {"only": features}, [settings])["only"]
+    prediction = fitted.predictions([settings])[0].alias("prediction")
+    return examples.usable(features).select("id", "split", "label", prediction)
 
 
 def _shape(point: Settings) -> tuple[int, float]:
     return point["max_depth"], point["learning_rate"]
 
 
-def _layout(spark: SparkSession, n_rows: int, n_models: int) -> tuple[int, int]:
-    """How many shards each model gets, and how many files hold them all.
-
-    Every shard sends a whole histogram, so rows are cut no finer than the cores make worthwhile.
-    """
-    n_cores = spark.sparkContext.defaultParallelism
-    for_all_cores = min(n_cores // n_models, n_rows // FEWEST_ROWS_PER_SHARD)
-    n_shards = max(1, for_all_cores, math.ceil(n_rows / MOST_ROWS_PER_SHARD))
-    in_all = n_shards * n_models
-    return n_shards, max(min(in_all, n_cores), in_all // SHARDS_PER_FILE)
-
-
-def _choose_bins(
-    examples: Examples, training: DataFrame, feature_sets: FeatureSets
-) -> tuple[int, dict[str, Bins]]:
+def _choose_bins(examples: Examples, training: DataFrame, columns: Features) -> tuple[int, Bins]:
     """Count the rows, and bin measurements by their quantiles and flags and codes by value."""
-    levels = {
-        name: 2 if name in ROAD_FLAGS else examples.levels(name)
-        for name in training.drop("id", "label").columns
-    }
+    levels = {name: 2 if name in ROAD_FLAGS else examples.levels(name) for name in columns}
     quantiles = [
         bin_cuts(F.when(~F.isnan(name), F.col(name))).alias(name)
         for name in levels
         if not levels[name]
     ]
     found = training.agg(F.count("*").alias("n_rows"), *quantiles).first()
-    cuts = {
-        name: np.arange(n_levels - 1) if n_levels else np.unique(found[name] or [])
+    cuts = [
+        np.arange(n_levels - 1) if n_levels else np.unique(found[name] or [])
         for name, n_levels in levels.items()
-    }
-    return found.n_rows, {
-        set_name: Bins(
-            [cuts[name] for name in features],
-            [index for index, name in enumerate(features) if (levels[name] or 0) > 2],
-        )
-        for set_name, features in feature_sets.items()
-    }
+    ]
+    unordered = [index for index, name in enumerate(columns) if (levels[name] or 0) > 2]
+    return found.n_rows, Bins(cuts, unordered)
 
 
-def _cut_shards(
-    training: DataFrame,
-    feature_sets: FeatureSets,
-    bins: dict[str, Bins],
-    models_per_set: int,
-    n_shards: int,
-) -> DataFrame:
-    """One row per model and shard: the shard's rows that are complete for the model, binned."""
+def _cut_shards(training: DataFrame, bins: Bins, n_shards: int) -> DataFrame:
+    """One row per shard: its rows' bins, a bit for each value that is missing, and their labels."""
 
     def pack(rows: pa.Table) -> pa.Table:
-        packed = []
-        for set_no, (name, features) in enumerate(feature_sets.items()):
-            values = matrix_of_columns(rows.select(features).columns)
-            is_complete = ~np.isnan(values).any(axis=1)
-            labels = rows["label"].to_numpy()[is_complete].astype(np.uint8)
-            packed.append(
-                {
-                    "model": set_no * models_per_set,
-                    "shard": rows["shard"][0].as_py(),
-                    "binned": bins[name].of(values[is_complete]).tobytes(),
-                    "labels": labels.tobytes(),
-                    "margins": np.zeros((N_LABELS, len(labels)), dtype=np.float32).tobytes(),
-                }
-            )
-        return pa.Table.from_pylist(packed)
+        values = matrix_of_columns(rows.drop_columns(["label", "shard"]).columns)
+        packed = {
+            "shard": rows["shard"][0].as_py(),
+            "binned": bins.of(values).tobytes(),
+            "missing": np.packbits(np.isnan(values).T, axis=1).tobytes(),
+            "labels": rows["label"].to_numpy().astype(np.uint8).tobytes(),
+        }
+        return pa.Table.from_pylist([packed])
 
     sharded = training.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards))).drop("id")
-    models_of_set = F.sequence("model", F.col("model") + models_per_set - 1)
-    packs = sharded.groupBy("shard").applyInArrow(pack, _SHARD)
-    return packs.withColumn("model", F.explode(models_of_set))
+    return sharded.groupBy("shard").applyInArrow(pack, _SHARD)
 
 
-def _train(models: Sequence[BoostedModel], shards: DataFrame, n_shards: int, rounds: int) -> None:
-    """Give every model ``rounds`` finished trees."""
+def _train(
+    models: Sequence[BoostedModel], shards: DataFrame, n_shards: int, n_teams: int, rounds: int
+) -> None:
+    """Give every model ``rounds`` finished trees. A task is one shard and one team of models."""
     spark = shards.sparkSession
     bins = [model.bins for model in models]
     in_margins = [0] * len(models)
 
+    def by_task(table: DataFrame):
+        """Rows and margins are cached with the same partitioning, so passes shuffle neither."""
+        return cached(table.repartitionById(n_shards * n_teams, "task"))
+
     def share_unwritten_trees() -> closing:
         recent = [replace(m, finished=m.finished[n:]) for m, n in zip(models, in_margins)]
         return closing(Shared(spark, recent))
 
-    with ExitStack() as folders:
+    first_task = F.col("shard").cast("int") * n_teams
+    tasks = shards.withColumn("task", F.explode(F.sequence(first_task, first_task + n_teams - 1)))
+    with by_task(tasks) as rows, ExitStack() as held:
 
         def store(table: DataFrame) -> DataFrame:
             """Write to a new scratch folder, and only then give up the one before."""
-            with folders.pop_all():
-                folder = folders.enter_context(scratch_folder(spark, "boosting"))
-                return write_table(table, f"{folder}/shards", **_LARGE_ROWS)
+            with held.pop_all():
+                path = f"{held.enter_context(scratch_folder(spark, 'boosting'))}/margins"
+                return held.enter_context(by_task(write_table(table, path, **_LARGE_ROWS)))
 
-        shards = store(shards)
+        margins = held.enter_context(by_task(small_table(spark, [], _MARGINS)))
         for pass_no in range(rounds + max(model.max_depth for model in models)):
             if max(len(m.finished) - n for m, n in zip(models, in_margins)) == PASSES_PER_REWRITE:
                 with share_unwritten_trees() as shared:
-                    shards = store(_map_shards(shards, shared, _updated_shard, _SHARD))
+                    margins = store(_map_models(rows, margins, n_teams, shared, _kept, _MARGINS))
                 in_margins = [len(model.finished) for model in models]
             if pass_no < rounds:
                 for model in models:
                     model.growing.append(Tree(model.max_depth, model.bins))
             with share_unwritten_trees() as shared:
-                partials = _map_shards(shards, shared, _partial, _PARTIAL)
+                partials = _map_models(rows, margins, n_teams, shared, _partial, _PARTIAL)
+                partials = partials.withColumn("task", F.expr(f"int(task div {n_teams})"))
                 for model_no, outcome in _decide(partials, n_shards, bins).collect():
                     models[model_no].advance(*pickle.loads(outcome))
 
 
-def _map_shards(
-    shards: DataFrame, shared: Shared[list[BoostedModel]], work: Callable[..., dict], schema: str
+def _map_models(
+    rows: DataFrame,
+    margins: DataFrame,
+    n_teams: int,
+    shared: Shared[list[BoostedModel]],
+    work: Callable[..., dict[str, np.ndarray]],
+    schema: str,
 ) -> DataFrame:
-    """Apply ``work`` to each shard, after adding the newest finished trees to its margins."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            model = shared.value[row["model"]]
-            n_features = len(model.bins.cuts)
-            labels = np.frombuffer(row.pop("labels"), np.uint8)
-            binned = np.frombuffer(row.pop("binned"), model.bins.dtype).reshape(n_features, -1)
-            written = np.frombuffer(row.pop("margins"), np.float32).reshape(N_LABELS, -1)
-            arrays = work(model, binned, labels, add_trees(written, model.finished, binned))
-            row.update({name: array.tobytes() for name, array in arrays.items()})
-            yield pa.RecordBatch.from_pylist([row])
-
-    return shards.mapInArrow(run, schema)
-
-
-def _updated_shard(model: BoostedModel, *arrays: np.ndarray) -> dict[str, np.ndarray]:
-    return dict(zip(("binned", "labels", "margins"), arrays))
+    """Apply ``work`` to each model's complete rows of each shard, with their current margins."""
+
+    def run(shard: pa.Table, stored: pa.Table) -> pa.Table:
+        if not shard.num_rows:
+            return pa.table({})
+        task, models = shard["task"][0].as_py(), shared.value
+        labels = _array(shard["labels"][0], np.uint8)
+        binned = _array(shard["binned"][0], models[0].bins.dtype).reshape(-1, len(labels))
+        missing = _array(shard["missing"][0], np.uint8).reshape(len(binned), -1)
+        written, results = dict(zip(stored["model"].to_pylist(), stored["margins"])), []
+        for number in range(task % n_teams, len(models), n_teams):
+            model = models[number]
+            gaps = np.bitwise_or.reduce(missing[model.bins.columns])
+            complete = np.flatnonzero(np.unpackbits(~gaps, count=len(labels)))
+            own = binned[model.bins.columns].take(complete, axis=1)
+            start = np.zeros((N_LABELS, len(complete)), np.float32)
+            if number in written:
+                start = _array(written[number], np.float32).reshape(start.shape)
+            arrays = work(model, own, labels[complete], add_trees(start, model.finished, own))
+            packed = {name: [array.tobytes()] for name, array in arrays.items()}
+            results.append(pa.table({"task": shard["task"], "model": [number], **packed}))
+        return pa.concat_tables(results)
+
+    return rows.groupBy("task").cogroup(margins.groupBy("task")).applyInArrow(run, schema)
+
+
+def _kept(model: BoostedModel, *arrays: np.ndarray) -> dict[str, np.ndarray]:
+    return {"margins": arrays[-1]}
 
 
 def _partial(model: BoostedModel, *arrays: np.ndarray) -> dict[str, np.ndarray]:
@@ -239,46 +268,42 @@ def _partial(model: BoostedModel, *arrays: np.ndarray) -> dict[str, np.ndarray]:
         stretch = (array[..., start : start + ROWS_AT_ONCE] for array in arrays)
         sums = partial_sums(model, *map(np.ascontiguousarray, stretch))
         histograms, leaf_sums = histograms + sums[0], leaf_sums + sums[1]
-    return {"histograms": histograms, "leaf_sums": leaf_sums}
+    return _sparse(histograms, leaf_sums)
+
+
+def _sparse(histograms: np.ndarray, leaf_sums: np.ndarray) -> dict[str, np.ndarray]:
+    """Deep nodes leave most of their cells empty, so only the filled ones are sent."""
+    filled = histograms.any(axis=0)
+    return {"cells": filled, "histograms": histograms.compress(filled, 1), "leaf_sums": leaf_sums}
+
+
+def _totals(partials: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    histograms = np.zeros((N_LABELS, len(_array(partials["cells"][0], bool))))
+    for cells, values in zip(partials["cells"], partials["histograms"]):
+        filled = np.flatnonzero(_array(cells, bool))
+        for channel, sums in zip(histograms, _array(values).reshape(N_LABELS, -1)):
+            channel[filled] += sums
+    return histograms, sum(map(_array, partials["leaf_sums"]))
 
 
 def _decide(partials: DataFrame, n_shards: int, bins: Sequence[Bins]) -> DataFrame:
     """Add up each model's partial sums, a bounded number at a time, and choose its splits."""
 
     def add(rows: pa.Table) -> pa.Table:
-        sums = {name: _total(rows[name]).tobytes() for name in ("histograms", "leaf_sums")}
-        return pa.Table.from_pylist([{**rows.select(["model", "shard"]).to_pylist()[0], **sums}])
+        sums = {name: [array.tobytes()] for name, array in _sparse(*_totals(rows)).items()}
+        return pa.table({"task": rows["task"][:1], "model": rows["model"][:1], **sums})
 
     def choose(rows: pa.Table) -> pa.Table:
-        model = rows["model"][0].as_py()
-        outcome = best_splits(bins[model], _total(rows["histograms"])), _total(rows["leaf_sums"])
+        model, (histograms, leaf_sums) = rows["model"][0].as_py(), _totals(rows)
+        outcome = best_splits(bins[model], histograms), leaf_sums
         return pa.table({"model": [model], "outcome": [pickle.dumps(outcome)]})
 
     while n_shards > PARTIALS_PER_SUM:
-        grouped = partials.withColumn("shard", F.expr(f"shard div {PARTIALS_PER_SUM}"))
-        partials = grouped.groupBy("model", "shard").applyInArrow(add, _PARTIAL)
+        grouped = partials.withColumn("task", F.expr(f"int(task div {PARTIALS_PER_SUM})"))
+        partials = grouped.groupBy("model", "task").applyInArrow(add, _PARTIAL)
         n_shards = math.ceil(n_shards / PARTIALS_PER_SUM)
     return partials.groupBy("model").applyInArrow(choose, "model bigint, outcome binary")
 
 
-def _total(packed: pa.ChunkedArray) -> np.ndarray:
-    return sum(np.frombuffer(part.as_buffer()) for part in packed)
-
-
-def _predictions(
-    shared: Shared[list[BoostedModel]], readings: Sequence[tuple[int, int]], features: Features
-) -> Column:
-    """For each reading, a model's number and a number of rounds, the label scored highest."""
-
-    @F.arrow_udf("array<int>")
-    def predictions(*columns: pa.Array) -> pa.Array:
-        binned = shared.value[0].bins.of(matrix_of_columns(columns))
-        found = {}
-        for model_no, model in enumerate(shared.value):
-            margins, done = np.zeros((N_LABELS, binned.shape[1]), dtype=np.float32), 0
-            for rounds in sorted(rounds for number, rounds in readings if number == model_no):
-                margins, done = add_trees(margins, model.finished[done:rounds], binned), rounds
-                found[model_no, rounds] = margins.argmax(axis=0).astype(np.int32)
-        return lists_of_matrix(np.column_stack([found[reading] for reading in readings]))
-
-    return predictions(*as_doubles(features))
+def _array(packed: pa.BinaryScalar, dtype: type = np.float64) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), dtype)
