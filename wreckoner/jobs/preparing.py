@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions.features import feature_array
+from wreckoner.functions.splits import split_of
 from wreckoner.functions.text import tokens
 from wreckoner.operators import codes, preparation
 from wreckoner.operators.learning.comparisons import stacked
 from wreckoner.operators.learning.examples import Examples
-from wreckoner.operators.learning.word_vectors import (
-    TEXT_COLUMNS,
-    TEXTS,
-    embed_texts,
-    fit_embeddings,
-)
+from wreckoner.operators.learning.word_vectors import TEXT_COLUMNS, TEXTS, embed_texts, vocabulary
 from wreckoner.plans.feature_sets import FEATURE_SETS, FEATURES_WITH_STATE, STANDARD_FEATURES
+from wreckoner.runtime import in_parallel
 from wreckoner.sources.storage import output_folder, write_table
 from wreckoner.sources.tables import read_table
 
@@ -38,13 +35,13 @@ def prepare_accidents(
 
 def lost_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the reports lost between the raw table and complete feature vectors."""
-    featured = preparation.with_features(read_table(spark, data_dir, "accidents"))
+    featured = preparation.with_ordered_features(read_table(spark, data_dir, "accidents"))
     return preparation.lost_records(featured)
 
 
 def feature_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reports and labels that each feature set can use, since each loses other rows."""
-    featured = preparation.with_features(read_table(spark, data_dir, "accidents"))
+    featured = preparation.with_ordered_features(read_table(spark, data_dir, "accidents"))
     return preparation.coverage(featured, FEATURE_SETS)
 
 
@@ -56,8 +53,8 @@ def classifier_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each usable report to the 75% training or 25% test set that all models use."""
-    rows = Examples.of(read_table(spark, data_dir, "accidents")).usable(STANDARD_FEATURES)
-    return rows.select("id", "label", "split")
+    featured = preparation.with_ordered_features(read_table(spark, data_dir, "accidents"))
+    return preparation.usable(featured).select("id", "label", split_of(F.col("id")).alias("split"))
 
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +72,15 @@ def prepare_accidents_with_text(
     """
     examples = Examples.of(read_table(spark, data_dir, "accidents"), *TEXT_COLUMNS)
     folder = output_folder(spark, "prepare", output_dir)
-    written = write_table(embed_texts(examples), f"{folder}/prepared_with_text")
+    written = write_table(embed_texts(examples.rows), f"{folder}/prepared_with_text")
     return written.drop(*FEATURES_WITH_STATE)
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every word of the descriptions and weather conditions with its count and vector."""
-    examples = Examples.of(read_table(spark, data_dir, "accidents"), *TEXT_COLUMNS)
-    return stacked(embedding.vocabulary(examples.rows) for embedding in fit_embeddings(examples))
+    reports = read_table(spark, data_dir, "accidents")
+    learned = in_parallel(spark, lambda text: vocabulary(reports, text), TEXTS)
+    return stacked(
+        words.where(F.col("word") != "").select(F.lit(column).alias("column_name"), "*")
+        for column, words in zip(TEXT_COLUMNS, learned)
+    )
