@@ -1,6 +1,9 @@
 """Tuning, comparing and inspecting: exact bookkeeping, and held-out scores above the baseline."""
 
 import json
+import re
+from collections import Counter
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
@@ -16,10 +19,11 @@ from tests import made_up
 from tests.comparing import accuracy_of, baseline_f1_of, f1_of, matrix_of, usable_rows
 from wreckoner.functions import scores
 from wreckoner.jobs import comparing, preparing, saved_models, training
-from wreckoner.operators.learning.classifiers import estimator
+from wreckoner.operators.learning import classifiers, skip_gram
+from wreckoner.operators.learning.classifiers import estimator, training_vectors
 from wreckoner.operators.learning.examples import Examples
 from wreckoner.operators.learning.tuning import search
-from wreckoner.plans import studies
+from wreckoner.plans import grids, studies
 from wreckoner.plans.feature_sets import COORDINATES, GROUPS, STANDARD_FEATURES, features_of
 from wreckoner.plans.grids import Grid
 from wreckoner.sources.tables import read_table
@@ -36,6 +40,30 @@ def usable(spark, data_dir):
     return lambda features=STANDARD_FEATURES: usable_rows(data_dir, features).assign(split=split)
 
 
+@pytest.fixture(params=["small", pytest.param("full", marks=slow)])
+def grid_size(request, monkeypatch):
+    """Run a test with a few points of each grid by default, and with all of them when slow."""
+    if request.param == "full":
+        return
+    trees = {"max_depth": (6, 9), "min_instances": (3,)}
+    axes = {
+        "tree": trees,
+        "forest": trees,
+        "boosted": {"max_depth": (5,), "boosting_rounds": (2, 4), "learning_rate": (0.3,)},
+        "perceptron": {"hidden_layers": ([10], [10, 10])},
+    }
+    for module in (grids, studies, comparing):
+        for name, value in list(vars(module).items()):
+            if isinstance(value, Grid):
+                monkeypatch.setattr(module, name, replace(value, axes=axes[value.classifier]))
+            elif isinstance(value, studies.Ablation):
+                grid = replace(value.grid, axes=axes[value.grid.classifier])
+                monkeypatch.setattr(module, name, replace(value, grid=grid))
+    monkeypatch.setitem(grids.UNTUNED_SETTINGS["boosted"], "boosting_rounds", 2)
+    monkeypatch.setattr(classifiers, "PERCEPTRON_ITERATIONS", 5)
+    monkeypatch.setattr(skip_gram, "STEPS", 1)
+
+
 def label_counts(rows, split) -> list[int]:
     return np.bincount(rows.label[rows.split == split], minlength=4).tolist()
 
@@ -63,23 +91,32 @@ def test_the_split_is_fair_to_every_group(spark, data_dir, usable):
         (training.tune_decision_tree, (range(6, 10), range(1, 7)), 0.05),
         (training.tune_random_forest, (range(2, 10), range(1, 7)), 0.03),
         (training.tune_tree_with_training_scores, (range(2, 10), range(1, 15)), 0.05),
-        pytest.param(
-            training.tune_forest_with_training_scores,
-            (range(2, 10), range(1, 15)),
-            0.03,
-            marks=slow,
-        ),
-        pytest.param(training.tune_perceptron, [LAYERS], -0.01, marks=slow),
-        pytest.param(
-            training.tune_boosted_trees,
-            (range(6, 10), (40, 60, 80), (0.1, 0.2, 0.3)),
-            0.05,
-            marks=slow,
-        ),
     ],
 )
 def test_every_point_is_scored_and_the_first_best_wins(spark, data_dir, usable, job, axes, margin):
-    found, rows = sorted(job(spark, data_dir).collect()), usable()
+    assert_tuned(job(spark, data_dir), usable(), axes, margin)
+
+
+@pytest.mark.parametrize(
+    "job, grid, margin",
+    [
+        (training.tune_forest_with_training_scores, "WIDE_FOREST_GRID", 0.03),
+        (training.tune_perceptron, "PERCEPTRON_GRID", -0.01),
+        (training.tune_boosted_trees, "BOOSTED_GRID", 0.05),
+    ],
+)
+def test_the_dear_grids_are_tuned_alike(spark, data_dir, usable, grid_size, job, grid, margin):
+    assert_tuned(job(spark, data_dir), usable(), getattr(grids, grid).axes.values(), margin)
+
+
+def test_the_dear_grids_have_all_their_points():
+    assert list(grids.WIDE_FOREST_GRID.axes.values()) == [range(2, 10), range(1, 15)]
+    assert list(map(list, grids.PERCEPTRON_GRID.axes["hidden_layers"])) == LAYERS
+    assert list(grids.BOOSTED_GRID.axes.values()) == [range(6, 10), (40, 60, 80), (0.1, 0.2, 0.3)]
+
+
+def assert_tuned(table, rows, axes, margin):
+    found = sorted(table.collect())
     points = [(index, *settings) for index, settings in enumerate(product(*axes))]
     assert [row[: len(axes) + 1] for row in found] == points
     best = max(found, key=lambda row: row.testing_f1)
@@ -97,7 +134,7 @@ def test_cutting_off_a_deep_model_equals_fitting_a_shallow_one(spark, tiny_dir,
     grid = Grid(kind, {"max_depth": (0, 2, 5, 8), "min_instances": (2,)})
     features = ("start_lat", "start_lng", "duration", "state_id", "source_id")
     with Examples.of(read_table(spark, tiny_dir, "accidents")).cached() as examples:
-        trained = examples.training_vectors(features)
+        trained = training_vectors(examples, features, kind)
         for settings, row in zip(grid.points, search(examples, features, grid).table.collect()):
             model = estimator(examples, features, kind, settings).fit(trained)
             (matrix,) = model.transform(trained).agg(scores.confusion()).first()
@@ -161,6 +198,36 @@ def test_untuned_models_predict_every_usable_report(spark, data_dir, usable, job
         shares = np.bincount(trained.label) / len(trained)
         loss = -np.log(chances[np.arange(len(trained)), trained.label]).mean()
         assert loss <= -1.02 * np.log(shares[trained.label]).mean()
+    if job is training.random_forest_predictions:
+        of_true_label = np.stack(tested.probability)[np.arange(len(tested)), tested.label]
+        assert of_true_label.mean() > np.square(np.bincount(tested.label) / len(tested)).sum()
+
+
+def test_many_providers_do_not_give_measurements_more_bins(spark, tmp_path):
+    reports = made_up.learnable_reports(3000)
+    for number, report in enumerate(reports):
+        stripe = int(report["start_lat"] * 3) % 2
+        report.update(source=f"P{max(number - 2800, 0)}", severity=2 + stripe)
+    folder = made_up.write_tables(tmp_path, accidents=reports)
+    examples = Examples.of(read_table(spark, folder, "accidents"))
+    features, settings = ("start_lat", "source_id"), {"max_depth": 20, "min_instances": 1}
+    rounded = training_vectors(examples, features, "tree")
+    model = estimator(examples, features, "tree", settings).fit(rounded)
+    assert 10 < len(set(re.findall(r"feature 0 <= (\S+)\)", model.toDebugString))) <= 31
+
+    def leaf_sizes(rows):
+        return Counter(model.setLeafCol("leaf").transform(rows).select("leaf").collect())
+
+    unrounded = examples.vectors(features).where("split = 'train'")
+    assert leaf_sizes(unrounded) == leaf_sizes(rounded)
+
+
+def test_a_perceptron_takes_any_number_of_providers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifiers, "PERCEPTRON_ITERATIONS", 2)
+    reports = [made_up.report(f"R-{n}", source=f"P{n}") for n in range(1100)]
+    folder = made_up.write_tables(tmp_path, accidents=reports)
+    found = training.perceptron_predictions(spark, folder)
+    assert [row.prediction for row in found.collect()] == [1] * 1100
 
 
 def test_each_node_counts_the_reports_that_reach_it(spark, data_dir, usable, tmp_path):
@@ -206,13 +273,13 @@ def test_a_tree_without_splits_is_one_unbounded_region(spark, tmp_path):
     "ablation",
     [
         studies.OMIT_ONE_GROUP,
-        pytest.param(studies.LOCATION_PLUS_GROUP, marks=slow),
-        pytest.param(studies.BOOSTED_GROUPS, marks=slow),
-        pytest.param(studies.MINIMAL_LOCATION, marks=slow),
+        studies.LOCATION_PLUS_GROUP,
+        studies.BOOSTED_GROUPS,
+        studies.MINIMAL_LOCATION,
     ],
     ids=lambda ablation: ablation.name,
 )
-def test_each_feature_set_is_tuned_on_its_own_rows(spark, data_dir, usable, ablation):
+def test_each_feature_set_is_tuned_on_its_own_rows(spark, data_dir, usable, grid_size, ablation):
     found = getattr(comparing, ablation.name)(spark, data_dir).collect()
     assert sorted(row.feature_set for row in found) == sorted(ablation.feature_sets)
     for row in found:
@@ -220,16 +287,14 @@ def test_each_feature_set_is_tuned_on_its_own_rows(spark, data_dir, usable, abla
         assert_scored(row, rows, -1 if row.feature_set == "no_location" else 0.05)
 
 
-@slow
-def test_classifiers_are_compared_on_one_split(spark, data_dir, usable):
+def test_classifiers_are_compared_on_one_split(spark, data_dir, usable, grid_size):
     margins = {"tree": 0.03, "forest": 0.03, "perceptron": -0.01}
     for row in comparing.compare_classifiers(spark, data_dir).collect():
         assert_scored(row, usable(), margins.pop(row.classifier))
     assert not margins
 
 
-@slow
-def test_the_group_missed_least_is_dropped_at_each_step(spark, data_dir, usable):
+def test_the_group_missed_least_is_dropped_at_each_step(spark, data_dir, usable, grid_size):
     found = comparing.eliminate_feature_groups(spark, data_dir).collect()
     remaining, tries = list(GROUPS), {(row.round_no, row.omitted_group): row for row in found}
     for step in range(1, 5):
@@ -243,16 +308,14 @@ def test_the_group_missed_least_is_dropped_at_each_step(spark, data_dir, usable)
     assert not tries
 
 
-@slow
-def test_text_features_cost_no_rows(spark, data_dir, usable):
+def test_text_features_cost_no_rows(spark, data_dir, usable, grid_size):
     found = sorted(comparing.compare_text_features(spark, data_dir).collect())
     assert [row[:2] for row in found] == [("plain", 25), ("with_text", 33)]
     for row in found:
         assert_scored(row, usable(), 0.05)
 
 
-@slow
-def test_untuned_scores_are_those_of_the_untuned_predictions(spark, tiny_dir):
+def test_untuned_scores_are_those_of_the_untuned_predictions(spark, tiny_dir, grid_size):
     jobs = {
         "tree": training.decision_tree_predictions,
         "forest": training.random_forest_predictions,
@@ -265,8 +328,7 @@ def test_untuned_scores_are_those_of_the_untuned_predictions(spark, tiny_dir):
     assert not jobs
 
 
-@slow
-def test_a_regional_habit_does_not_carry_over_to_other_states(spark, tmp_path):
+def test_a_regional_habit_does_not_carry_over_to_other_states(spark, tmp_path, grid_size):
     # Neighbouring states alternate in severity. A tree needs one level for each, and has nine.
     reports = [
         made_up.report(f"R-{n}", state=f"S{n % 8}", start_lat=n % 8, severity=2 + n % 2)
@@ -277,14 +339,17 @@ def test_a_regional_habit_does_not_carry_over_to_other_states(spark, tmp_path):
     assert f1["reports"] == 1 and f1["states"] < 0.6
 
 
-def test_published_models_can_be_read_by_the_saved_model_jobs(spark, tiny_dir, tmp_path):
-    tree, forest = sorted(training.publish_tuned_models(spark, tiny_dir, str(tmp_path)).collect())
+def test_published_models_can_be_read_by_the_saved_model_jobs(spark, tiny_dir, tmp_path, grid_size):
+    for _ in range(2):
+        register = sorted(training.publish_tuned_models(spark, tiny_dir, str(tmp_path)).collect())
+    assert [row.model_id for row in register] == [1, 2, 3, 4]
+    tree, forest = register[2:]
     assert (tree.num_features, tree.seed, tree.num_trees, forest.num_trees) == (25, 42, None, 20)
     published = tmp_path / "published"
     (published / "accidents.parquet").symlink_to(f"{tiny_dir}/accidents.parquet")
     scored = saved_models.score_with_saved_forest(spark, str(published))
     vectors = Examples.of(read_table(spark, tiny_dir, "accidents")).vectors(STANDARD_FEATURES)
-    by_mllib = RandomForestClassificationModel.load(f"{published}/forest").transform(vectors)
+    by_mllib = RandomForestClassificationModel.load(f"{published}/models/4").transform(vectors)
     chances = dict(scored.select("id", "probability").collect())
     for row in by_mllib.collect():
         assert chances[row.id] == pytest.approx(list(row.probability))

@@ -3,16 +3,24 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions.scores import baseline_f1
+from wreckoner.functions.splits import TRAIN_VALIDATION_TEST
 from wreckoner.operators.learning.examples import Examples
-from wreckoner.operators.learning.tuning import TEST_SCORES, Search, search_each
-from wreckoner.plans.feature_sets import GROUPS, FeatureSets, features_of
-from wreckoner.plans.grids import TREE_GRID, Grid
+from wreckoner.operators.learning.tuning import (
+    TEST_SCORES,
+    Search,
+    search_each,
+    search_with_validation,
+)
+from wreckoner.plans.feature_sets import FeatureSets, features_of
+from wreckoner.plans.grids import Grid
 from wreckoner.plans.studies import Ablation
+from wreckoner.runtime import in_parallel
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
@@ -33,23 +41,30 @@ def ablate(examples: Examples, ablation: Ablation) -> DataFrame:
 
 
 def hold_out_states(examples: Examples, feature_sets: FeatureSets, grid: Grid) -> DataFrame:
-    """Each set's winner when single reports are ``held_out``, and when whole states are."""
-    splits = {"reports": examples, "states": replace(examples, split_by="state_id")}
-    return stacked(
-        winners(search_each(split, feature_sets, grid), "feature_set").select(
-            F.lit(name).alias("held_out"),
-            "feature_set",
+    """Each set's winner when single reports are ``held_out``, and when whole states are.
+
+    The examples must include ``state``. Winners are chosen on validation reports or states, so the
+    tested ones play no part in the choice.
+    """
+    split_columns = {"reports": "id", "states": "state"}
+
+    def winner(case: tuple[str, str]) -> DataFrame:
+        held_out, name = case
+        split = replace(examples, shares=TRAIN_VALIDATION_TEST, split_by=split_columns[held_out])
+        table = search_with_validation(split, feature_sets[name], grid)
+        return table.where(F.col("best_model") == 1).select(
+            F.lit(held_out).alias("held_out"),
+            F.lit(name).alias("feature_set"),
             *grid.axes,
             *TEST_SCORES,
             baseline_f1("confusion").alias("baseline_f1"),
         )
-        for name, split in splits.items()
-    )
+
+    cases = product(split_columns, feature_sets)
+    return stacked(in_parallel(examples.spark, winner, cases, at_most=len(split_columns)))
 
 
-def eliminate_groups(
-    examples: Examples, groups: FeatureSets = GROUPS, grid: Grid = TREE_GRID
-) -> DataFrame:
+def eliminate_groups(examples: Examples, groups: FeatureSets, grid: Grid) -> DataFrame:
     """Backward elimination: try omitting each group, drop the one missed least, and repeat."""
     remaining, steps = list(groups), []
     while len(remaining) > 1:
