@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from wreckoner.jobs import all_jobs
 from wreckoner.session import open_session
@@ -13,9 +13,11 @@ _JOB_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, save_to, n_shown = options.pop("job"), options.pop("save_to"), options.pop("show")
     result = job(open_session(), **options)
     if save_to:
@@ -24,10 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_shown, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wreckoner", description="Accident severity on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)

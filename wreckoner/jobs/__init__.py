@@ -6,7 +6,8 @@ DataFrame. Jobs that write also take ``output_dir``; without it they use a new f
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,11 +38,11 @@ AREAS = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
+def all_jobs(areas: Sequence[ModuleType] = AREAS) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the modules ``areas``, by its name."""
     return {
         name: job
-        for area in AREAS
+        for area in areas
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
     }
