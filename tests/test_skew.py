@@ -18,7 +18,8 @@ def test_hot_null_and_unmatched_keys(spark, as_if_large, monkeypatch, limit):
     table = small_table(spark, names.items(), "key int, name string")
     assert skew.is_small(table) == (limit is None)
 
-    joined = skew.join_spread(small_table(spark, rows, "id int, key int"), table, ["key"], "id", "left")
+    asking = small_table(spark, rows, "id int, key int")
+    joined = skew.join_spread(asking, table, ["key"], "id", "left")
     found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:3] for row in found) == [(*row, names.get(row[1])) for row in rows]
     if limit:
