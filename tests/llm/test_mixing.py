@@ -42,7 +42,7 @@ def test_targets_are_reshared_and_nearly_met(spark, without_broadcasts):
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(targets[row.source])
         assert row.copies <= 3 and abs(row.copies - row.target / (row.source_size or 1)) < 1
-    assert taken == pytest.approx(targets, rel=0.08)
+    assert taken == pytest.approx(targets, rel=0.01)
     assert taken["a"] == 3 * sizes["a"]
 
 

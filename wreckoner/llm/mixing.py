@@ -1,6 +1,6 @@
 """Mixing sources to target weights, by repeating some documents and leaving others out.
 
-Only one sum per source and task is shuffled. Targets come from running sums over the table of
+Only sums per source and task are shuffled. Targets come from running sums over the table of
 sources, so there may be as many sources as there are web sites.
 """
 
@@ -18,6 +18,8 @@ from wreckoner.sources.storage import checkpointed
 
 Weights = Mapping[str, float] | Sequence[float]
 
+SEEDS_TRIED = 32
+
 _PLAN = ("size", "source_size", "target", "copies")
 
 
@@ -28,7 +30,9 @@ def plan_mix(
 
     The sources share ``share`` times the size of the corpus by weight; see ``source_targets``.
     A source's rate is its target over its size. Each document gets the whole part of the rate in
-    copies, and one more with the fraction as probability, drawn from a hash of ``seed`` and its id.
+    copies, and one more with the fraction as probability, drawn from a seeded hash of its id.
+    Chance alone would let a small source miss its target widely, so each source uses the one of a
+    few seeds, all derived from ``seed``, that brings it nearest. Reruns agree.
 
     A null text has size 0, and a null source is a source of its own. Sources without words get no
     copies. Repeated rows all count, and draw alike; rows without an id draw by their text.
@@ -80,13 +84,26 @@ def _planned(
     docs: DataFrame, row: Column, weights: Weights, share: float, max_repeats: int, seed: int
 ) -> DataFrame:
     unnamed_text = F.when(F.col("doc_id").isNull(), F.col("text"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", unnamed_text), 11) / 2**53
-    rows = docs.select(row, "source", word_count("text").alias("size"), draw.alias("draw"))
-    sizes = checkpointed(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
-    targets = source_targets(sizes, weights, share, max_repeats)
+    lot = F.xxhash64(F.lit(seed), "doc_id", unnamed_text).alias("lot")
+    rows = docs.select(row, "source", word_count("text").alias("size"), lot)
+    counted = checkpointed(rows.drop("row"))
+    sizes = checkpointed(counted.groupBy("source").agg(F.sum("size").alias("source_size")))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
-    return join_spread(rows, targets, ["source"], "draw").withColumn("copies", copies.cast("int"))
+    rates = source_targets(sizes, weights, share, max_repeats).withColumn("rate", rate)
+
+    taken = [F.sum(F.col("size") * _copies(F.lit(number))) for number in range(SEEDS_TRIED)]
+    misses = F.transform("taken", lambda words: F.abs(words - F.col("target")))
+    best_seed = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+    tried = join_spread(counted, rates, ["source"], "lot").groupBy(rates.columns)
+    seeded = tried.agg(F.array(*taken).alias("taken")).withColumn("seed", best_seed).drop("taken")
+    planned = join_spread(rows, checkpointed(seeded), ["source"], "lot")
+    return planned.withColumn("copies", _copies(F.col("seed")))
+
+
+def _copies(seed: Column) -> Column:
+    """The whole part of ``rate``, and one more with its fraction as probability."""
+    draw = F.shiftrightunsigned(F.xxhash64("lot", seed), 11) / 2**53
+    return F.floor("rate").cast("int") + (draw < F.col("rate") % 1).cast("int")
 
 
 def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
