@@ -6,6 +6,11 @@ import pytest
 from tests import made_up
 from wreckoner.session import open_session
 
+# Tests run thousands of tiny queries, on which the optimising compiler only costs time.
+JVM_OPTIONS = (
+    "-Xmn600m -XX:G1HeapRegionSize=16m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,7 +18,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-Xmn600m -XX:G1HeapRegionSize=16m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

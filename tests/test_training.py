@@ -131,7 +131,7 @@ def assert_tuned(table, rows, axes, margin):
 
 @pytest.mark.parametrize("kind", ["tree", "forest"])
 def test_cutting_off_a_deep_model_equals_fitting_a_shallow_one(spark, tiny_dir, kind):
-    grid = Grid(kind, {"max_depth": (0, 2, 5, 8), "min_instances": (2,)})
+    grid = Grid(kind, {"max_depth": (0, 2, 5, 8), "min_instances": (2,)}, training_scores=True)
     features = ("start_lat", "start_lng", "duration", "state_id", "source_id")
     with Examples.of(read_table(spark, tiny_dir, "accidents")).cached() as examples:
         trained = training_vectors(examples, features, kind)

@@ -150,7 +150,7 @@ def partial_sums(
     # Flags and codes are mostly in their first bin. It is left out here and found by subtraction.
     is_counted = binned > 0
     is_counted[0] = True
-    features, rows = np.nonzero(is_counted)
+    features, rows = map(np.ascontiguousarray, np.nonzero(is_counted))
     cells, n_cells = model.bins.starts[features] + binned[is_counted], model.bins.n_cells
     is_label = np.arange(N_LABELS)[:, None] == labels
 
@@ -166,7 +166,9 @@ def partial_sums(
             first_cell[tree.open_nodes - 2**tree.height] = np.arange(0, size, n_cells)
             keys = first_cell.take(places).take(rows) + cells
             channels = (*derivatives[: N_LABELS - 1], derivatives[N_LABELS:].mean(axis=0))
-            histograms.append(_sums_by_key(keys, (each.take(rows) for each in channels), size))
+            # The rows of closed nodes fall into one more histogram, which is left out.
+            sums = _sums_by_key(keys, (each.take(rows) for each in channels), size + n_cells)
+            histograms.append(sums[:, :size])
     return np.hstack(histograms), np.hstack(leaves)
 
 
@@ -224,7 +226,11 @@ def _merit(sums: np.ndarray) -> np.ndarray:
 
 
 def _sums_by_key(keys: np.ndarray, channels: Iterable[np.ndarray], size: int) -> np.ndarray:
-    return np.array([np.bincount(keys, weights, size)[:size] for weights in channels])
+    sums = []
+    for values in channels:
+        sums.append(np.zeros(size))
+        np.add.at(sums[-1], keys, values)
+    return np.array(sums)
 
 
 def _quantized(values: np.ndarray) -> np.ndarray:
