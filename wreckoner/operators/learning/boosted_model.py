@@ -114,11 +114,12 @@ class BoostedModel:
         """Apply the outcome of one pass over the rows."""
         leaf_sums = leaf_sums.reshape(2, N_LABELS, -1)
         for tree in self.grown + self.growing:
-            sums, leaf_sums = np.split(leaf_sums, [2**tree.height], axis=2)
+            n_places, n_open = 2**tree.height, len(tree.open_nodes)
+            sums, leaf_sums = leaf_sums[..., :n_places], leaf_sums[..., n_places:]
             if tree.height == self.max_depth:
                 tree.fit_steps(*sums, self.learning_rate)
             else:
-                own, splits = zip(*(np.split(part, [len(tree.open_nodes)]) for part in splits))
+                own, splits = zip(*((part[:n_open], part[n_open:]) for part in splits))
                 tree.add_level(Splits(*own), sums, self.learning_rate)
         self.finished += self.grown
         self.grown = [tree for tree in self.growing if tree.height == self.max_depth]
