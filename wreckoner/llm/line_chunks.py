@@ -26,7 +26,7 @@ def remove_repeated_chunks(
     """Remove from each ``text`` the chunks that occur earlier in the corpus.
 
     Earlier means in a smaller ``doc_id`` (null last), or higher up in the same text. Chunks have
-    at least ``min_lines`` lines, about twice that on average, and the hash rolls over ``window``
+    at least ``min_lines`` lines, nearly twice that on average, and the hash rolls over ``window``
     lines. Texts with fewer lines, and chunks of under ``min_chars`` code points, always stay.
     A passage goes as far as it covers whole chunks, so its first and last lines may remain. Where
     lines are whole paragraphs, ``min_lines=1`` also removes those that repeat on their own.
