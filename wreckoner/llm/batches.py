@@ -63,3 +63,9 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """A binary column with one run of ``values`` in each row."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -112,7 +112,7 @@ def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         join = _Join(docs, width, threshold, store)
         large = store(_block_counts(join.members, "neighbourhood").where("n_blocks > 1"))
         sized = join_spread(join.members, large, ["neighbourhood"], "doc_id", "left")
-        links = join.links(_first_tiles(sized), spanning=True)
+        links = store(join.links(_first_tiles(sized), spanning=True))
         roots = smallest_reachable(links.union(join.copies), store)
         if not large.isEmpty():
             crowded = sized.dropna(subset="n_blocks").drop("n_blocks")

@@ -122,7 +122,7 @@ def co_train(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
         rows = store(join_spread(measured, known, ["doc_id"], "lot", "left"))
         labelled, unlabelled = rows.where("label IS NOT NULL"), rows.where("label IS NULL")
 
-        drawn = _draw(labelled, labelled.count(), plan.max_labelled)
+        drawn = _draw(_lucky(labelled, labelled.count(), plan.max_labelled), plan.max_labelled)
         truth = drawn["label"].to_numpy()
         if not 0 < truth.sum() < len(truth):
             return QualityModel({}, base_log_odds(truth), plan.metadata_columns)
@@ -131,13 +131,15 @@ def co_train(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
 
         passed_on = []
         for _ in range(plan.rounds):
-            guesses = unlabelled.withColumn("guess", _confident_labels(views, plan.confidence))
+            guess = _confident_labels(views, plan.confidence)
+            guesses = unlabelled.select(guess.alias("guess"))
             counts = guesses.agg(*(F.count(f"guess.{view}").alias(view) for view in VIEWS)).first()
             passed_on.append(counts.asDict())
             refitted = {}
             for pupil, teacher in zip(VIEWS, reversed(VIEWS)):
-                sure = guesses.select("lot", pupil, F.col("guess")[teacher].alias("label")).dropna()
-                lesson = _lesson(sure, counts[teacher], pupil, len(truth), plan)
+                offered = _lucky(unlabelled, counts[teacher], plan.max_guessed)
+                sure = offered.select("lot", pupil, guess[teacher].alias("label")).dropna()
+                lesson = _lesson(sure, pupil, len(truth), plan) if counts[teacher] else None
                 refitted[pupil] = fit_calibrated(trusted[pupil], lesson, _PENALTIES[pupil])
             views = refitted
         return QualityModel(views, base_log_odds(truth), plan.metadata_columns, passed_on)
@@ -159,22 +161,25 @@ def _confident_labels(views: Mapping[str, Linear], confidence: float) -> Column:
             guesses.append(pa.array(chance.round(), mask=unsure))
         return pa.StructArray.from_arrays(guesses, VIEWS)
 
-    return guess(*VIEWS)
+    # Otherwise Spark would call it twice, in two workers, to filter on a label and to return it.
+    return guess.asNondeterministic()(*VIEWS)
 
 
-def _lesson(
-    sure: DataFrame, n_sure: int, view: str, n_trusted: int, plan: CoTraining
-) -> Sample | None:
-    drawn = _draw(sure, n_sure, plan.max_guessed) if n_sure else None
+def _lesson(sure: DataFrame, view: str, n_trusted: int, plan: CoTraining) -> Sample | None:
+    drawn = _draw(sure, plan.max_guessed)
     if not drawn:
         return None
     return _sample(drawn, view, plan.guessed_weight * min(n_trusted / len(drawn), 1.0))
 
 
-def _draw(rows: DataFrame, n_rows: int, at_most: int) -> pa.Table:
-    """Up to ``at_most`` of the rows with the lowest lots, the same however they are partitioned."""
-    lucky = rows.where(F.col("lot") < _LOTS * at_most / max(n_rows, 1))
-    return lucky.orderBy("lot").limit(at_most).toArrow()
+def _lucky(rows: DataFrame, n_eligible: int, n_wanted: int) -> DataFrame:
+    """The rows whose lots are low enough to leave about ``n_wanted`` of the eligible ones."""
+    return rows.where(F.col("lot") < _LOTS * n_wanted / max(n_eligible, 1))
+
+
+def _draw(rows: DataFrame, at_most: int) -> pa.Table:
+    """The rows with the lowest lots, the same however they are partitioned."""
+    return rows.orderBy("lot").limit(at_most).toArrow()
 
 
 def _sample(rows: pa.Table, view: str, weight: float) -> Sample:

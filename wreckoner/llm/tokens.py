@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wreckoner.llm.batches import bounds_of, packed, places_within, text_slices
+from wreckoner.llm.batches import bounds_of, packed, places_within, release_memory, text_slices
 from wreckoner.llm.vocabularies import shared_vocabulary
 from wreckoner.runtime import ship_with_tasks
 
@@ -44,15 +44,19 @@ def token_pieces(
     """
     definition = shared_vocabulary(docs.sparkSession, vocabulary)
 
+    def cut_batch(encoder: BatchEncoder, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for ids, bounds in encoder.encode(batch["text"]):
+            doc_ids = batch["doc_id"][done : done + len(bounds) - 1]
+            done += len(doc_ids)
+            ended = np.insert(ids.astype("<u4"), bounds[1:], end_id)
+            yield _pieces(doc_ids, ended, np.diff(bounds) + 1, capacity)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchEncoder(definition.value.decode())
         for batch in batches:
-            done = 0
-            for ids, bounds in encoder.encode(batch["text"]):
-                doc_ids = batch["doc_id"][done : done + len(bounds) - 1]
-                done += len(doc_ids)
-                ended = np.insert(ids.astype("<u4"), bounds[1:], end_id)
-                yield _pieces(doc_ids, ended, np.diff(bounds) + 1, capacity)
+            yield from cut_batch(encoder, batch)
+            release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
@@ -83,11 +87,12 @@ class BatchEncoder:
                 ids = self._through_tokenizer(some)
                 yield ids.values.to_numpy(), ids.offsets.to_numpy()
             return
-        split = [pc.ascii_split_whitespace(some) for some in text_slices(texts)]
-        text_bounds = [words.offsets.to_numpy() for words in split]
-        coded = pa.chunked_array([words.values for words in split], texts.type).dictionary_encode()
-        del split
-        coded = coded.combine_chunks()
+        text_bounds, coded = [], []
+        for words in map(pc.ascii_split_whitespace, text_slices(texts)):
+            text_bounds.append(words.offsets.to_numpy())
+            coded.append(words.values.dictionary_encode())
+        coded = pa.concat_arrays(coded)
+        release_memory()
         ids_of_word, done = self._encode_words(coded.dictionary), 0
         for bounds in text_bounds:
             ids = ids_of_word.take(coded.indices[done : done + bounds[-1]])
