@@ -155,22 +155,26 @@ def partial_sums(
     cells, n_cells = model.bins.starts[features] + binned[is_counted], model.bins.n_cells
     is_label = np.arange(N_LABELS)[:, None] == labels
 
-    histograms, leaves = [np.zeros((N_LABELS, 0))], [np.zeros((2 * N_LABELS, 0))]
-    for tree in model.grown + model.growing:
+    # The rows of closed nodes fall into one more histogram at the end, which is left out.
+    unfinished = model.grown + model.growing
+    n_open = sum(len(tree.open_nodes) for tree in model.growing)
+    histograms = np.zeros((N_LABELS, (n_open + 1) * n_cells))
+    leaves = np.zeros((2 * N_LABELS, sum(2**tree.height for tree in unfinished)))
+    places_before = nodes_before = 0
+    for tree in unfinished:
         chances, places = chances_of(margins), tree.locate(binned)
-        derivatives = _quantized(np.vstack([is_label - chances, 2 * chances * (1 - chances)]))
-        leaves.append(_sums_by_key(places, derivatives, 2**tree.height))
+        derivatives = _quantized(np.concatenate([is_label - chances, 2 * chances * (1 - chances)]))
+        _add_by_key(leaves[:, places_before:], places, derivatives)
+        places_before += 2**tree.height
         margins = margins + tree.steps.take(places, axis=1)
-        if tree.height < model.max_depth:
-            size = len(tree.open_nodes) * n_cells
-            first_cell = np.full(2**tree.height, size)
-            first_cell[tree.open_nodes - 2**tree.height] = np.arange(0, size, n_cells)
-            keys = first_cell.take(places).take(rows) + cells
+        if tree.height < model.max_depth and len(tree.open_nodes):
+            node = np.full(2**tree.height, n_open)
+            node[tree.open_nodes - 2**tree.height] = nodes_before + np.arange(len(tree.open_nodes))
+            nodes_before += len(tree.open_nodes)
+            keys = (node * n_cells).take(places).take(rows) + cells
             channels = (*derivatives[: N_LABELS - 1], derivatives[N_LABELS:].mean(axis=0))
-            # The rows of closed nodes fall into one more histogram, which is left out.
-            sums = _sums_by_key(keys, (each.take(rows) for each in channels), size + n_cells)
-            histograms.append(sums[:, :size])
-    return np.hstack(histograms), np.hstack(leaves)
+            _add_by_key(histograms, keys, (each.take(rows) for each in channels))
+    return histograms[:, : n_open * n_cells], leaves
 
 
 def best_splits(bins: Bins, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -226,13 +230,10 @@ def _merit(sums: np.ndarray) -> np.ndarray:
     return squares / (sums[-1] + L2_PENALTY)
 
 
-def _sums_by_key(keys: np.ndarray, channels: Iterable[np.ndarray], size: int) -> np.ndarray:
-    sums = []
-    for values in channels:
-        sums.append(np.zeros(size))
-        np.add.at(sums[-1], keys, values)
-    return np.array(sums)
+def _add_by_key(sums: np.ndarray, keys: np.ndarray, channels: Iterable[np.ndarray]) -> None:
+    for channel_sums, values in zip(sums, channels):
+        np.add.at(channel_sums, keys, values)
 
 
 def _quantized(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _QUANTUM) * _QUANTUM
+    return np.rint(values * (1 / _QUANTUM)) * _QUANTUM
