@@ -1,6 +1,7 @@
-"""Carrying a caller's columns through an operator without clashing with its working columns."""
+"""Carrying a caller's columns through an operator, and dealing rows out to groups and tasks."""
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +20,13 @@ def whole_row(frame: DataFrame, without: Iterable[str] = ()) -> Column:
 def dealt_to(n_groups: int | Column, *by: str | Column) -> Column:
     """A group number below ``n_groups`` that a row keeps when its partition is recomputed."""
     return F.pmod(F.xxhash64(*by), F.lit(n_groups))
+
+
+def evenly_by(rows: DataFrame, group: str, n_groups: int, per_task: int = 1) -> DataFrame:
+    """Shuffle rows by the int column ``group``, giving every task the same number of groups.
+
+    Hashing would give some tasks several large groups and others none. The number of tasks follows
+    the data, whatever the session's number of shuffle partitions.
+    """
+    for_all_cores = min(n_groups, 8 * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(max(for_all_cores, ceil(n_groups / per_task)), group)

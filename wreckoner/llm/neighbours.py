@@ -14,13 +14,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wreckoner.arrays import matrix_of_lists
 from wreckoner.llm.batches import bounds_of, places_within
-from wreckoner.llm.columns import dealt_to
+from wreckoner.llm.columns import dealt_to, evenly_by
 from wreckoner.llm.small_world import build_layers, search_layers
 from wreckoner.runtime import ship_with_tasks
 from wreckoner.sources.storage import checkpointed
@@ -28,11 +28,12 @@ from wreckoner.sources.storage import checkpointed
 ship_with_tasks(__name__)
 
 QUERIES_PER_BLOCK = 8_192
+MAX_TASKS = 100_000
 
 _INDEX = pa.schema(
     {
         "dimensions": pa.int32(),
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "vectors": pa.list_(pa.float64()),
         "layers": pa.list_(pa.list_(pa.int32())),
         "layer_sizes": pa.list_(pa.int32()),
@@ -72,8 +73,9 @@ def build_index(
         return pa.table([[value] for value in values], schema=_INDEX)
 
     usable = _usable(vectors)
-    dealt = usable.withColumn("shard", dealt_to(ceil(usable.count() / shard_size) or 1, "vec_id"))
-    shards = _in_own_tasks(dealt, "dimensions", "shard")
+    n_shards = ceil(usable.count() / shard_size) or 1
+    dealt = usable.withColumn("shard", dealt_to(n_shards, "vec_id").cast("int"))
+    shards = evenly_by(dealt, "shard", n_shards).groupBy("dimensions", "shard")
     return checkpointed(shards.applyInArrow(index_shard, from_arrow_schema(_INDEX)))
 
 
@@ -91,8 +93,11 @@ def exact_neighbours(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def scan(vectors: np.ndarray, _: list[np.ndarray], block: np.ndarray) -> np.ndarray:
         count = min(2 * k + 2, len(vectors))
-        parts = np.array_split(block, ceil(len(block) / 256))
-        return np.vstack([np.argpartition(-p @ vectors.T, count - 1)[:, :count].copy() for p in parts])
+        best = np.empty((len(block), count), np.int64)
+        for start in range(0, len(block), 256):
+            scores = block[start : start + 256] @ vectors.T
+            best[start : start + 256] = np.argpartition(-scores, count - 1)[:, :count]
+        return best
 
     return _merged(index, queries, k, scan)
 
@@ -106,42 +111,49 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _merged(index: DataFrame, queries: DataFrame, k: int, search: Search) -> DataFrame:
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return _HITS.empty_table()
-        stored = {name: shard[name][0] for name in _INDEX.names}
-        sizes = stored["layer_sizes"].as_py()
-        vectors = stored["vectors"].values.to_numpy().reshape(sizes[0], -1)
-        layers = [flat.values.to_numpy().reshape(n, -1) for flat, n in zip(stored["layers"], sizes)]
-        ids, id_bounds = stored["ids"].values.to_numpy(), stored["id_bounds"].values.to_numpy()
-        asked, hits = _matrix(block), []
-        for own_id, query, nodes in zip(block["vec_id"].to_numpy(), asked, search(vectors, layers, asked)):
-            nodes = nodes[nodes >= 0]
-            n_ids = np.minimum(id_bounds[nodes + 1] - id_bounds[nodes], k + 1)
-            found = ids[np.repeat(id_bounds[nodes], n_ids) + places_within(n_ids)]
-            # Adding from left to right gives equal vectors the same score in every shard.
-            scores = np.repeat((vectors[nodes] * query).cumsum(axis=1)[:, -1], n_ids)
-            ranking = np.lexsort((found, -scores))
-            best = ranking[found[ranking] != own_id][:k]
-            hits.append((np.full(len(best), own_id), found[best], scores[best]))
-        return pa.table([np.concatenate(column) for column in zip(*hits)], schema=_HITS)
-
     queries = _usable(queries)
     n_blocks = ceil(queries.count() / QUERIES_PER_BLOCK) or 1
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
+    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+
+    def each_below(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    def each_up_to(last: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last)))
+    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _hits(shard, block, k, search) if len(shard) and len(block) else _HITS.empty_table()
 
-    shards = index.withColumn("block", each_up_to(n_blocks - 1))
-    blocks = queries.withColumn("block", dealt_to(n_blocks, "vec_id"))
-    visits = blocks.withColumn("shard", each_up_to(last_shard))
-    tiles = [_in_own_tasks(side, "dimensions", "shard", "block") for side in (shards, visits)]
-    hits = tiles[0].cogroup(tiles[1]).applyInArrow(search_shard, from_arrow_schema(_HITS))
+    blocks = queries.withColumn("block", dealt_to(n_blocks, "vec_id").cast("int"))
+    sides = (
+        index.withColumn("block", each_below(n_blocks)),
+        blocks.withColumn("shard", each_below(n_shards)),
+    )
+    # A stated number of tasks keeps Spark from merging tiles, whose few bytes mean much work.
+    tile, n_tasks = ("dimensions", "shard", "block"), min(2 * n_shards * n_blocks, MAX_TASKS)
+    shards, visits = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in sides)
+    hits = shards.cogroup(visits).applyInArrow(search_tile, from_arrow_schema(_HITS))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _hits(shard: pa.Table, block: pa.Table, k: int, search: Search) -> pa.Table:
+    """Each query's ``k`` best ids among the nodes that ``search`` finds in one row of the index."""
+    sizes, vectors, ids, id_bounds = (
+        shard[name][0].values.to_numpy() for name in ("layer_sizes", "vectors", "ids", "id_bounds")
+    )
+    layers = [flat.values.to_numpy().reshape(n, -1) for flat, n in zip(shard["layers"][0], sizes)]
+    vectors, queries, hits = vectors.reshape(sizes[0], -1), _matrix(block), []
+    reached = search(vectors, layers, queries)
+    for own_id, query, nodes in zip(block["vec_id"].to_numpy(), queries, reached):
+        nodes = nodes[nodes >= 0]
+        n_ids = np.minimum(id_bounds[nodes + 1] - id_bounds[nodes], k + 1)
+        found = ids[np.repeat(id_bounds[nodes], n_ids) + places_within(n_ids)]
+        # Adding from left to right gives equal vectors the same score in every shard.
+        scores = np.repeat((vectors[nodes] * query).cumsum(axis=1)[:, -1], n_ids)
+        ranking = np.lexsort((found, -scores))
+        best = ranking[found[ranking] != own_id][:k]
+        hits.append((np.full(len(best), own_id), found[best], scores[best]))
+    return pa.table([np.concatenate(column) for column in zip(*hits)], schema=_HITS)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<double>")
     finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
@@ -154,11 +166,5 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _in_own_tasks(rows: DataFrame, *keys: str):
-    """Group rows without letting Spark merge partitions, as few bytes mean much work here."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_tasks, *keys).groupBy(*keys)
-
-
 def _matrix(rows: pa.Table) -> np.ndarray:
     return matrix_of_lists(rows["embedding"].combine_chunks())

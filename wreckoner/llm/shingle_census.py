@@ -12,21 +12,22 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wreckoner.llm.batches import bounds_of, packed, run_bounds, text_slices, unpacked
-from wreckoner.llm.columns import dealt_to
+from wreckoner.llm.columns import dealt_to, evenly_by
 from wreckoner.llm.words import Runs, hashed_words, shingle_sets
 from wreckoner.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BYTES_PER_CHUNK = 8_000_000
+CHUNKS_PER_TASK = 4
 _BYTES_PER_ROW = 64
 
-_COUNTS = "chunk long, bucket long, keys binary, counts binary"
+_COUNTS = "chunk int, bucket int, keys binary, counts binary"
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -61,10 +62,14 @@ def describe_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
         frequencies = _frequencies(_keys(sets.values, n_chunks), totals)
         return _described(rows["doc_id"], sets, frequencies, threshold)
 
+    def grouped(rows: DataFrame, by: str) -> GroupedData:
+        return evenly_by(rows, by, n_chunks, CHUNKS_PER_TASK).groupBy(by)
+
     # Both passes read the same shuffle of the texts.
-    chunks = texts.withColumn("chunk", dealt_to(n_chunks, "doc_id", "text")).groupBy("chunk")
-    totals = chunks.applyInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(_totals, _COUNTS)
-    return chunks.cogroup(totals.groupBy("chunk")).applyInArrow(describe, from_arrow_schema(_SETS))
+    chunk = dealt_to(n_chunks, "doc_id", "text").cast("int")
+    chunks = grouped(texts.withColumn("chunk", chunk), "chunk")
+    totals = grouped(chunks.applyInArrow(count, _COUNTS), "bucket").applyInArrow(_totals, _COUNTS)
+    return chunks.cogroup(grouped(totals, "chunk")).applyInArrow(describe, from_arrow_schema(_SETS))
 
 
 def _sets_of(texts: pa.ChunkedArray, width: int) -> Runs:
@@ -86,7 +91,7 @@ def _counts(chunk: pa.Scalar, keys: np.ndarray) -> pa.Table:
     return pa.table(
         {
             "chunk": pa.repeat(chunk, len(blocks) - 1),
-            "bucket": (distinct[blocks[:-1]] >> 32).astype(np.int64),
+            "bucket": (distinct[blocks[:-1]] >> 32).astype(np.int32),
             "keys": packed(distinct.astype(np.uint32), blocks),
             "counts": packed(np.diff(runs).astype(np.uint32), blocks),
         }
