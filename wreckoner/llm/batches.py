@@ -11,7 +11,7 @@ from wreckoner.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -38,7 +38,7 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
-    """Whole texts, about a megabyte at a time, to bound working memory. Nulls become empty."""
+    """Whole texts, half a megabyte at a time, to bound working memory. Nulls become empty."""
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         filled = chunk.fill_null("")
         starts = bounds_of(pc.binary_length(filled).to_numpy())[:-1]

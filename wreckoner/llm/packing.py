@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from wreckoner.llm.columns import dealt_to, whole_row
 from wreckoner.llm.tokens import token_pieces
 from wreckoner.operators.skew import join_spread
-from wreckoner.runtime import ship_with_tasks
+from wreckoner.runtime import session_setting, ship_with_tasks
 from wreckoner.sources.storage import checkpointed
 
 ship_with_tasks(__name__)
@@ -28,6 +28,9 @@ ship_with_tasks(__name__)
 SEQUENCES_PER_SHARD = 8_192
 PIECES_PER_SHARD = 200_000
 
+# Tokenizing a batch takes about five times its size in memory.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of doc_id, piece and length, up to ``capacity``.
@@ -60,7 +63,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def plan_sequences(docs: DataFrame, capacity: int) -> DataFrame:
     """Pack the ``token_pieces`` of ``docs``, with ``ids_crc32`` in place of the bulky ids."""
     pieces = token_pieces(docs, capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    with session_setting(docs.sparkSession, *_SMALL_BATCHES):
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ costs about four bytes in the shuffle, and one that is in every document is stil
 per chunk. Counting under shortened hashes can only overstate a total, which loses no link.
 """
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from math import ceil
 
@@ -55,12 +56,16 @@ def describe_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     n_chunks = ceil((texts.agg(F.sum(row_bytes)).first()[0] or 1) / BYTES_PER_CHUNK)
 
     def count(chunk: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        return _counts(chunk[0], _keys(_sets_of(rows["text"], width).values, n_chunks))
+        keys = (_keys(sets.values, n_chunks) for sets in _sets_by_slice(rows["text"], width))
+        return _counts(chunk[0], np.concatenate(list(keys)))
 
     def describe(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        sets = _sets_of(rows["text"], width)
-        frequencies = _frequencies(_keys(sets.values, n_chunks), totals)
-        return _described(rows["doc_id"], sets, frequencies, threshold)
+        frequencies_of, doc_ids, parts = _lookup(totals), rows["doc_id"], []
+        for sets in _sets_by_slice(rows["text"], width):
+            frequencies = frequencies_of(_keys(sets.values, n_chunks))
+            parts.append(_described(doc_ids[: len(sets.sizes)], sets, frequencies, threshold))
+            doc_ids = doc_ids[len(sets.sizes) :]
+        return pa.concat_tables(parts)
 
     def grouped(rows: DataFrame, by: str) -> GroupedData:
         return evenly_by(rows, by, n_chunks, CHUNKS_PER_TASK).groupBy(by)
@@ -72,10 +77,8 @@ def describe_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     return chunks.cogroup(grouped(totals, "chunk")).applyInArrow(describe, from_arrow_schema(_SETS))
 
 
-def _sets_of(texts: pa.ChunkedArray, width: int) -> Runs:
-    parts = [shingle_sets(hashed_words(some)[0], width) for some in text_slices(texts)]
-    sizes = np.concatenate([part.sizes for part in parts])
-    return Runs(np.concatenate([part.values for part in parts]), bounds_of(sizes))
+def _sets_by_slice(texts: pa.ChunkedArray, width: int) -> Iterator[Runs]:
+    return (shingle_sets(hashed_words(some)[0], width) for some in text_slices(texts))
 
 
 def _keys(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -102,26 +105,33 @@ def _totals(blocks: pa.Table) -> pa.Table:
     """Replace the counts in one bucket's rows by their totals, and leave out the totals of 1."""
     keys, bounds = unpacked(blocks["keys"], np.uint32)
     counts, _ = unpacked(blocks["counts"], np.uint32)
-    numbered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    order, runs = numbered.astype(np.uint32), run_bounds(numbered >> 32)
+    order = keys.argsort().astype(np.uint32)
+    runs = run_bounds(keys[order])
     sums = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
+    sums = sums.clip(max=np.iinfo(np.uint32).max, out=sums).astype(np.uint32)
     totals = np.empty_like(counts)
-    totals[order] = np.repeat(np.minimum(sums, np.iinfo(np.uint32).max), np.diff(runs))
-    repeated = totals > 1
-    bounds = bounds_of(repeated)[bounds]
+    totals[order] = np.repeat(sums, np.diff(runs))
+    repeated = np.flatnonzero(totals > 1)
+    bounds = repeated.searchsorted(bounds)
     columns = [packed(keys[repeated], bounds), packed(totals[repeated], bounds)]
     answers = pa.table([blocks["chunk"], blocks["bucket"], *columns], names=blocks.column_names)
     return answers.filter(np.diff(bounds) > 0)
 
 
-def _frequencies(keys: np.ndarray, totals: pa.Table) -> np.ndarray:
+def _lookup(totals: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from keys to their totals, which are 1 unless a bucket has answered."""
     if not totals.num_rows:
-        return np.ones(len(keys), np.uint32)
+        return np.ones_like
     totals = totals.sort_by("bucket")
     lower, bounds = unpacked(totals["keys"], np.uint32)
+    counts, _ = unpacked(totals["counts"], np.uint32)
     known = np.repeat(totals["bucket"].to_numpy().astype(np.uint64) << 32, np.diff(bounds)) | lower
-    at = np.minimum(known.searchsorted(keys), len(known) - 1)
-    return np.where(known[at] == keys, unpacked(totals["counts"], np.uint32)[0][at], 1)
+
+    def frequencies(keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(known.searchsorted(keys), len(known) - 1)
+        return np.where(known[at] == keys, counts[at], 1)
+
+    return frequencies
 
 
 def _described(

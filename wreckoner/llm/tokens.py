@@ -57,6 +57,8 @@ def token_pieces(
         for batch in batches:
             yield from cut_batch(encoder, batch)
             release_memory()
+        del encoder
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
