@@ -59,7 +59,14 @@ def test_with_a_code_book_too_large_to_inline(spark, odd_dir, as_if_large, monke
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["score_with_saved_tree", "score_with_saved_forest"])
+def test_with_more_feature_values_than_one_task_scans(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_SEGMENT", 7)
+    check(spark, "feed_feature_drift", odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["score_with_saved_tree", "score_with_saved_forest", "explain_forest_predictions"]
+)
 def test_with_a_model_too_large_to_broadcast(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(scoring, "MAX_BROADCAST_ENTRIES", 0)
     check(spark, name, odd_dir)

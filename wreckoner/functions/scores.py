@@ -19,9 +19,9 @@ def label_counts(weight: str = "1") -> Column:
     return _histogram("label", LABELS, weight)
 
 
-def confusion(weight: str = "1") -> Column:
+def confusion(weight: str = "1", prediction: str = "prediction") -> Column:
     """Aggregate: the confusion matrix of the columns ``label`` and ``prediction``."""
-    return _histogram(f"{N_LABELS} * label + prediction", _CELLS, weight)
+    return _histogram(f"{N_LABELS} * label + {prediction}", _CELLS, weight)
 
 
 def index_of_max(values: str, tolerance: float = 0.0) -> Column:

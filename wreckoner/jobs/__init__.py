@@ -22,6 +22,7 @@ from wreckoner.jobs import (
     studying,
     training,
     trials,
+    upkeep,
 )
 
 AREAS = (
@@ -34,6 +35,7 @@ AREAS = (
     studying,
     trials,
     saved_models,
+    upkeep,
     streams,
 )
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.operators import csv_lines, feed
 from wreckoner.operators.codes import code_book, count_categories, uncoded_values
-from wreckoner.runtime import cached
-from wreckoner.sources.csv_files import csv_input
+from wreckoner.sources.csv_files import csv_input, load_lines
 from wreckoner.sources.storage import output_folder, write_table
 from wreckoner.sources.tables import read_table
 
@@ -22,9 +21,7 @@ def ingest_accident_csv(
     Writes ``accepted`` and ``quarantine``, and returns the accepted rows.
     """
     folder = output_folder(spark, "ingest", output_dir)
-    with cached(csv_lines.judge_lines(csv_input(spark, data_dir, csv_files))) as judged:
-        write_table(csv_lines.rejected(judged), f"{folder}/quarantine")
-        return write_table(csv_lines.accepted(judged), f"{folder}/accepted")
+    return load_lines(csv_input(spark, data_dir, csv_files), folder)
 
 
 def quarantine_csv_lines(

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.operators.preparation import with_features
-from wreckoner.operators.trees import catalog, listings, ranges, rendering, scoring, structure
+from wreckoner.operators.trees import (
+    catalog,
+    explaining,
+    listings,
+    ranges,
+    rendering,
+    scoring,
+    structure,
+)
 from wreckoner.operators.trees.layout import TREE, with_feature_names
 from wreckoner.sources.model_files import write_documents
 from wreckoner.sources.storage import output_folder, write_table
@@ -93,6 +101,13 @@ def score_with_saved_forest(
     return write_table(table, f"{output_folder(spark, 'score', output_dir)}/forest_predictions")
 
 
+def explain_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each feature moved the newest forest towards its answer for every report."""
+    chosen = catalog.newest(_models(spark, data_dir), "forest")
+    forest = scoring.load_scorer(chosen, _nodes(spark, data_dir))
+    return explaining.explain(_featured(spark, data_dir), forest)
+
+
 def backtest_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the newest tree of each feature set on today's reports, to see which have gone stale."""
     chosen = catalog.newest_per_feature_set(_models(spark, data_dir), "tree")

@@ -249,3 +249,31 @@ in_training AS (
 SELECT feature_set, model_id, coalesce(n_rows, 0) AS n_rows, accuracy, f1, training_accuracy
 FROM chosen LEFT JOIN today USING (model_id) JOIN in_training USING (model_id)
 """
+
+EXPLAIN_FOREST_PREDICTIONS = f"""
+WITH RECURSIVE {featured("accidents")}, {newest("classifier = 'forest'")}, {walked("id")},
+visited AS (
+    SELECT w.id, w.model_id, tree_no, node_no, left_child, split.feature_index AS place,
+           predicted_severity, impurity_stats[predicted_severity] / raw_count AS share,
+           lead(share) OVER (PARTITION BY w.id, tree_no ORDER BY node_no) - share AS credit
+    FROM walk w JOIN ({SCORE_WITH_SAVED_FOREST}) USING (id)
+),
+ends AS (
+    SELECT id, model_id, predicted_severity, count(*) FILTER (node_no = 0) AS n_trees,
+           avg(share) FILTER (node_no = 0) AS base_share,
+           avg(share) FILTER (left_child = -1) AS final_share
+    FROM visited GROUP BY ALL
+),
+credits AS (SELECT id, place, sum(credit) AS credit FROM visited GROUP BY ALL),
+listed AS (
+    SELECT id, list(if(abs(credit / n_trees) >= 1e-9, credit / n_trees, 0) ORDER BY place)
+               AS contributions
+    FROM (SELECT id, n_trees, unnest(range(len(feature_names))) AS place FROM ends, chosen)
+    LEFT JOIN credits USING (id, place) GROUP BY id
+)
+SELECT id, model_id, predicted_severity, base_share, final_share, contributions,
+       feature_names[list_position(
+           list_transform(contributions, lambda c: list_max(contributions) - c <= 1e-12), true
+       )] AS top_feature
+FROM ends JOIN listed USING (id) JOIN chosen USING (model_id)
+"""

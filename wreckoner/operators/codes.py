@@ -23,6 +23,12 @@ def count_categories(reports: DataFrame) -> DataFrame:
     )
 
 
+def with_newcomers(counts: DataFrame, later_counts: DataFrame) -> DataFrame:
+    """Add the values that only ``later_counts`` has. Counted as 0, they get the next free codes."""
+    both = counts.unionByName(later_counts.withColumn("n_reports", F.lit(0)))
+    return both.groupBy("column_name", "value").agg(F.sum("n_reports").alias("n_reports"))
+
+
 def rank_categories(counts: DataFrame) -> DataFrame:
     """Add each value's ``code``: from 0 by falling count, ties in code point order."""
     order = [F.desc("n_reports"), "value"]

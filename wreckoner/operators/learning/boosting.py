@@ -84,6 +84,11 @@ class Boosters:
         """The chances of the four labels by one point's model."""
         return self._read([point], "double", lambda margins: chances_of(margins).T)
 
+    def model(self, point: Settings) -> BoostedModel:
+        """One point's model, with just that point's rounds."""
+        longest = self.models.value[self.shapes.index(_shape(point))]
+        return replace(longest, finished=longest.finished[: point["boosting_rounds"]])
+
     def _read(self, points: Sequence[Settings], kind: str, read: Callable) -> Column:
         shared = self.models
         readings = [(self.shapes.index(_shape(p)), p["boosting_rounds"]) for p in points]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions.features import as_doubles
 from wreckoner.functions.splits import TRAIN_TEST, split_of
-from wreckoner.operators.codes import code_book, count_categories
+from wreckoner.operators.codes import CodeBook, code_book, count_categories
 from wreckoner.operators.preparation import cleaned, usable, with_features
 from wreckoner.plans.feature_sets import Features
 from wreckoner.runtime import cached
@@ -47,10 +47,14 @@ class Examples:
 
     @classmethod
     def of(
-        cls, reports: DataFrame, *extra_columns: str, shares: Mapping[str, float] = TRAIN_TEST
+        cls,
+        reports: DataFrame,
+        *extra_columns: str,
+        shares: Mapping[str, float] = TRAIN_TEST,
+        codes: CodeBook | None = None,
     ) -> "Examples":
-        """Clean raw reports, with codes from those same reports."""
-        codes = code_book(count_categories(reports))
+        """Clean raw reports. Without ``codes``, they are taken from those same reports."""
+        codes = codes or code_book(count_categories(reports))
         rows = cleaned(with_features(reports, codes), *extra_columns)
         return cls(rows, codes.n_reports, codes.n_levels(), shares)
 

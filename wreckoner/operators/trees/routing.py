@@ -61,6 +61,19 @@ class Router:
         values[:, is_missing] = 0
         return np.array([self._descend(root, values) for root in self.roots]), is_missing
 
+    def credits(self, leaves: np.ndarray, labels: np.ndarray, n_features: int) -> np.ndarray:
+        """Rows by features: how far a feature moved the share of a row's label, per tree."""
+        positions = np.arange(len(self.node_no))
+        owners, parents = positions.repeat(2), positions.copy()
+        parents[self.children[self.children != owners]] = owners[self.children != owners]
+        steps, tested = self.shares - self.shares[parents], self.feature[parents]
+        rows, sums = np.arange(len(labels)), np.zeros((len(labels), n_features))
+        for root, nodes in zip(self.roots, leaves):
+            while (nodes != root).any():
+                sums[rows, tested[nodes]] += steps[nodes, labels]
+                nodes = parents[nodes]
+        return sums / len(self.roots)
+
     def cut_off(self, depth: int) -> np.ndarray:
         """For each leaf position, the node that takes its place if growth stops at ``depth``.
 

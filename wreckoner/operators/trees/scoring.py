@@ -6,6 +6,7 @@ ones stay a table, and rows are joined with it level by level.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from wreckoner.sources.storage import checkpointed
 # Nodes plus listed split values; about 50 MB as arrays.
 MAX_BROADCAST_ENTRIES = 1_000_000
 
+# Mean shares that are this close count as equal, since they depend on the order of summing.
+TIE_TOLERANCE = 1e-12
+
 # The leaf reached in the first tree, the leaves' mean label shares, and their votes per label.
 OUTCOME = "struct<node_no int, probability array<double>, votes array<int>>"
 
@@ -83,6 +87,10 @@ class JoinScorer:
 
     def score(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add an ``OUTCOME`` column; null where one of the model's features is missing."""
+        return rows.join(outcomes_of(self.visits(rows, row_id), row_id), row_id, "left")
+
+    def visits(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """The nodes on each complete row's paths; ``came_by`` is the parent's feature, or -1."""
         features = self.model.feature_names
         last_tree = self.nodes.agg(F.max("tree_no")).first()[0]
         moving = rows.where(is_complete(features)).select(
@@ -90,27 +98,20 @@ class JoinScorer:
             feature_array(features).alias("values"),
             F.explode(F.sequence(F.lit(0), F.lit(last_tree))).alias("tree_no"),
             F.lit(0).alias("node_no"),
+            F.lit(-1).alias("came_by"),
         )
         value = F.get("values", F.col("split.feature_index"))
         goes_left = F.when(is_threshold_split(), value <= F.get(split_values(), 0)).otherwise(
             F.array_contains(split_values(), value)
         )
         child = F.when(goes_left, F.col("left_child")).otherwise(F.col("right_child"))
-        arrived = None
-        while arrived is None or not moving.isEmpty():
+        step = {"node_no": child, "came_by": F.col("split.feature_index")}
+        levels = []
+        while not levels or not moving.isEmpty():
             level = checkpointed(salted_lookup(moving, self.nodes, ["tree_no", "node_no"], row_id))
-            at_leaves = level.where(is_leaf())
-            arrived = at_leaves if arrived is None else arrived.unionByName(at_leaves)
-            moving = level.where(~is_leaf()).withColumn("node_no", child).select(*moving.columns)
-
-        counts = [F.col("impurity_stats")[label] for label in LABELS]
-        outcome = F.struct(
-            F.min_by("node_no", "tree_no"),
-            F.array(*(F.avg(count / sum(counts)) for count in counts)),
-            F.array(*(F.count_if(F.col("prediction") == label) for label in LABELS)),
-        )
-        outcomes = arrived.groupBy(row_id).agg(outcome.cast(OUTCOME).alias("outcome"))
-        return rows.join(outcomes, row_id, "left")
+            levels.append(level.drop("values"))
+            moving = level.where(~is_leaf()).withColumns(step).select(*moving.columns)
+        return reduce(DataFrame.unionByName, levels)
 
     def predict(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
         """Add only the label that a single tree predicts."""
@@ -121,6 +122,17 @@ class JoinScorer:
 Scorer = BroadcastScorer | JoinScorer
 
 
+def outcomes_of(visits: DataFrame, row_id: str) -> DataFrame:
+    """Each row's ``OUTCOME``, from the nodes that it visits."""
+    counts = [F.col("impurity_stats")[label] for label in LABELS]
+    outcome = F.struct(
+        F.min_by("node_no", "tree_no"),
+        F.array(*(F.avg(count / sum(counts)) for count in counts)),
+        F.array(*(F.count_if(F.col("prediction") == label) for label in LABELS)),
+    )
+    return visits.where(is_leaf()).groupBy(row_id).agg(outcome.cast(OUTCOME).alias("outcome"))
+
+
 def load_scorers(chosen: DataFrame, nodes: DataFrame) -> list[Scorer]:
     """A scorer for each of the few ``chosen`` rows of the model register."""
     models = entries(chosen)
@@ -155,7 +167,7 @@ def forest_predictions(featured: DataFrame, forest: Scorer | None) -> DataFrame:
     complete = featured.where(is_complete(forest.model.feature_names if forest else ()))
     return (
         _scored(complete, forest, "id")
-        .withColumn("likeliest", scores.index_of_max("probability", tolerance=1e-12))
+        .withColumn("likeliest", scores.index_of_max("probability", TIE_TOLERANCE))
         .select(
             "id",
             "model_id",

@@ -1,7 +1,7 @@
 """The settings that each kind of classifier is tuned over."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from typing import Any
 
@@ -39,6 +39,15 @@ class Grid:
         """The combinations in ``grid_index`` order: the last axis changes fastest."""
         return [dict(zip(self.axes, values)) for values in product(*self.axes.values())]
 
+    def around(self, indexes: Sequence[int]) -> "Grid":
+        """The smallest grid that has this one's points at ``indexes``."""
+        chosen = [point for index, point in enumerate(self.points) if index in indexes]
+        axes = {
+            name: [value for value in values if any(point[name] == value for point in chosen)]
+            for name, values in self.axes.items()
+        }
+        return replace(self, axes=axes)
+
 
 _LAYER_SIZES = (10, 20, 30)
 _LAYER_SHAPES = (*product(_LAYER_SIZES), *product(_LAYER_SIZES, repeat=2))

@@ -73,6 +73,10 @@ class Shared(Generic[T]):
         """The value, unpacked once per task."""
         return pickle.loads(self._broadcast.value)
 
+    def __getstate__(self) -> dict:
+        """Tasks get the broadcast alone, even if the value has been unpacked here."""
+        return {"_broadcast": self._broadcast}
+
     def close(self) -> None:
         """Free the broadcast; no task may read it afterwards."""
         self._broadcast.destroy()
