@@ -144,7 +144,8 @@ def _scores_of(matrix: str, prefix: str) -> dict[str, Column]:
     }
 
 
-def _fits_at_once(examples: Examples, feature_sets: FeatureSets) -> int:
+def fits_at_once(examples: Examples, feature_sets: FeatureSets) -> int:
+    """How many fits can keep their own copy of the training rows at the same time."""
     row_bytes = 8 * max(map(len, feature_sets.values())) + 64
     room = CACHE_BYTES_PER_CORE * examples.spark.sparkContext.defaultParallelism
     return max(1, room // max(1, examples.n_rows * row_bytes))
@@ -168,7 +169,7 @@ def _predict_with_trees(
             nodes = save_model(spark, learner.fit(training[name]), f"{folder}/{learner.uid}")
             return Router.of(nodes.toArrow())
 
-        grown = in_parallel(spark, grow, fits, _fits_at_once(examples, feature_sets))
+        grown = in_parallel(spark, grow, fits, fits_at_once(examples, feature_sets))
     routers = dict(zip(fits, grown))
 
     predicted = {}
@@ -216,7 +217,7 @@ def _predict_with_perceptrons(
         learner.setParams(predictionCol=output, rawPredictionCol="", probabilityCol="")
         return learner.fit(training[name])
 
-    trained = in_parallel(examples.spark, train, fits, _fits_at_once(examples, feature_sets))
+    trained = in_parallel(examples.spark, train, fits, fits_at_once(examples, feature_sets))
     for (name, _), model in zip(fits, trained):
         predicted[name] = model.transform(predicted[name])
     predictions = F.array(*outputs).cast("array<int>")
