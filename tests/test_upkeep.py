@@ -10,7 +10,7 @@ from tests import made_up
 from tests.comparing import assert_same_rows, baseline_f1_of, f1_of, matrix_of
 from tests.made_up import NAN, NOON, message, report
 from wreckoner.jobs import saved_models, upkeep
-from wreckoner.operators.learning import boosting, refreshing, unfinished
+from wreckoner.operators.learning import boosting, classifiers, refreshing, unfinished
 from wreckoner.operators.learning.boosted_files import load_booster
 from wreckoner.operators.learning.examples import Examples
 from wreckoner.operators.learning.tuning import search
@@ -65,6 +65,18 @@ def test_missing_points_are_logged_once_with_the_scores_of_a_whole_search(
     assert sorted(row.trial_id for row in written.collect()) == ids
 
 
+def test_a_missing_network_shape_keeps_its_place_in_the_grid(spark, tmp_path, monkeypatch):
+    networks = grids.Grid("perceptron", {"hidden_layers": ((2,), (3, 2))})
+    monkeypatch.setattr(grids, "STANDARD_GRIDS", (networks,))
+    monkeypatch.setattr(classifiers, "PERCEPTRON_ITERATIONS", 3)
+    log = [trial(1, 1, "state_only", 0, 0.5) | {"classifier": "perceptron"}]
+    reports = made_up.learnable_reports(100)
+    folder = made_up.write_tables(tmp_path, accidents=reports, grid_trials=log)
+    (added,) = upkeep.finish_grid_points(spark, folder).collect()
+    assert (added.grid_index, added.hidden_layers, added.n_rows) == (1, [3, 2], 100)
+    assert added.testing_f1 == pytest.approx(f1_of(added.confusion))
+
+
 def test_points_without_test_rows_get_no_scores(spark, tmp_path):
     log = [trial(1, 1, "all", 0, None)]
     folder = made_up.write_tables(tmp_path, accidents=[report("R")], grid_trials=log)
