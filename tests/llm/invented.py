@@ -25,6 +25,11 @@ def prose(rng: random.Random, n_lines: int) -> str:
     return "\n".join(lines(rng, n_lines))
 
 
+def passage_of(rng: random.Random, n_words: int, n_lines: int) -> str:
+    drawn = words(rng, n_words)
+    return "\n".join(" ".join(drawn[line::n_lines]) for line in range(n_lines))
+
+
 def documents(spark, rows, more: str = ""):
     """Rows of doc_id, text and the ``more`` columns, over several partitions."""
     return small_table(spark, rows, ", ".join(filter(None, ["doc_id long, text string", more])))

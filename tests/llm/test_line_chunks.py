@@ -1,10 +1,11 @@
 import random
-from collections import Counter
-from itertools import pairwise
+from collections import Counter, defaultdict
 
 import xxhash
+from pyspark.sql import functions as F
 
-from tests.llm.invented import documents, lines, prose
+from tests.llm.invented import documents, lines, passage_of, prose
+from wreckoner.llm import line_chunks
 from wreckoner.llm.line_chunks import remove_repeated_chunks
 
 
@@ -12,26 +13,26 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-def chunks_of(text):
-    own = text.split("\n")
-    hashes = [0, *(xxhash.xxh64_intdigest(line.encode(), seed=42) for line in own)]
-    rolling = [signed(b ^ (a << 1 | a >> 63) % 2**64) for a, b in pairwise(hashes)]
-    cuts = [n for n in range(2, len(own) - 1) if rolling[n - 1] < min(rolling[n - 2], rolling[n])]
-    return [own[start:end] for start, end in pairwise([0, *cuts, len(own)])]
+def common_run(own, start, other, other_start):
+    limit = min(len(own) - start, len(other) - other_start)
+    length = next((n for n in range(limit) if own[start + n] != other[other_start + n]), limit)
+    return own[start : start + length]
 
 
 def one_by_one(rows):
     def order(row):
         return row[0] is None, row[0], signed(xxhash.xxh64_intdigest(row[1].encode(), seed=42))
 
-    seen, results = set(), {}
+    seen, results = defaultdict(list), {}
     for doc_id, text in sorted({row for row in rows if row[1] is not None}, key=order):
-        kept = []
-        for chunk in chunks_of(text):
-            content = "\n".join(chunk)
-            if len(chunk) < 2 or len(content) < 40 or content not in seen:
-                kept += chunk
-            seen.add(content)
+        own, removed = text.split("\n"), set()
+        for start, line in enumerate(own):
+            run = max((common_run(own, start, *place) for place in seen[line]), key=len, default=[])
+            content = "\n".join(run)
+            if (len(run) >= 2 and len(content) >= 40) or len(content.split()) > 50:
+                removed.update(range(start, start + len(run)))
+            seen[line].append((own, start))
+        kept = [line for n, line in enumerate(own) if n not in removed]
         n_lines = text.count("\n") + 1
         results[doc_id, text] = (doc_id, "\n".join(kept), n_lines, n_lines - len(kept))
     return [results.get(row, (row[0], None, 0, 0)) for row in rows]
@@ -63,6 +64,28 @@ def test_a_shifted_passage_goes_and_own_lines_stay(spark):
         assert [line for line in kept if line not in passage] == before + after
 
 
+def test_passages_of_over_fifty_words_go_whole_among_any_neighbours(spark):
+    rng, texts, expected = random.Random(4), [], []
+    for n_words, n_lines in [(50, 1), *((51, n) for n in (1, 2, 3, 4, 5, 6, 51))]:
+        passage = passage_of(rng, n_words, n_lines)
+        for copy in range(9):
+            before, after = lines(rng, copy % 3), lines(rng, copy // 3)
+            texts.append("\n".join([*before, passage, *after]))
+            expected.append("\n".join(before + after) if copy and n_words > 50 else texts[-1])
+    result = sorted(remove_repeated_chunks(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in result] == expected
+
+
+def test_bytes_decide_when_all_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "_rolling_hash", lambda chunk: F.lit(0))
+    rng = random.Random(5)
+    pool = ["", "", "a", "é😀" * 9, "b" * 19, "c" * 20, *lines(rng, 2), passage_of(rng, 51, 1)]
+    rows = [(n, "\n".join(rng.choices(pool, k=rng.randint(1, 12)))) for n in range(100)]
+    rows += [(100, "\n" * 40), (101, "\n" * 39), (102, "\n" * 40)]
+    result = remove_repeated_chunks(documents(spark, rows)).collect()
+    assert sorted(map(tuple, result)) == one_by_one(rows)
+
+
 def test_single_lines_go_only_on_request(spark):
     first, repeated, last = lines(random.Random(3), 3)
     docs = documents(spark, [(1, f"{first}\n{repeated}"), (2, f"{repeated}\n{last}")])

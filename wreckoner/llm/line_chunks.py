@@ -1,16 +1,15 @@
 """Removing repeated runs of lines from a corpus, with Spark's built-in functions alone.
 
-Texts are cut into chunks of whole lines wherever a rolling hash of the last few lines has a local
-minimum. The cuts depend only on the lines around them, so a passage is cut alike wherever it is
-pasted, and an inserted line disturbs only its own surroundings.
+Every line opens one chunk and closes one: the shortest runs from it, downwards and upwards, that
+are long enough to be removed. These chunks overlap, and those inside a longer run cover all of it,
+so a passage is found whole whatever lines stand around it.
 
-Chunks are grouped by their bytes, the hash serving only to make unequal ones cheap to tell apart.
+A chunk whose rolling hash occurs only once is no repeat. The others are grouped by their bytes.
 Each group is reduced to its first occurrence before the shuffle, so a passage in a third of all
-documents costs no more than a rare one. The survivors are then put back together.
+documents costs no more than a rare one. The lines of all later occurrences go.
 """
 
-from functools import reduce
-from operator import and_
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +20,14 @@ _COUNTS = ("n_lines", "n_removed_lines")
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, min_lines: int = 2, min_chars: int = 40
+    docs: DataFrame, *, min_lines: int = 2, min_chars: int = 40, min_words: int = 51
 ) -> DataFrame:
-    """Remove from each ``text`` the chunks that occur earlier in the corpus.
+    """Remove from each ``text`` the runs of whole lines that occur earlier in the corpus.
 
-    Earlier means in a smaller ``doc_id`` (null last), or higher up in the same text. Chunks have
-    at least ``min_lines`` lines, nearly twice that on average, and the hash rolls over ``window``
-    lines. Texts with fewer lines, and chunks of under ``min_chars`` code points, always stay.
-    A passage goes as far as it covers whole chunks, so its first and last lines may remain. Where
-    lines are whole paragraphs, ``min_lines=1`` also removes those that repeat on their own.
+    Earlier means in a smaller ``doc_id`` (null last), or starting higher up in the same text. A
+    repeated run goes, from its first line to its last, if it has at least ``min_words`` words, or
+    at least ``min_lines`` lines and ``min_chars`` code points. Words end at ASCII white space.
+    ``min_lines=1`` also removes lines of fewer words that repeat on their own.
 
     Every row is returned, with ``n_lines`` (before) and ``n_removed_lines``. Lines end at line
     feeds. A null text stays null and has no lines; one that loses all its lines becomes empty.
@@ -37,63 +35,83 @@ def remove_repeated_chunks(
     id are ordered by their hash. Texts may have any length.
     """
     rows = docs.select(whole_row(docs, without=_COUNTS), _document().alias("document"), "text")
-    chunks = line_chunks(rows.select("document", "text"), window, min_lines)
-
-    place = F.struct("document", "first_line", "n_lines")
-    removable = (F.col("n_lines") >= min_lines) & (F.length("chunk") >= min_chars)
-    survivors = (
-        chunks.groupBy(F.xxhash64("chunk"), "chunk", F.when(~removable, place))
-        .agg(F.min(place).alias("place"))
-        .select("place.*", "chunk")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("first_line", "chunk")))
-    rebuilt = (
-        survivors.repartition("document")
-        .groupBy("document")
-        .agg(F.array_join(in_order["chunk"], "\n").alias("kept"), F.sum("n_lines").alias("n_kept"))
+    # All three passes below read this one shuffle of the texts.
+    texts = (
+        line_chunks(rows.select("document", "text"), min_lines, min_chars, min_words)
+        .repartition("document")
+        .dropDuplicates(["document"])
     )
 
-    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    without_text = rows.select(
-        F.col("row").withField("text", F.left("text", F.lit(0))).alias("row"),
+    hashed = texts.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    suspects = _without(texts, _first_occurrences(hashed, _rolling_hash).where("n_equal = 1"))
+    firsts = _first_occurrences(suspects, lambda chunk: _text_of(_line_numbers(chunk)))
+    repeats = _without(suspects, firsts)
+
+    removed = F.flatten(F.transform("chunks", _line_numbers))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    rebuilt = repeats.withColumn("kept", kept).select(
         "document",
-        F.coalesce(n_breaks + 1, F.lit(0)).cast("long").alias("n_lines"),
+        _text_of(F.col("kept")).alias("text"),
+        F.size("lines").alias("n_lines"),
+        (F.size("lines") - F.size("kept")).alias("n_removed_lines"),
     )
-    n_removed = F.col("n_lines") - F.coalesce("n_kept", F.lit(0))
+
+    without_text = rows.select(F.col("row").withField("text", F.lit("")).alias("row"), "document")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in _COUNTS]
     return (
         without_text.join(rebuilt, "document", "left")
-        .withColumn("row", F.col("row").withField("text", F.coalesce("kept", "row.text")))
-        .select("row.*", "n_lines", n_removed.alias("n_removed_lines"))
+        .withColumn("row", F.col("row").withField("text", F.col("text")))
+        .select("row.*", *counts)
     )
 
 
-def line_chunks(texts: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """Cut the ``text`` of each ``document`` into rows of first_line, n_lines and chunk."""
-    if window < 1 or min_lines < 1:
-        raise ValueError("the window and the chunks need one line or more")
-    lines, rolling, cuts = F.col("lines"), F.col("rolling"), F.col("cuts")
-    n_lines = F.size(lines)
-
-    def is_cut(n_before: Column) -> Column:
-        own = F.get(rolling, n_before - 1)
-        steps = [step for step in range(1 - min_lines, min_lines) if step]
-        lower = (own < F.get(rolling, n_before - 1 + step) for step in steps)
-        return reduce(and_, lower, n_before.between(min_lines, n_lines - min_lines))
+def line_chunks(texts: DataFrame, min_lines: int, min_chars: int, min_words: int) -> DataFrame:
+    """Split the ``text`` of each ``document`` into ``lines``, and list its overlapping ``chunks``.
 
-    def chunk(start: Column, end: Column) -> Column:
-        # Inside a lambda, slice() would copy all lines of the text for every chunk.
-        own_lines = F.transform(F.sequence(start, end - 1), lambda line: F.get(lines, line))
-        content = F.array_join(own_lines, "\n").alias("chunk")
-        return F.struct(start.alias("first_line"), (end - start).alias("n_lines"), content)
-
-    chunks = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, n_lines), chunk)
+    A chunk is a long: its first line in the upper half and its number of lines in the lower.
+    Spark's set operations on arrays take linear time for numbers, but quadratic time for structs.
+    """
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be one or more")
+    last_line = F.size("lines") - 1
+    # Line feeds count as code points, so even empty lines make a chunk within this distance.
+    reach = max(min_lines, min_chars)
+
+    def run(n_lines: Column, n_chars: Column, n_words: Column) -> Column:
+        return F.struct(n_lines.alias("lines"), n_chars.alias("chars"), n_words.alias("words"))
+
+    def is_enough(size: Column) -> Column:
+        by_lines = (size["lines"] >= min_lines) & (size["chars"] >= min_chars)
+        return by_lines | (size["words"] >= min_words)
+
+    def extended(size: Column, line: Column) -> Column:
+        n_chars, n_words = F.get("n_chars", line), F.get("n_words", line)
+        return run(size["lines"] + 1, size["chars"] + 1 + n_chars, size["words"] + n_words)
+
+    def grow(size: Column, line: Column) -> Column:
+        return F.when(is_enough(size), size).otherwise(extended(size, line))
+
+    def chunk(line: Column, step: int) -> Column:
+        empty = run(F.lit(0), F.lit(-1), F.lit(0))
+        farthest = F.least(F.greatest(line + step * reach, F.lit(0)), last_line)
+        searched = F.aggregate(
+            F.sequence(line, farthest), empty, grow, lambda s: F.when(is_enough(s), s["lines"])
+        )
+        # The search cannot stop early, so the usual lengths are tried before it.
+        one = extended(empty, line)
+        two = extended(one, line + step)
+        n_lines = F.when(is_enough(one), 1).when(is_enough(two), 2).otherwise(searched)
+        first_line = line if step > 0 else line - n_lines + 1
+        return F.shiftleft(first_line.cast("long"), 32) + n_lines
+
+    opened = F.transform("lines", lambda _, line: chunk(line, 1))
+    closed = F.transform("lines", lambda _, line: chunk(line, -1))
     return (
         texts.where(F.col("text").isNotNull())
         .select("document", F.split("text", "\n").alias("lines"))
-        .withColumn("hashes", F.transform(lines, lambda line: F.xxhash64(line)))
-        .withColumn("rolling", _rolling_hashes(F.col("hashes"), window))
-        .withColumn("cuts", F.filter(F.sequence(F.lit(1), n_lines), is_cut))
-        .select("document", F.inline(chunks))
+        .withColumn("n_chars", F.transform("lines", lambda s: F.length(s)))
+        .withColumn("n_words", F.transform("lines", lambda s: F.regexp_count(s, F.lit(r"\S+"))))
+        .select("document", "lines", F.array_compact(F.array_union(opened, closed)).alias("chunks"))
     )
 
 
@@ -104,15 +122,39 @@ def _document() -> Column:
     )
 
 
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """A cyclic polynomial hash of each line and the lines before it, ``window`` in all."""
+def _first_occurrences(texts: DataFrame, key: Callable[[Column], Column]) -> DataFrame:
+    """Of the chunks with one ``key``, the earliest (document, chunk) and their count, n_equal."""
+    keyed = F.transform("chunks", lambda own: F.struct(own.alias("chunk"), key(own).alias("key")))
+    return (
+        texts.select("document", F.inline(keyed))
+        .groupBy("key")
+        .agg(F.min(F.struct("document", "chunk")).alias("place"), F.count("*").alias("n_equal"))
+        .select("place.*", "n_equal")
+    )
+
+
+def _without(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Take rows of document and chunk out of the ``chunks`` of ``texts``."""
+    listed = places.groupBy("document").agg(F.collect_list("chunk").alias("listed"))
+    rest = F.coalesce(F.array_except("chunks", "listed"), "chunks")
+    return texts.join(listed, "document", "left").withColumn("chunks", rest).drop("listed")
+
+
+def _line_numbers(chunk: Column) -> Column:
+    first_line = F.shiftright(chunk, 32).cast("int")
+    return F.sequence(first_line, first_line + chunk.bitwiseAND(2**32 - 1).cast("int") - 1)
+
+
+def _text_of(line_numbers: Column) -> Column:
+    # Inside a lambda, slice() would copy all lines of the text for every chunk.
+    return F.array_join(F.transform(line_numbers, lambda line: F.get("lines", line)), "\n")
+
+
+def _rolling_hash(chunk: Column) -> Column:
+    """A cyclic polynomial hash of the ``hashes`` of a chunk's lines."""
 
-    def roll(_: Column, line: Column) -> Column:
-        ages = [F.coalesce(F.get(hashes, line - age), F.lit(0)) for age in range(window)]
-        rotated = [
-            F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, (64 - age) % 64))
-            for age, value in enumerate(ages)
-        ]
-        return reduce(lambda mixed, value: mixed.bitwiseXOR(value), rotated)
+    def roll(mixed: Column, line: Column) -> Column:
+        rotated = F.shiftleft(mixed, 1).bitwiseOR(F.shiftrightunsigned(mixed, 63))
+        return rotated.bitwiseXOR(F.get("hashes", line))
 
-    return F.transform(hashes, roll)
+    return F.aggregate(_line_numbers(chunk), F.lit(0).cast("long"), roll)
