@@ -26,7 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of lines and update ``n_chars``. Documents that lose every line go."""
+    """Remove repeated runs of lines and update ``n_chars``. Documents that lose every line go.
+
+    A run of over 50 words, even a single line, remains only where it first occurs.
+    """
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", whole_row(docs, ["text"])))
     kept = cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines")
     return kept.select("row.*", "text").withColumn("n_chars", F.length("text")).to(docs.schema)

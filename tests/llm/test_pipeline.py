@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.invented import documents, prose, words
+from tests.llm.invented import documents, lines, passage_of, prose, words
 from wreckoner.sources.storage import write_table
 from wreckoner.sources.tables import small_table
 
@@ -44,6 +44,20 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in results[4] if row.piece == 0) == mixed
 
 
+def test_a_short_shared_passage_remains_only_in_the_first_document(spark, tmp_path):
+    rng, texts, expected = random.Random(2), [], []
+    for n_lines in (1, 2, 3):
+        passage = passage_of(rng, 51, n_lines)
+        for copy in range(6):
+            before, after = lines(rng, copy), lines(rng, 5 - copy)
+            texts.append("\n".join([*before, passage, *after]))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    docs = write_tables(spark, tmp_path, enumerate(texts), [])
+    stage = dict(corpus_pipeline.STAGES)["line_dedup"]
+    result = sorted(stage(spark, docs, str(tmp_path)).collect())
+    assert [(row.text, row.n_chars) for row in result] == [(text, len(text)) for text in expected]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
