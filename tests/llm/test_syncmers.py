@@ -51,6 +51,29 @@ def test_likeness_follows_the_shared_part(spark):
         assert (len(set(result[n].fingerprints)) == 1) == ((one or "") == (two or ""))
 
 
+def test_short_texts_are_nearer_to_an_edited_copy_than_to_another_text(spark):
+    rng, rows = random.Random(4), []
+    for length in [*range(30, 101)] * 5:
+        text, other = prose(rng, 9)[:length], prose(rng, 9)[:length]
+        rows.append((len(rows), text, text[: length - length // 3] + other[: length // 3], other))
+    docs = documents(spark, rows, "edited string, other string")
+    likeness = compare_texts("text", "edited", "other")["likeness"]
+    passages = shared_passages(fingerprint("text"), fingerprint("edited"))
+    for (near_edited, near_other), shared in docs.select(likeness, passages).collect():
+        assert near_edited > max(near_other, 0.25)
+        assert any(start == other_start for start, other_start, _ in shared)
+
+
+def test_a_passage_that_is_half_of_both_texts_is_found_at_any_length(spark):
+    rng, rows = random.Random(5), []
+    for length in range(2, 160):
+        shared, before, after = (prose(rng, 12)[:length] for _ in range(3))
+        rows.append((length, before + shared, shared + after, shared))
+    docs = documents(spark, rows, "moved string, alone string")
+    found = docs.select(compare_texts("text", "moved", "alone")["likeness"]).collect()
+    assert all(min(likeness) > 0 for (likeness,) in found)
+
+
 def test_stored_fingerprints_locate_a_moved_passage(spark):
     rng = random.Random(3)
     passage, before, after = prose(rng, 10), prose(rng, 7) + "<", ">" + prose(rng, 12)

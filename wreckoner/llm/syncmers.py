@@ -5,6 +5,10 @@ its start or its end. Nothing outside the window has a say, so a passage has the
 wherever it is copied. Anchors are at most ``k - s`` apart: texts that share ``2k - s - 1`` code
 points always share one. Matching anchors that keep the same distance line up into passages.
 
+A text of under twice that length also gets anchors of half the width, and so on. Two texts are
+compared at the finest width that both have, so a passage that makes up half of each, and has two
+code points or more, is always found.
+
 Null counts as the empty text. Texts of any length are read whole, each row is handled on its own,
 and nothing is shuffled.
 """
@@ -32,26 +36,36 @@ _PASSAGES = pa.list_(pa.struct(dict.fromkeys(("start", "other_start", "length"),
 
 
 class Fingerprint(NamedTuple):
-    """The anchors of a text in order: their common width, their hashes and where they start."""
+    """The anchors of a text in order: their common width, their hashes and where they start.
+
+    For a short text, ``finer`` holds the anchors of the next smaller width.
+    """
 
     width: int
     hashes: np.ndarray
     starts: np.ndarray
+    finer: "Fingerprint | None" = None
 
     def encoded(self) -> str:
-        """Base64 of the width, four bytes per hash, and one byte per step between anchors."""
+        """Base64 of the width, four bytes per hash, and one byte per step between anchors.
+
+        Finer anchors follow after a dot.
+        """
         steps = self.starts.astype(np.uint8)
         steps[1:] -= steps[:-1].copy()
         data = bytes([self.width]) + self.hashes.astype("<u4").tobytes() + steps.tobytes()
-        return base64.b64encode(data).decode()
+        own = base64.b64encode(data).decode()
+        return f"{own}.{self.finer.encoded()}" if self.finer else own
 
     @classmethod
     def decoded(cls, encoded: str) -> "Fingerprint":
         """The inverse of ``encoded``."""
-        data = base64.b64decode(encoded)
+        own, _, rest = encoded.partition(".")
+        data = base64.b64decode(own)
         count = len(data) // 5
         steps = np.frombuffer(data[1 + 4 * count :], np.uint8)
-        return cls(data[0], np.frombuffer(data[1 : 1 + 4 * count], "<u4"), steps.cumsum(dtype=int))
+        hashes = np.frombuffer(data[1 : 1 + 4 * count], "<u4")
+        return cls(data[0], hashes, steps.cumsum(dtype=int), cls.decoded(rest) if rest else None)
 
 
 @dataclass(frozen=True)
@@ -66,7 +80,15 @@ class Syncmers:
             raise ValueError("closed syncmers need 0 < s < k < 256")
 
     def of(self, text: str) -> Fingerprint:
-        """The anchors of ``text``. One too short to have any is a single anchor itself."""
+        """The anchors of ``text``, with finer ones as long as half of it could hold none."""
+        anchors = self._anchors(text)
+        half = (self.k + 1) // 2
+        if half < 2 or len(text) >= 2 * (2 * self.k - self.s - 1):
+            return anchors
+        return anchors._replace(finer=Syncmers(half, min(self.s, half - 1)).of(text))
+
+    def _anchors(self, text: str) -> Fingerprint:
+        """The anchors of width ``k``. A text too short to have any is a single anchor itself."""
         if len(text) >= self.k:
             inner = self.inner_hashes(text)
             last = self.k - self.s
@@ -143,8 +165,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _finest(one: Fingerprint, other: Fingerprint) -> tuple[Fingerprint, Fingerprint]:
+    """Both texts' anchors of the smallest width that they have in common."""
+    while one.finer and other.finer:
+        one, other = one.finer, other.finer
+    return one, other
+
+
 def _passages(one: Fingerprint, other: Fingerprint) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pair the n-th occurrences of equal anchors, and join pairs that touch at the same shift."""
+    one, other = _finest(one, other)
     _, mine, theirs = np.intersect1d(
         _numbered(one.hashes), _numbered(other.hashes), assume_unique=True, return_indices=True
     )
@@ -168,6 +198,7 @@ def _numbered(hashes: np.ndarray) -> np.ndarray:
 
 
 def _likeness(one: Fingerprint, other: Fingerprint) -> float:
+    one, other = _finest(one, other)
     starts, other_starts, lengths = _passages(one, other)
     if not len(lengths):
         return 0.0
