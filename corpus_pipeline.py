@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of tables. All but the last return documents; the last returns where each piece of a document lies
-in the sequences. The operators' docstrings say what becomes of null, empty and repeated rows, and
-an empty table passes through all stages.
+of tables. All but the last return documents; the last returns the token ids of each piece of a
+document, and where it lies in the sequences. The operators' docstrings say what becomes of null,
+empty and repeated rows, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from wreckoner.llm.jaccard import drop_near_duplicates
 from wreckoner.llm.jobs import SEQUENCE_LENGTH, SOURCE_WEIGHTS
 from wreckoner.llm.line_chunks import remove_repeated_chunks
 from wreckoner.llm.mixing import mix_sources
-from wreckoner.llm.packing import plan_sequences
+from wreckoner.llm.packing import pack_documents
 from wreckoner.llm.quality import co_train
 from wreckoner.sources.storage import output_folder, write_table
 from wreckoner.sources.tables import read_table
@@ -46,8 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, and place its pieces in sequences."""
-    return plan_sequences(docs, SEQUENCE_LENGTH)
+    """Tokenize every row, copies included, and place its pieces in sequences, with their ids."""
+    return pack_documents(docs, SEQUENCE_LENGTH)
 
 
 STAGES = [

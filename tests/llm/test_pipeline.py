@@ -1,8 +1,13 @@
 import random
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.invented import documents, lines, passage_of, prose, words
+from tests.llm.test_packing import definition
+from wreckoner.llm.packing import assemble_sequences
 from wreckoner.sources.storage import write_table
 from wreckoner.sources.tables import small_table
 
@@ -58,6 +63,23 @@ def test_a_short_shared_passage_remains_only_in_the_first_document(spark, tmp_pa
     assert [(row.text, row.n_chars) for row in result] == [(text, len(text)) for text in expected]
 
 
+def test_the_last_stage_holds_the_tokens_of_every_sequence(spark, tmp_path, as_if_large):
+    rng = random.Random(3)
+    texts = [(n, prose(rng, n_lines)) for n, n_lines in enumerate((1, 20, 90, 600))]
+    texts += [texts[1], (2, prose(rng, 5)), (None, prose(rng, 5)), (4, None)]
+    tokenizer, expected, found = Tokenizer.from_str(definition()), Counter(), Counter()
+    for doc_id, text in texts:
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)
+        expected.update((doc_id, ids[start : start + 4096]) for start in range(0, len(ids), 4096))
+
+    _, stage = corpus_pipeline.STAGES[-1]
+    placed = stage(spark, documents(spark, texts), str(tmp_path))
+    for row in assemble_sequences(placed).collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        found.update(zip(row.doc_ids, (tuple(piece.tolist()) for piece in pieces)))
+    assert found == expected
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

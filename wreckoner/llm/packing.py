@@ -67,6 +67,18 @@ def plan_sequences(docs: DataFrame, capacity: int) -> DataFrame:
         return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def pack_documents(docs: DataFrame, capacity: int) -> DataFrame:
+    """The rows of ``plan_sequences`` with their ``ids``, ready for ``assemble_sequences``.
+
+    The ids are joined to the finished layout, so that no Python worker holds a whole shard's.
+    """
+    numbered = token_pieces(docs, capacity).withColumn("serial", F.monotonically_increasing_id())
+    with session_setting(docs.sparkSession, *_SMALL_BATCHES):
+        pieces = checkpointed(numbered)
+    layout = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return layout.join(pieces.select("serial", "ids"), "serial").drop("serial")
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Join packed pieces into one row per sequence: its ids, and the doc_ids and offsets in it."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id")))
