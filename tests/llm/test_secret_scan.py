@@ -26,7 +26,7 @@ FRAGMENTS = (
 
 def pattern_spans(text):
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -52,6 +52,14 @@ def test_pattern_spans_equal_a_plain_search(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
 
 
+def test_a_listed_assignment_runs_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    texts = ['😀 my_Token" : "madeup" token=short', "secret=" + "ab" * 12]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in found] == ["assign:5:21", "assign:0:31,hex:7:31"]
+    assert found[0].base_sha256 == hashlib.sha256(b"assign:5:21").hexdigest()
+
+
 def test_random_strings_are_found_and_public_ones_are_not(spark):
     rng = random.Random(2)
     keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(200)]

@@ -55,6 +55,7 @@ def find_secrets(
     vocabulary: str = "byte_bpe_50k.tiktoken",
     min_length: int = 20,
     chars_per_token: float = 2.0,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the spans (kind, start, end) of each ``text`` that look like credentials.
 
@@ -62,6 +63,7 @@ def find_secrets(
     password), ``access`` (an access key id), ``hex`` (24 or more lower-case hex digits) and
     ``random``: any other run of ``min_length`` or more key characters that is no known digest or
     identifier and takes fewer than ``chars_per_token`` characters per token of ``vocabulary``.
+    With ``whole_assignments``, an ``assign`` span begins at the name instead of the value.
 
     Spans count code points, end exclusively, and are ordered by start, then by kind as above.
     Null and empty texts have none. Texts of any length are scanned whole, and each row is scanned
@@ -71,7 +73,7 @@ def find_secrets(
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(ranks.value, min_length, chars_per_token)
+        scanner = _Scanner(ranks.value, min_length, chars_per_token, whole_assignments)
         for batch in batches:
             yield from map(scanner.scan, text_slices(batch))
 
@@ -79,13 +81,16 @@ def find_secrets(
 
 
 class _Scanner:
-    def __init__(self, rank_file: bytes, min_length: int, chars_per_token: float):
+    def __init__(
+        self, rank_file: bytes, min_length: int, chars_per_token: float, whole_assignments: bool
+    ):
         entries = map(bytes.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._encoding = tiktoken.Encoding(
             "secrets", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self._chars_per_token = chars_per_token
+        self._reported_group = 0 if whole_assignments else 1
         shapes = (_ASSIGNMENT, _ACCESS_KEY, _HEX_RUN, f"({_KEY_CHARACTER}{{{min_length},}}=?=?)")
         self._patterns = {
             kind: re.compile(shape, re.ASCII)
@@ -102,9 +107,11 @@ class _Scanner:
         return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
 
     def _spans(self, kind: str, text: str, earlier: list[Span]) -> list[Span]:
-        places = [match.span(1) for match in self._patterns[kind].finditer(text)]
+        matches = self._patterns[kind].finditer(text)
         if kind != RANDOM_KIND:
-            return [(kind, start, end) for start, end in places if end - start >= _SHORTEST_VALUE]
+            long_enough = (match for match in matches if len(match[1]) >= _SHORTEST_VALUE)
+            return [(kind, *match.span(self._reported_group)) for match in long_enough]
+        places = [match.span(1) for match in matches]
         reported = bytearray(len(text))
         for _, start, end in earlier:
             reported[start:end] = b"\1" * (end - start)
