@@ -187,6 +187,21 @@ def test_a_model_is_the_same_when_models_take_turns(examples, alone, monkeypatch
     assert np.array_equal(np.stack(second.predictions), np.stack(alone.predictions))
 
 
+def test_passes_read_rows_with_equal_bins_and_label_once(examples, monkeypatch):
+    train, sizes = boosting._train, []
+
+    def measure_and_train(models, shards, *others):
+        sizes.append(shards.agg(F.sum(F.length("labels"))).first()[0])
+        train(models, shards, *others)
+
+    monkeypatch.setattr(boosting, "_train", measure_and_train)
+    rows = fitted(examples, {"flag": ("junction",)}, [point(1, 2)])["flag"]
+    trained = rows[rows.split == "train"]
+    assert sizes == [len(trained.groupby(["junction", "label"]))]
+    for _, alike in trained.groupby("junction"):
+        assert set(np.stack(alike.predictions)[:, 0]) == set(alike.label.mode())
+
+
 def test_the_best_category_split_of_two_labels_is_found():
     rng = np.random.default_rng(6)
     codes = rng.integers(0, 7, 3000)
