@@ -202,6 +202,28 @@ def test_passes_read_rows_with_equal_bins_and_label_once(examples, monkeypatch):
         assert set(np.stack(alike.predictions)[:, 0]) == set(alike.label.mode())
 
 
+def test_histograms_of_common_and_rare_bins_give_the_sums_of_the_rows():
+    rng = np.random.default_rng(7)
+    values = np.column_stack([rng.integers(0, 9, (500, 2)), rng.random(500) < 0.1])
+    labels = np.where(values[:, 2], 3, rng.integers(0, 3, 500))
+    copies, bins = rng.integers(1, 4, 500), boosted_model.Bins([np.arange(8)] * 2 + [[0]], [])
+    model = boosted_model.BoostedModel(bins, 1, 0.1, growing=[boosted_model.Tree(1, bins)])
+    sums, _ = boosted_model.partial_sums(model, bins.of(values), labels, np.zeros((4, 500)), copies)
+    feature, _, residuals, weights, _ = boosted_model.best_splits(bins, sums)
+    sides = np.eye(2)[values[:, 2]] * copies[:, None]
+    assert feature.tolist() == [2]
+    assert np.array_equal(residuals[0], (np.eye(4)[labels] - 0.25).T @ sides)
+    assert np.array_equal(weights[0], 0.375 * sides.sum(axis=0))
+
+
+@pytest.mark.parametrize(
+    "n_rows, n_models, expected",
+    [(4_500_000, 12, (24, 1)), (450_000, 120, (2, 6)), (450_000, 1, (12, 1)), (9, 1, (2, 1))],
+)
+def test_few_shards_keep_twelve_cores_busy(n_rows, n_models, expected):
+    assert boosting._divide(n_rows, n_models, 12) == expected
+
+
 def test_the_best_category_split_of_two_labels_is_found():
     rng = np.random.default_rng(6)
     codes = rng.integers(0, 7, 3000)
