@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -77,6 +78,22 @@ def test_a_missing_network_shape_keeps_its_place_in_the_grid(spark, tmp_path, mo
     assert added.testing_f1 == pytest.approx(f1_of(added.confusion))
 
 
+def test_tree_searches_run_side_by_side_when_no_two_forests_would_fit(spark, tmp_path, monkeypatch):
+    both_running = Barrier(2, timeout=60)
+
+    def meet_and_search(*arguments):
+        both_running.wait()
+        return search(*arguments)
+
+    monkeypatch.setattr(grids, "STANDARD_GRIDS", (ONE_TREE,))
+    monkeypatch.setattr(unfinished, "fits_at_once", lambda *_: 1)
+    monkeypatch.setattr(unfinished, "search", meet_and_search)
+    log = [trial(1, 1, "state_only", 0, None), trial(2, 1, "location_only", 0, None)]
+    reports = made_up.learnable_reports(99)
+    folder = made_up.write_tables(tmp_path, accidents=reports, grid_trials=log)
+    assert [row.n_rows for row in upkeep.finish_grid_points(spark, folder).collect()] == [99, 99]
+
+
 def test_points_without_test_rows_get_no_scores(spark, tmp_path):
     log = [trial(1, 1, "all", 0, None)]
     folder = made_up.write_tables(tmp_path, accidents=[report("R")], grid_trials=log)
