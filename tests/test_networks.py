@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tests import made_up
 from wreckoner.operators.learning import classifiers, networks
@@ -52,6 +53,22 @@ def test_all_networks_of_a_search_share_their_passes(examples, monkeypatch):
     assert company[:7] == [2] * 7
 
 
+def test_a_pass_takes_a_task_per_core_and_gives_the_same_on_any_number(examples, monkeypatch):
+    monkeypatch.setattr(classifiers, "FEWEST_ROWS_FOR_SHARED_PASSES", 0)
+    expected, frames, n_tasks = weights(examples), type(examples.rows), set()
+    map_in_arrow = frames.mapInArrow
+
+    def count_and_map(frame, *arguments):
+        if "pack" in frame.columns:
+            n_tasks.add(frame.rdd.getNumPartitions())
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(frames, "mapInArrow", count_and_map)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    assert np.array_equal(weights(examples), expected)
+    assert n_tasks == {1}
+
+
 def test_the_descent_follows_a_curved_valley_to_its_lowest_point():
     descent = descend(np.array([-1.2, 1.0]), 100)
     x, y = next(descent)
