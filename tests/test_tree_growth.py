@@ -1,13 +1,16 @@
 """Trees that are grown together against MLlib's separate fits."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from tests import made_up
 from wreckoner.functions import scores
+from wreckoner.functions.splits import TRAIN_VALIDATION_TEST
 from wreckoner.operators.learning import classifiers
 from wreckoner.operators.learning.examples import Examples
-from wreckoner.operators.learning.tuning import search
+from wreckoner.operators.learning.tuning import search, search_with_validation
 from wreckoner.plans.grids import Grid
 from wreckoner.sources.tables import read_table
 
@@ -41,3 +44,13 @@ def test_trees_grown_together_equal_separate_fits(spark, tmp_path, monkeypatch,
         monkeypatch.setattr(DecisionTreeClassifier, "fit", fail)
         found = search(examples, features, GRID).table.collect()
     assert [{"train": row.training_confusion, "test": row.confusion} for row in found] == expected
+
+
+def test_a_validated_winner_is_tested_without_fitting_it_again(spark, tmp_path, monkeypatch):
+    grid = Grid("tree", {"max_depth": (0, 3), "min_instances": (1, 25)})
+    with made_up_examples(spark, tmp_path, 900) as examples:
+        examples = replace(examples, shares=TRAIN_VALIDATION_TEST)
+        with monkeypatch.context() as patch:
+            patch.setattr(DecisionTreeClassifier, "fit", fail)
+            best = search_with_validation(examples, FEATURES, grid).where("best_model = 1").first()
+        assert best.confusion == confusions(examples, FEATURES, best.asDict())["test"]
