@@ -1,5 +1,7 @@
 """Perceptrons trained in shared passes against MLlib's own fits."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -69,6 +71,21 @@ def test_a_pass_takes_a_task_per_core_and_gives_the_same_on_any_number(examples,
     assert n_tasks == {1}
 
 
+def test_networks_reuse_a_tasks_memory_without_disturbing_each_other():
+    rng, n_rows, room = np.random.default_rng(3), networks.ROWS_PER_PACK, networks._Room()
+    rows = rng.normal(size=(3, n_rows)), np.ones(n_rows), np.eye(4)[:, rng.integers(0, 4, n_rows)]
+    wide = networks._matrices([2, 40, 30, 4], rng.normal(size=1474))
+    narrow = networks._matrices([2, 5, 3, 9, 4], rng.normal(size=109))
+    expected = [networks._loss_and_gradient(own, *rows, networks._Room()) for own in (narrow, wide)]
+    networks._loss_and_gradient(wide, *rows, room)
+    tracemalloc.start()
+    found = [networks._loss_and_gradient(own, *rows, room) for own in (narrow, wide)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert all(map(np.array_equal, found, expected))
+    assert peak < np.empty((30, n_rows)).nbytes
+
+
 def test_the_descent_follows_a_curved_valley_to_its_lowest_point():
     descent = descend(np.array([-1.2, 1.0]), 100)
     x, y = next(descent)
