@@ -74,10 +74,6 @@ class Router:
                 nodes = parents[nodes]
         return sums / len(self.roots)
 
-    def cut_off(self, depth: int) -> np.ndarray:
-        """For each leaf position, the node that takes its place if growth stops at ``depth``."""
-        return stand_ins(self.roots, self.children.reshape(-1, 2), self.prediction, depth)
-
     def _descend(self, root: int, values: np.ndarray) -> np.ndarray:
         """Move all rows, the columns of ``values``, down one tree a level at a time."""
         rows = np.arange(values.shape[1])
@@ -93,28 +89,6 @@ class Router:
         return positions
 
 
-def stand_ins(
-    roots: np.ndarray, children: np.ndarray, prediction: np.ndarray, depth: int
-) -> np.ndarray:
-    """For each leaf position, the node that takes its place if growth stops at ``depth``.
-
-    As in MLlib, two sibling leaves with one prediction are merged into their parent.
-    """
-    levels, nodes = [], roots
-    while len(inner := nodes[children[nodes, 0] != nodes]):
-        levels.append(inner)
-        nodes = children[inner].ravel()
-    ends = np.ones(len(children), dtype=bool)
-    for inner in reversed(levels[:depth]):
-        left, right = children[inner].T
-        ends[inner] = ends[left] & ends[right] & (prediction[left] == prediction[right])
-    stand_in = np.arange(len(children))
-    for inner in levels:
-        merged = inner[ends[inner]]
-        stand_in[children[merged]] = stand_in[merged, None]
-    return stand_in
-
-
 def _pairs(positions: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """One number for each pair of node position and category code."""
     return positions.astype(np.int64) << 32 | codes.astype(np.int64)
