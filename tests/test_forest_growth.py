@@ -3,8 +3,10 @@
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from tests import made_up
 from tests.test_tree_growth import FEATURES, made_up_examples
 from wreckoner.functions import scores
+from wreckoner.jobs.training import publish_tuned_models
 from wreckoner.operators.learning import classifiers, forest_growth
 from wreckoner.operators.learning.tuning import search
 from wreckoner.plans.feature_sets import CONTINUOUS_FEATURES, STANDARD_FEATURES
@@ -51,3 +53,17 @@ def test_rows_and_nodes_that_take_turns_give_the_same_forests(
     with made_up_examples(spark, tmp_path, 2000) as examples:
         features = (*CONTINUOUS_FEATURES, "source_id", "state_id")
         assert_equal_to_separate_fits(examples, features, monkeypatch, maxMemoryInMB=1)
+
+
+def test_publishing_fits_only_the_winning_forest_on_its_own(spark, tmp_path, monkeypatch):
+    fit, fitted = RandomForestClassifier.fit, []
+
+    def note_and_fit(learner, rows):
+        fitted.append(learner)
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", note_and_fit)
+    folder = made_up.write_tables(tmp_path, accidents=made_up.learnable_reports(200))
+    published = publish_tuned_models(spark, folder, folder).orderBy("model_id").collect()
+    assert [model.num_trees for model in published] == [None, 20]
+    assert len(fitted) == 1
