@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from tests import made_up
 from tests.test_tree_growth import FEATURES, made_up_examples
 from wreckoner.functions import scores
-from wreckoner.jobs.training import publish_tuned_models
+from wreckoner.jobs.training import publish_tuned_models, tune_random_forest
 from wreckoner.operators.learning import classifiers, forest_growth
 from wreckoner.operators.learning.tuning import search
 from wreckoner.plans.feature_sets import CONTINUOUS_FEATURES, STANDARD_FEATURES
@@ -67,3 +67,17 @@ def test_publishing_fits_only_the_winning_forest_on_its_own(spark, tmp_path, mon
     published = publish_tuned_models(spark, folder, folder).orderBy("model_id").collect()
     assert [model.num_trees for model in published] == [None, 20]
     assert len(fitted) == 1
+
+
+def test_the_whole_forest_grid_takes_one_pass_per_level(spark, tmp_path, monkeypatch):
+    count, passes = forest_growth._count_labels, []
+
+    def note_and_count(*arguments):
+        passes.append(arguments)
+        return count(*arguments)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fail)
+    monkeypatch.setattr(forest_growth, "_count_labels", note_and_count)
+    folder = made_up.write_tables(tmp_path, accidents=made_up.learnable_reports(900))
+    assert tune_random_forest(spark, folder, folder).count() == 48
+    assert 0 < len(passes) <= 9
