@@ -2,15 +2,18 @@
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.test_tree_growth import FEATURES, made_up_examples
 from wreckoner.functions import scores
 from wreckoner.jobs.training import publish_tuned_models, tune_random_forest
-from wreckoner.operators.learning import classifiers, forest_growth
+from wreckoner.operators.learning import classifiers, forest_draws, forest_growth
 from wreckoner.operators.learning.tuning import search
 from wreckoner.plans.feature_sets import CONTINUOUS_FEATURES, STANDARD_FEATURES
 from wreckoner.plans.grids import Grid
+from wreckoner.sources.model_files import save_model
 
 GRID = Grid("forest", {"max_depth": (7,), "min_instances": (1, 4)}, training_scores=True)
 
@@ -81,3 +84,16 @@ def test_the_whole_forest_grid_takes_one_pass_per_level(spark, tmp_path, monkeyp
     folder = made_up.write_tables(tmp_path, accidents=made_up.learnable_reports(900))
     assert tune_random_forest(spark, folder, folder).count() == 48
     assert 0 < len(passes) <= 9
+
+
+def test_spark_itself_draws_the_rows_of_each_tree(spark, tmp_path):
+    # With a label for each row, a root's label counts say how often its tree took each row.
+    rows = spark.range(30, numPartitions=3).where("id div 10 != 1").toDF("label")
+    labelled = rows.withColumn("features", array_to_vector(F.lit([0.0])))
+    forest = RandomForestClassifier(numTrees=4, maxDepth=0, seed=7).fit(labelled)
+    roots = save_model(spark, forest, f"{tmp_path}/forest").orderBy("tree_no").collect()
+
+    drawn, counts = forest_draws.bootstrap(rows, 4, 7), [[0] * 30 for _ in roots]
+    for part, slot in drawn.select(F.spark_partition_id(), "slot").collect():
+        counts[slot % 4][10 * part + slot // 4] += 1
+    assert counts == [root.impurity_stats for root in roots]
