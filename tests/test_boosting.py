@@ -2,8 +2,10 @@
 
 import os
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +189,46 @@ def test_a_model_is_the_same_when_models_take_turns(examples, alone, monkeypatch
     assert np.array_equal(np.stack(second.predictions), np.stack(alone.predictions))
 
 
+def test_a_model_is_the_same_when_two_turns_run_side_by_side(examples, alone, monkeypatch):
+    train, both_begun = boosting._train, Barrier(2, timeout=60)
+
+    def meet_and_train(*arguments):
+        both_begun.wait()
+        train(*arguments)
+
+    monkeypatch.setattr(boosting, "_train", meet_and_train)
+    monkeypatch.setattr(boosting, "_divide", lambda *sizes: (2, 2))
+    points = [point(depth, rate=rate) for depth in (3, 2, 1, 4) for rate in (0.3, 0.1)]
+    together = fitted(examples, {"state": ("state_id",), "all": FEATURES}, points)["all"]
+    assert np.array_equal(np.stack(together.predictions)[:, 0], np.stack(alone.predictions)[:, 0])
+
+
+def test_small_feature_sets_share_a_turn_and_teams_get_equal_depths():
+    sizes = {0: 2_000, 1: 450_000, 2: 9_000, 3: 30_000}
+    trainees = [
+        (set_no, boosted_model.BoostedModel(None, depth, rate))
+        for set_no in sizes
+        for depth in range(6, 10)
+        for rate in (0.1, 0.2, 0.3)
+    ]
+    (turn,) = boosting._turns(trainees, sizes, n_shards=2, n_teams=3, at_once=1)
+    assert sorted(map(id, turn)) == sorted(map(id, trainees))
+    (turn,) = boosting._turns(trainees, sizes, n_shards=2, n_teams=6, at_once=1)
+    levels = [sizes[set_no] * model.max_depth for set_no, model in turn]
+    assert len({sum(levels[team::6]) for team in range(6)}) == 1
+    assert boosting._turns([], {}, n_shards=2, n_teams=1, at_once=1) == []
+
+
+def test_histograms_travel_in_half_the_bytes_and_lose_no_digit():
+    histograms = np.random.default_rng(3).integers(-(2**20), 2**20, (4, 5000)) / 2**16
+    histograms[:, ::500] += 2**30
+    histograms[:, 7] = 0
+    sent = boosting._sparse(histograms, np.ones(8))
+    assert sum(array.nbytes for array in sent.values()) < 0.55 * histograms.nbytes
+    twice = pa.table({name: [array.tobytes()] * 2 for name, array in sent.items()})
+    assert np.array_equal(boosting._totals(twice)[0], 2 * histograms)
+
+
 def test_passes_read_rows_with_equal_bins_and_label_once(examples, monkeypatch):
     train, sizes = boosting._train, []
 
